@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from uptake.operators import profiling, quality
+from uptake.plans import build
 from uptake.plans.models import Models
+from uptake.sources import sinks
+from uptake.sources.raw import RawTables
 
 
 def stg_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +112,80 @@ def transaction_features_as_of(spark: SparkSession, data_dir: str, cutoff: str =
 
     feats = Models.at(spark, data_dir).transaction_features_as_of(cutoff)
     return feats.select(F.lit(cutoff).cast("date").alias("as_of"), *feats.columns)
+
+
+# --- data checks and profiles ---------------------------------------------------------
+
+
+def _checked_models(m: Models) -> dict[str, DataFrame]:
+    names = {model for model, _ in quality.NOT_NULL_CHECKS} | {model for model, _ in quality.UNIQUE_CHECKS}
+    names |= {model for model, _, _ in quality.ACCEPTED_VALUES_CHECKS}
+    return {n: getattr(m, n) for n in names}
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts for the 24 declared not-null checks."""
+    return quality.not_null_violations(_checked_models(Models.at(spark, data_dir)))
+
+
+def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values in the 14 columns declared unique."""
+    return quality.unique_violations(_checked_models(Models.at(spark, data_dir)))
+
+
+def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan statuses and disposition types outside their code lists."""
+    return quality.accepted_values_violations(_checked_models(Models.at(spark, data_dir)))
+
+
+def label_is_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows whose label is missing or not 0/1."""
+    return quality.label_is_binary(Models.at(spark, data_dir).mart_loan_propensity)
+
+
+def no_bad_loans_in_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart accounts holding a B or D loan in the raw loan table."""
+    m = Models.at(spark, data_dir)
+    return quality.no_bad_loans_in_mart(m.mart_loan_propensity, m.raw.loan)
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 42-check suite with failures and a verdict per check."""
+    m = Models.at(spark, data_dir)
+    return quality.data_quality_report(_checked_models(m), m.raw.loan)
+
+
+def relationships_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign-key values in the raw tables without a parent row."""
+    return profiling.relationships_violations(RawTables(spark, data_dir))
+
+
+def raw_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows, repeats and conflicting keys per raw table."""
+    return profiling.raw_duplicate_profile(RawTables(spark, data_dir))
+
+
+def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish transactions breaking ledger rules to the quarantine table and return them."""
+    warehouse = build.default_warehouse(spark)
+    build.quarantine_transactions(spark, data_dir, warehouse)
+    return sinks.read_table(spark, warehouse, "transaction_quarantine")
+
+
+# --- stored tables and exports --------------------------------------------------------
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the eight raw extracts in the warehouse and report their row counts."""
+    return build.load_raw_tables(spark, data_dir)
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly build of the feature tables and marts, followed by the data checks."""
+    return build.build_marts(spark, data_dir)
+
+
+def export_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the funnel mart as a header CSV file in the warehouse's export folder."""
+    path = f"{build.default_warehouse(spark)}/exports/mart_funnel.csv"
+    return build.export_funnel(spark, data_dir, path)
