@@ -61,7 +61,7 @@ def test_load_raw_tables_keeps_rows_as_delivered(spark, odd_dir):
     counts = {r.table_name: r.rows for r in build.load_raw_tables(spark, odd_dir, wh).collect()}
     con = duck_over(odd_dir)
     for t, n in counts.items():
-        assert n == con.sql(f"SELECT count(*) FROM {t}").fetchone()[0]
+        assert n == con.sql(f"SELECT count(*) FROM {t}").fetchall()[0][0]
     assert len(counts) == 8
 
 
