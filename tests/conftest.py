@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW = ("account", "client", "disp", "trans", "loan", "card", "district", "order_")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -47,46 +43,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in RAW:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if hasattr(v, "isoformat"):
-        return v.isoformat()[:10]
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def assert_same_rows(spark_df, duck_rel, rel_tol: float = 1e-9):
-    """Spark and DuckDB results hold the same rows (order ignored, doubles close)."""
-    cols = spark_df.columns
-    got = rows_of(spark_df)
-    want = [tuple(_norm(v) for v in r) for r in duck_rel.fetchall()]
-    assert len(got) == len(want), f"{len(got)} rows vs {len(want)}"
-
-    def key(r):
-        return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6)) for v in r)
-
-    got.sort(key=key)
-    want.sort(key=key)
-    for a, b in zip(got, want):
-        for c, x, y in zip(cols, a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None or x is y, (c, a, b)
-                if x is not None:
-                    assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9), (c, a, b)
-            else:
-                assert x == y, (c, a, b)

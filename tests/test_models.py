@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_over
+from support import assert_same_rows, duck_over
 from uptake.operators import features, intermediate, marts, staging
 from uptake.plans.models import Models
 

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_rows, duck_over
+from support import assert_same_rows, duck_over
 from uptake.operators import profiling, quality
 from uptake.plans import batch, build
 from uptake.sources import sinks

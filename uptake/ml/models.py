@@ -175,7 +175,7 @@ def fit_boosted(
     category_counts: dict[str, int],
     trees: int = TREES,
     learning_rate: float = LEARNING_RATE,
-    max_depth: int = MAX_DEPTH,
+    max_depth: int | None = None,
     seed: int = BOOST_SEED,
 ) -> GBTClassificationModel:
     """Gradient-boosted trees with positives weighted by the negative/positive ratio."""
@@ -186,7 +186,7 @@ def fit_boosted(
     max_bins = max([32] + [c + 1 for c in category_counts.values()])
     gbt = GBTClassifier(
         featuresCol="x", labelCol="y", weightCol="w", maxIter=trees, stepSize=learning_rate,
-        maxDepth=max_depth, minInstancesPerNode=MIN_INSTANCES_PER_NODE, maxBins=max_bins, seed=seed,
+        maxDepth=max_depth or MAX_DEPTH, minInstancesPerNode=MIN_INSTANCES_PER_NODE, maxBins=max_bins, seed=seed,
         subsamplingRate=1.0, featureSubsetStrategy="all", checkpointInterval=10, cacheNodeIds=True,
     )
     return gbt.fit(data.persist())
