@@ -13,7 +13,8 @@ t₊ = (N₊+1)/(N₊+2) and t₋ = 1/(N₋+2). A fractional target is the same
 rows, labelled 1 with weight t and 0 with weight 1 − t, so a weighted logistic
 regression without penalty finds (a, b).
 
-Booster. Spark grows trees depth-first by level; depth 5 allows up to 32 leaves.
+Booster. Spark grows trees level by level rather than leaf-wise; a depth of 4
+caps each tree at 16 leaves, inside the 31-leaf limit.
 Categorical inputs carry nominal metadata, so trees split them by category sets.
 """
 
@@ -38,7 +39,8 @@ from uptake.ml.prepare import (
 
 TREES = 500
 LEARNING_RATE = 0.05
-MAX_DEPTH = 5
+# Spark grows trees level by level: depth 4 keeps every tree within 31 leaves (at most 16).
+MAX_DEPTH = 4
 MIN_INSTANCES_PER_NODE = 20
 BOOST_SEED = 42
 

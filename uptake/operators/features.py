@@ -92,10 +92,24 @@ def transaction_aggregates(
     tx = transactions
     if cutoff is not None:
         tx = tx.where(F.col("trans_date") <= F.lit(cutoff).cast("date"))
-    daily = daily_activity(tx)
+    return features_from_daily(daily_activity(tx), accounts, trend_days)
 
+
+def features_from_daily(
+    daily: DataFrame,
+    accounts: DataFrame,
+    trend_days: int = TREND_DAYS,
+    dataset_end: DataFrame | None = None,
+) -> DataFrame:
+    """The twelve features from per-(account, day) activity rows (see `daily_activity`).
+
+    `dataset_end` is a one-row frame holding the latest posting date of the whole
+    bank; by default it is taken from `daily` itself.
+    """
     # Latest posting date over all transactions (orphans and NULL accounts too).
-    dataset_end = one_row(daily.agg(F.max("trans_date").alias("dataset_end")))
+    if dataset_end is None:
+        dataset_end = daily.agg(F.max("trans_date").alias("dataset_end"))
+    dataset_end = one_row(dataset_end)
 
     by_account = Window.partitionBy("account_id")
     day = F.col("trans_date")

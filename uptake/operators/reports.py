@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions import format_percent, round4
 from uptake.ml.prepare import MODEL_FEATURES
+from uptake.operators.marts import MART_CTES
 
 SEGMENT_CUTS = (0.40, 0.70)
 SEGMENTS = ("High", "Medium", "Low")
@@ -264,3 +265,22 @@ def export_targets(targeting: DataFrame, path: str) -> DataFrame:
 
     sinks.write_single_csv(targeting.orderBy("rank").drop("rank"), path)
     return sinks.read_csv(targeting.sparkSession, path, TARGET_CSV_SCHEMA)
+
+
+FUNNEL_CONVERSION_SQL = f"""WITH {MART_CTES},
+f AS (SELECT * FROM mart_funnel),
+stages AS (
+    SELECT 1 AS stage_order, 'Accounts opened' AS stage, accounts_opened AS count, '' AS suffix FROM f
+    UNION ALL SELECT 2, 'Active accounts', active_accounts, ' of opened' FROM f
+    UNION ALL SELECT 3, 'Eligible accounts', eligible_accounts, ' of active' FROM f
+    UNION ALL SELECT 4, 'Adopted credit product', adopted_accounts, ' of eligible' FROM f
+),
+shared AS (
+    SELECT *, CASE WHEN lag(count) OVER (ORDER BY stage_order) > 0
+                   THEN count / lag(count) OVER (ORDER BY stage_order) END AS share
+    FROM stages
+)
+SELECT CAST(stage_order AS INTEGER) AS stage_order, stage, CAST(count AS BIGINT) AS count, share,
+       CASE WHEN stage_order = 1 THEN '—'
+            WHEN share IS NOT NULL THEN printf('%.1f%%', 100 * share) || suffix END AS conversion
+FROM shared"""

@@ -1,0 +1,26 @@
+"""SQL statements of the final tables of the streaming jobs, over the whole transaction extract."""
+
+from __future__ import annotations
+
+from uptake.operators.staging import yymmdd_sql
+
+_DISTINCT_DATED = f"""
+    SELECT DISTINCT trans_id, account_id, type, amount, balance, {yymmdd_sql('date')} AS trans_date FROM trans
+"""
+
+STREAM_DAILY_CASH_FLOW_SQL = f"""
+SELECT trans_date, CAST(count(*) AS BIGINT) AS postings,
+       coalesce(CAST(sum(CASE WHEN type = 'PRIJEM' THEN CAST(amount AS DECIMAL(18,2)) END) AS DOUBLE), 0.0) AS credit_amount,
+       coalesce(CAST(sum(CASE WHEN type IN ('VYDAJ', 'VYBER') THEN CAST(amount AS DECIMAL(18,2)) END) AS DOUBLE), 0.0)
+           AS debit_amount,
+       CAST(count(*) FILTER (WHERE type = 'VYBER') AS BIGINT) AS cash_withdrawals
+FROM ({_DISTINCT_DATED}) WHERE trans_date IS NOT NULL
+GROUP BY trans_date
+"""
+
+STREAM_LATEST_BALANCE_SQL = f"""
+SELECT account_id, max(trans_date) AS last_trans_date, arg_max_null(balance, (trans_date, trans_id)) AS balance,
+       CAST(count(*) AS BIGINT) AS postings
+FROM ({_DISTINCT_DATED}) WHERE account_id IS NOT NULL AND trans_date IS NOT NULL
+GROUP BY account_id
+"""
