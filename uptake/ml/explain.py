@@ -15,11 +15,13 @@ path weights are NumPy vectors over the batch.
 
 from __future__ import annotations
 
+import sys
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,11 @@ class Tree:
         return float((self.cover[leaves] * self.value[leaves]).sum() / self.cover[0])
 
 
+def astuple_shallow(tree: Tree) -> tuple:
+    """The tree's fields in order, as builtin and NumPy values only."""
+    return tuple(getattr(tree, f.name) for f in fields(Tree))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints."""
     root = spark.sparkContext.getCheckpointDir()
@@ -198,11 +205,14 @@ def attribute(
 ) -> DataFrame:
     """(key, contributions array<double>) for every row of `inputs` (which holds vector `x_col`)."""
     spark = inputs.sparkSession
-    shipped = spark.sparkContext.broadcast(trees)
+    # Ship this module's code with the task and the trees as plain arrays, so
+    # Python workers need nothing installed beyond NumPy and pandas.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    shipped = spark.sparkContext.broadcast([astuple_shallow(t) for t in trees])
     arrays = inputs.select(key, vector_to_array(x_col).alias("__x"))
 
     def per_batch(batches):
-        model = shipped.value
+        model = [Tree(*fields) for fields in shipped.value]
         for pdf in batches:
             if len(pdf) == 0:
                 continue

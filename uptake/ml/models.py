@@ -42,6 +42,8 @@ LEARNING_RATE = 0.05
 # Spark grows trees level by level: depth 4 keeps every tree within 31 leaves (at most 16).
 MAX_DEPTH = 4
 MIN_INSTANCES_PER_NODE = 20
+# Candidate thresholds per numeric input: 255 histogram bins, as the original booster used.
+HISTOGRAM_BINS = 255
 BOOST_SEED = 42
 
 
@@ -185,7 +187,7 @@ def fit_boosted(
     data = tree_inputs(train_matrix, category_counts).join(F.broadcast(w), "label").select(
         "x", F.col("label").cast("double").alias("y"), "w"
     )
-    max_bins = max([32] + [c + 1 for c in category_counts.values()])
+    max_bins = max([HISTOGRAM_BINS] + [c + 1 for c in category_counts.values()])
     gbt = GBTClassifier(
         featuresCol="x", labelCol="y", weightCol="w", maxIter=trees, stepSize=learning_rate,
         maxDepth=max_depth or MAX_DEPTH, minInstancesPerNode=MIN_INSTANCES_PER_NODE, maxBins=max_bins, seed=seed,

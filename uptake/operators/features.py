@@ -92,7 +92,9 @@ def transaction_aggregates(
     tx = transactions
     if cutoff is not None:
         tx = tx.where(F.col("trans_date") <= F.lit(cutoff).cast("date"))
-    return features_from_daily(daily_activity(tx), accounts, trend_days)
+    # A global maximum needs no shuffle: each task keeps its own maximum.
+    end = tx.agg(F.max("trans_date").alias("dataset_end"))
+    return features_from_daily(daily_activity(tx), accounts, trend_days, dataset_end=end)
 
 
 def features_from_daily(
@@ -104,13 +106,9 @@ def features_from_daily(
     """The twelve features from per-(account, day) activity rows (see `daily_activity`).
 
     `dataset_end` is a one-row frame holding the latest posting date of the whole
-    bank; by default it is taken from `daily` itself.
+    bank; by default it is the latest date over the per-account rows, which keep
+    postings without an account as a group of their own until the end.
     """
-    # Latest posting date over all transactions (orphans and NULL accounts too).
-    if dataset_end is None:
-        dataset_end = daily.agg(F.max("trans_date").alias("dataset_end"))
-    dataset_end = one_row(dataset_end)
-
     by_account = Window.partitionBy("account_id")
     day = F.col("trans_date")
     last = F.col("last_date")
@@ -118,8 +116,7 @@ def features_from_daily(
     in_prior = (day >= F.date_sub(last, 2 * trend_days)) & (day < F.date_sub(last, trend_days))
 
     per_account = (
-        daily.where(F.col("account_id").isNotNull())
-        .withColumn("last_date", F.max("trans_date").over(by_account))
+        daily.withColumn("last_date", F.max("trans_date").over(by_account))
         .groupBy("account_id")
         .agg(
             F.sum("n").alias("n"),
@@ -139,12 +136,19 @@ def features_from_daily(
         )
     )
 
+    # Latest posting date over all transactions (orphans and NULL accounts too),
+    # read from the per-account rows: one row per account, not per posting.
+    if dataset_end is None:
+        dataset_end = per_account.agg(F.max("last_date").alias("dataset_end"))
+    dataset_end = one_row(dataset_end)
+
     opened = accounts.select("account_id", "opened_date")
     credit = with_default(F.col("s_credit").cast("double"), 0.0)
     debit = with_default(F.col("s_debit").cast("double"), 0.0)
     months = month_boundaries("opened_date", "last_date")
     return (
-        per_account.join(opened, "account_id", "left")
+        per_account.where(F.col("account_id").isNotNull())
+        .join(opened, "account_id", "left")
         .crossJoin(dataset_end)
         .select(
             "account_id",

@@ -53,6 +53,27 @@ def stg_dispositions(disp: DataFrame) -> DataFrame:
     return disp.select("disp_id", "client_id", "account_id", F.col("type").alias("disp_type"))
 
 
+POSTING_COLUMNS = ["trans_id", "account_id", "date", "type", "amount", "balance"]
+
+
+def staged_postings(trans: DataFrame) -> DataFrame:
+    """The staged columns that features and the funnel use, one row per `trans_id`.
+
+    Rows sharing a `trans_id` are identical copies, so distinct rows of these
+    columns are distinct postings. A distinct over narrow columns runs as a hash
+    aggregation with map-side combining and reads only these columns, where a
+    de-duplication by key alone would sort the rows to keep their text fields.
+    """
+    return trans.select(*POSTING_COLUMNS).distinct().select(
+        "trans_id",
+        "account_id",
+        parse_yymmdd("date").alias("trans_date"),
+        F.col("type").alias("trans_type"),
+        "amount",
+        "balance",
+    )
+
+
 def stg_transactions(trans: DataFrame) -> DataFrame:
     """Transactions: one row per `trans_id`, date parsed, type and counterparty renamed."""
     return trans.dropDuplicates(["trans_id"]).select(

@@ -153,10 +153,10 @@ def adoption_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and month: postings, credits, debits and closing balance."""
-    return analytics.monthly_account_activity(Models.at(spark, data_dir).stg_transactions)
+    return analytics.monthly_account_activity(Models.at(spark, data_dir).postings)
 
 
 def approx_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel counts from distinct-count sketches."""
     m = Models.at(spark, data_dir)
-    return analytics.approx_funnel(RawTables(spark, data_dir).account, m.stg_accounts, m.stg_transactions, m.stg_loans)
+    return analytics.approx_funnel(RawTables(spark, data_dir).account, m.stg_accounts, m.postings, m.stg_loans)

@@ -47,6 +47,11 @@ class Models:
     def stg_transactions(self) -> DataFrame:
         return staging.stg_transactions(self.raw.trans)
 
+    @cached_property
+    def postings(self) -> DataFrame:
+        """Staged transactions narrowed to the columns features and the funnel use."""
+        return staging.staged_postings(self.raw.trans)
+
     @cached_property
     def stg_loans(self) -> DataFrame:
         return staging.stg_loans(self.raw.loan)
@@ -81,7 +86,7 @@ class Models:
     # features
     @cached_property
     def feat_transaction_aggregates(self) -> DataFrame:
-        return features.feat_transaction_aggregates(self.stg_transactions, self.stg_accounts)
+        return features.feat_transaction_aggregates(self.postings, self.stg_accounts)
 
     @cached_property
     def feat_account_demographics(self) -> DataFrame:
@@ -104,11 +109,11 @@ class Models:
 
     @cached_property
     def mart_funnel(self) -> DataFrame:
-        return marts.mart_funnel(self.stg_accounts, self.stg_transactions, self.stg_loans)
+        return marts.mart_funnel(self.stg_accounts, self.postings, self.stg_loans)
 
     @cached_property
     def funnel_by_open_cohort(self) -> DataFrame:
-        return marts.funnel_by_open_cohort(self.stg_accounts, self.stg_transactions, self.stg_loans)
+        return marts.funnel_by_open_cohort(self.stg_accounts, self.postings, self.stg_loans)
 
     def transaction_features_as_of(self, cutoff) -> DataFrame:
-        return features.transaction_aggregates(self.stg_transactions, self.stg_accounts, cutoff=cutoff)
+        return features.transaction_aggregates(self.postings, self.stg_accounts, cutoff=cutoff)
