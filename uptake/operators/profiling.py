@@ -109,7 +109,8 @@ def transaction_rule_breaks(trans: DataFrame, account: DataFrame) -> DataFrame:
     accounts = account.dropDuplicates(["account_id"]).select(
         "account_id", parse_yymmdd("date").alias("opened_date"), F.lit(True).alias("known")
     )
-    tx = trans.dropDuplicates(["trans_id"]).select(
+    # Rows sharing a trans_id are copies, so distinct narrow rows are distinct postings.
+    tx = trans.select("trans_id", "account_id", "amount", "type", "date").distinct().select(
         "trans_id", "account_id", "amount", "type", parse_yymmdd("date").alias("trans_date")
     )
     joined = tx.join(accounts, "account_id", "left")

@@ -4,10 +4,12 @@ Staging only renames, parses packed dates and reads numbers leniently. It never
 fixes codes or drops rows: a lower-case 'owner' stays 'owner', and transactions of
 unknown accounts are kept, so the data checks can see every fault.
 
-Identical repeated deliveries are collapsed here. Where the raw key guarantees
-that rows sharing it are copies (`account`, `trans`, `order_`), the collapse is a
-`dropDuplicates` on that key: Spark aggregates map-side first, so a large group of
-copies shrinks before the shuffle instead of landing in one task.
+Identical repeated deliveries are collapsed here (`account`, `trans`, `order_`,
+whose rows sharing a key are copies). The collapse is a `distinct` over the
+columns in use: it runs as a hash aggregation that combines map-side, so a large
+group of copies shrinks before the shuffle instead of landing in one task. (A
+de-duplication by key alone would keep text columns through a sort-based
+aggregation instead.)
 
 Each `*_SQL` constant states the same model in plain SQL over the raw tables, as a
 cross-check of the DataFrame code.
@@ -30,7 +32,7 @@ from uptake.functions import (
 
 def stg_accounts(account: DataFrame) -> DataFrame:
     """Accounts: statement frequency renamed, opening date parsed from `YYMMDD`."""
-    return account.dropDuplicates(["account_id"]).select(
+    return account.select("account_id", "district_id", "frequency", "date").distinct().select(
         "account_id",
         "district_id",
         F.col("frequency").alias("statement_frequency"),
@@ -76,7 +78,12 @@ def staged_postings(trans: DataFrame) -> DataFrame:
 
 def stg_transactions(trans: DataFrame) -> DataFrame:
     """Transactions: one row per `trans_id`, date parsed, type and counterparty renamed."""
-    return trans.dropDuplicates(["trans_id"]).select(
+    return transaction_columns(trans.distinct())
+
+
+def transaction_columns(trans: DataFrame) -> DataFrame:
+    """The staged projection of transaction rows that are already one per `trans_id`."""
+    return trans.select(
         "trans_id",
         "account_id",
         parse_yymmdd("date").alias("trans_date"),
@@ -130,7 +137,7 @@ def stg_districts(district: DataFrame) -> DataFrame:
 
 def stg_orders(order_: DataFrame) -> DataFrame:
     """Standing orders: one row per `order_id`, amount and purpose renamed."""
-    return order_.dropDuplicates(["order_id"]).select(
+    return order_.distinct().select(
         "order_id",
         "account_id",
         "bank_to",
