@@ -44,7 +44,11 @@ def assert_same_rows(spark_df, duck_rel, rel_tol: float = 1e-9):
     want.sort(key=key)
     for a, b in zip(got, want):
         for c, x, y in zip(cols, a, b):
-            if isinstance(x, float) or isinstance(y, float):
+            if isinstance(x, list) and isinstance(y, list):
+                assert len(x) == len(y), (c, a, b)
+                for u, v in zip(x, y):
+                    assert (u is None and v is None) or math.isclose(u, v, rel_tol=rel_tol, abs_tol=1e-9), (c, a, b)
+            elif isinstance(x, float) or isinstance(y, float):
                 assert x is not None and y is not None or x is y, (c, a, b)
                 if x is not None:
                     assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9), (c, a, b)

@@ -22,6 +22,7 @@ SQL_CASES = {
     "class_weights": prepare.CLASS_WEIGHTS_SQL,
     "standardize": prepare.STANDARDIZE_SQL,
     "one_hot": prepare.ONE_HOT_SQL,
+    "feature_matrix": prepare.FEATURE_MATRIX_SQL,
 }
 
 

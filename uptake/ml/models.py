@@ -42,7 +42,8 @@ LEARNING_RATE = 0.05
 # Spark grows trees level by level: depth 4 keeps every tree within 31 leaves (at most 16).
 MAX_DEPTH = 4
 MIN_INSTANCES_PER_NODE = 20
-# Candidate thresholds per numeric input: 255 histogram bins, as the original booster used.
+# Histogram bins per numeric input: 255 candidate thresholds instead of Spark's
+# default 31, so splits can fall close to where the data changes.
 HISTOGRAM_BINS = 255
 BOOST_SEED = 42
 
@@ -116,7 +117,7 @@ def fit_logistic(
         featuresCol="x", labelCol="y", weightCol="w", regParam=1.0 / total_weight, elasticNetParam=0.0,
         standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-12, family="binomial",
     )
-    model = lr.fit(data)
+    model = lr.fit(sized_partitions(data))
     return LogisticBaseline(scale_rows, level_rows, names, float(model.intercept), list(model.coefficients.toArray()))
 
 
@@ -136,7 +137,7 @@ def fit_platt(df: DataFrame, score: str, label: str = LABEL, max_iter: int = 100
     model = LogisticRegression(
         featuresCol="x", labelCol="y", weightCol="w", regParam=0.0, standardization=False,
         maxIter=max_iter, tol=1e-12, family="binomial",
-    ).fit(doubled)
+    ).fit(sized_partitions(doubled))
     a = -float(model.coefficients[0])
     b = -float(model.intercept)
     return df.sparkSession.createDataFrame([(a, b)], "a double, b double")
@@ -193,7 +194,27 @@ def fit_boosted(
         maxDepth=max_depth or MAX_DEPTH, minInstancesPerNode=MIN_INSTANCES_PER_NODE, maxBins=max_bins, seed=seed,
         subsamplingRate=1.0, featureSubsetStrategy="all", checkpointInterval=10, cacheNodeIds=True,
     )
-    return gbt.fit(data.persist())
+    data = sized_partitions(data).persist()
+    try:
+        return gbt.fit(data)
+    finally:
+        data.unpersist()
+
+
+# Rows per partition for iterative training: each boosting round and each
+# optimiser step is a job over every partition, so tiny partitions only add
+# task overhead, while large ones must still fit comfortably in a task.
+TRAINING_ROWS_PER_PARTITION = 250_000
+
+
+def sized_partitions(df: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> DataFrame:
+    """`df` spread over ⌈rows / rows_per_partition⌉ partitions (at least one)."""
+    rows = df.count()
+    wanted = max(1, -(-rows // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if wanted == current:
+        return df
+    return df.coalesce(wanted) if wanted < current else df.repartition(wanted)
 
 
 def boosted_probability(model: GBTClassificationModel, matrix: DataFrame, category_counts: dict[str, int]) -> DataFrame:

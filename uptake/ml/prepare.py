@@ -311,3 +311,18 @@ ONE_HOT_SQL = f"WITH {_SPLIT_CTES},\nlevels AS (" + "\nUNION\n".join(
 SELECT feature, level,
        CAST(row_number() OVER (PARTITION BY feature ORDER BY level ASC NULLS LAST) - 1 AS INTEGER) AS position
 FROM levels"""
+
+
+def _code_sql(c: str) -> str:
+    return (
+        f"CASE WHEN m.{c} IS NOT NULL THEN CAST(dense_rank() OVER (PARTITION BY m.{c} IS NULL ORDER BY m.{c}) - 1 "
+        f"AS DOUBLE) END"
+    )
+
+
+FEATURE_MATRIX_SQL = f"""WITH {_SPLIT_CTES}
+SELECT m.account_id, CAST(m.adopted_credit_product AS INTEGER) AS label,
+       [{', '.join([f'coalesce(CAST(m.{c} AS DOUBLE), md.{c})' for c in NUMERIC_FEATURES]
+                   + [_code_sql(c) for c in CATEGORICAL_FEATURES]
+                   + [f'CAST(m.{c} AS DOUBLE)' for c in BINARY_FEATURES])}] AS features
+FROM mart_loan_propensity m CROSS JOIN medians md"""

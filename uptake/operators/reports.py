@@ -284,3 +284,24 @@ SELECT CAST(stage_order AS INTEGER) AS stage_order, stage, CAST(count AS BIGINT)
        CASE WHEN stage_order = 1 THEN '—'
             WHEN share IS NOT NULL THEN printf('%.1f%%', 100 * share) || suffix END AS conversion
 FROM shared"""
+
+
+# Display names of the targeting list's columns on the dashboard.
+TARGETING_DISPLAY_NAMES = {
+    "account_id": "Account ID",
+    "score": "Propensity Score",
+    "segment": "Segment",
+    "shap_1_name": "Driver 1",
+    "shap_1_value": "Impact 1",
+    "shap_2_name": "Driver 2",
+    "shap_2_value": "Impact 2",
+    "shap_3_name": "Driver 3",
+    "shap_3_value": "Impact 3",
+}
+
+
+def targeting_view(targeting: DataFrame) -> DataFrame:
+    """The targeting list's nine columns under their display names, in rank order."""
+    return targeting.orderBy("rank").select(
+        *[F.col(c).alias(name) for c, name in TARGETING_DISPLAY_NAMES.items()]
+    )

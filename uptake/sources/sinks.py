@@ -125,3 +125,25 @@ def read_json_record(spark: SparkSession, path: str, schema: str | None = None)
     if schema:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+SCORED_SCHEMA = (
+    "account_id bigint, score double, segment string, shap_1_name string, shap_1_value double, "
+    "shap_2_name string, shap_2_value double, shap_3_name string, shap_3_value double"
+)
+FUNNEL_SCHEMA = "accounts_opened bigint, active_accounts bigint, eligible_accounts bigint, adopted_accounts bigint"
+IMPORTANCE_SCHEMA = "feature string, mean_abs_shap double"
+METRICS_SCHEMA = "lr_auc_roc double, lr_pr_auc double, gbt_auc_roc double, gbt_pr_auc double"
+
+
+def read_outputs(spark: SparkSession, folder: str, funnel_path: str | None = None) -> dict[str, DataFrame]:
+    """Read a scoring run's files back for reporting: scored accounts, importance, metrics, funnel."""
+    out = folder.rstrip("/")
+    frames = {
+        "scored": read_csv(spark, f"{out}/scored_users.csv", SCORED_SCHEMA),
+        "importance": read_csv(spark, f"{out}/global_shap.csv", IMPORTANCE_SCHEMA),
+        "metrics": read_json_record(spark, f"{out}/model_metrics.json", METRICS_SCHEMA),
+    }
+    if funnel_path:
+        frames["funnel"] = read_csv(spark, funnel_path, FUNNEL_SCHEMA)
+    return frames
