@@ -50,6 +50,7 @@ def test_build_publishes_whole_tables_and_reruns_identically(spark, sf0001):
     first = {r.table_name: r.rows for r in build.build_marts(spark, sf0001, wh).collect()}
     assert set(first) == set(build.STORED_MODELS)
     mart1 = sorted(sinks.read_table(spark, wh, "mart_loan_propensity").collect())
+    assert [tuple(r) for r in mart1] == sorted(tuple(r) for r in batch.mart_loan_propensity(spark, sf0001).collect())
     again = {r.table_name: r.rows for r in build.build_marts(spark, sf0001, wh).collect()}
     assert again == first
     assert sorted(sinks.read_table(spark, wh, "mart_loan_propensity").collect()) == mart1

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.operators import profiling, quality
+from uptake.operators import marts, profiling, quality
 from uptake.plans.models import Models
 from uptake.sources import sinks
 from uptake.sources.raw import RAW_TABLES, RawTables, read_raw
@@ -70,9 +70,22 @@ def build_marts(spark: SparkSession, source_dir: str, warehouse: str | None = No
     warehouse = warehouse or default_warehouse(spark)
     m = Models.at(spark, source_dir)
     counts = []
-    for name in STORED_MODELS:
-        sinks.publish_table(getattr(m, name), warehouse, name)
-        counts.append((name, sinks.read_table(spark, warehouse, name).count()))
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        sinks.publish_table(df, warehouse, name)
+        stored = sinks.read_table(spark, warehouse, name)
+        counts.append((name, stored.count()))
+        return stored
+
+    # Each layer reads the layer published before it, so features are computed once.
+    feats = publish("feat_transaction_aggregates", m.feat_transaction_aggregates)
+    demographics = publish("feat_account_demographics", m.feat_account_demographics)
+    products = publish("feat_account_products", m.feat_account_products)
+    publish(
+        "mart_loan_propensity",
+        marts.mart_loan_propensity(feats, demographics, products, m.stg_accounts, m.stg_loans),
+    )
+    publish("mart_funnel", m.mart_funnel)
 
     checked = {
         "stg_accounts": m.stg_accounts,
