@@ -28,8 +28,11 @@ def running_totals(
 ) -> DataFrame:
     """Add `cum_<c>`: the sum of `c` over rows ordered at or before each row.
 
-    `order_col` must be unique per row (e.g. one row per distinct score).
+    `order_col` must be unique per row (e.g. one row per distinct score). The
+    input is checkpointed first: the bucket bounds and the running sums both
+    read it, and it should be computed once.
     """
+    df = df.checkpoint()
     key = F.col(order_col)
     splits = sorted(set(df.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 0.001)))
     splits = [-float("inf")] + [s for s in splits if s not in (-float("inf"), float("inf"))] + [float("inf")]

@@ -139,6 +139,8 @@ def global_rank(df: DataFrame, score: str = "score", key: str = "account_id", bu
     """
     from pyspark.ml.feature import Bucketizer
 
+    # The bucket bounds and the ranking both read the list; compute it once.
+    df = df.checkpoint()
     qs = sorted(set(df.approxQuantile(score, [i / buckets for i in range(1, buckets)], 0.001)))
     splits = [-float("inf")] + [q for q in qs if q not in (-float("inf"), float("inf"))] + [float("inf")]
     b = Bucketizer(splits=splits, inputCol=score, outputCol="__b", handleInvalid="keep").transform(

@@ -70,7 +70,8 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-feature model input per mart account."""
-    return prepare.feature_matrix(_mart(spark, data_dir))
+    # Medians, category codes and the rows themselves all read the mart: compute it once.
+    return prepare.feature_matrix(_mart(spark, data_dir).checkpoint())
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
