@@ -126,3 +126,14 @@ def quarantine_transactions(spark: SparkSession, source_dir: str, warehouse: str
     sinks.publish_table(breaks, warehouse, "transaction_quarantine")
     stored = sinks.read_table(spark, warehouse, "transaction_quarantine")
     return stored.groupBy("reason").agg(F.count(F.lit(1)).alias("transactions"))
+
+
+# --- SQL statements of the jobs' reports ------------------------------------------------
+
+LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in RAW_TABLES
+)
+
+BUILD_MARTS_SQL = f"WITH {marts.MART_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in STORED_MODELS
+)
