@@ -88,19 +88,17 @@ def _marker(index):
         out, row = [], 0
         known = before.to_pylist()
         for words in word_chunks(texts, ALPHANUMERIC):
-            n = len(words.hash)
-            covered = np.zeros(n + 1, np.int64)
+            covered = np.zeros(len(words.hash), bool)
             items: dict[int, set] = {}
             for i, size, found in _hits(index.value, words):
-                covered[i] += 1
-                covered[i + size] -= 1
+                covered[i : i + size] = True
                 items.setdefault(int(np.searchsorted(words.first, i, side="right")) - 1, set()).update(found)
             for k, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
                 old = known[row + k]
                 if k not in items and not (old and old["items"]) and not (old and old["spans"]):
                     out.append({"n_words": b - a, "n_hit": 0, "items": [], "spans": []})
                     continue
-                hit = np.cumsum(covered[a : b + 1])[:-1] > 0
+                hit = covered[a:b]
                 for s in (old or {}).get("spans") or ():
                     hit[s["first"] : s["last"]] = True
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.view(np.int8), [0]))))
