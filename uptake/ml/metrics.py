@@ -3,18 +3,15 @@
 Both ROC AUC (with half credit for ties) and average precision (tied scores are one
 step) need, for every distinct score, the positives and negatives ranked above or
 below it. Rows are first folded to one row per distinct score. Distinct scores
-are then cut into ordered buckets at approximate quantiles; bucket totals, a
-table bounded by the number of buckets, give each bucket its offset, and running
-sums are taken only inside a bucket. No step sorts all scores in one task.
+are then summed along their order by ranges, so no step sorts all scores in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PREFIX_BUCKETS = 256
+from uptake.functions.ranking import with_running_totals
 
 
 def _score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -23,43 +20,10 @@ def _score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def running_totals(
-    df: DataFrame, order_col: str, cols: list[str], descending: bool = False, buckets: int = PREFIX_BUCKETS
-) -> DataFrame:
-    """Add `cum_<c>`: the sum of `c` over rows ordered at or before each row.
-
-    `order_col` must be unique per row (e.g. one row per distinct score). The
-    input is checkpointed first: the bucket bounds and the running sums both
-    read it, and it should be computed once.
-    """
-    df = df.checkpoint()
-    key = F.col(order_col)
-    splits = sorted(set(df.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 0.001)))
-    splits = [-float("inf")] + [s for s in splits if s not in (-float("inf"), float("inf"))] + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="__b", handleInvalid="keep").transform(df)
-    if descending:
-        bucketed = bucketed.withColumn("__b", -F.col("__b"))
-        key = key.desc()
-    totals = bucketed.groupBy("__b").agg(*[F.sum(c).alias(f"__t_{c}") for c in cols])
-    ordered = Window.orderBy("__b")
-    # One row per bucket: a table of at most `buckets` rows.
-    offsets = totals.select(
-        "__b", *[(F.sum(f"__t_{c}").over(ordered) - F.col(f"__t_{c}")).alias(f"__o_{c}") for c in cols]
-    )
-    within = Window.partitionBy("__b").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        bucketed.join(F.broadcast(offsets), "__b")
-        .select(
-            *df.columns,
-            *[(F.col(f"__o_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in cols],
-        )
-    )
-
-
 def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:
     """One row `auc`: P(positive scores above negative), ties counted half; NULL without both classes."""
     counts = _score_counts(df, score, label)
-    ranked = running_totals(counts, "s", ["neg"])
+    ranked = with_running_totals(counts, F.asc("s"), ["neg"])
     return ranked.agg(
         F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") * F.lit(0.5))).alias("num"),
         F.sum("pos").alias("P"),
@@ -72,7 +36,7 @@ def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:
 def average_precision(df: DataFrame, score: str, label: str) -> DataFrame:
     """One row `ap`: Σ over distinct scores (descending) of Δrecall × precision; NULL without positives."""
     counts = _score_counts(df, score, label).withColumn("rows", F.col("pos") + F.col("neg"))
-    ranked = running_totals(counts, "s", ["pos", "rows"], descending=True)
+    ranked = with_running_totals(counts, F.desc("s"), ["pos", "rows"])
     return ranked.agg(
         F.sum(F.col("pos") * (F.col("cum_pos") / F.col("cum_rows"))).alias("num"),
         F.sum("pos").alias("P"),

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.operators.features import TRANSACTION_FEATURES
-from uptake.operators.marts import MART_CTES
 
 NUMERIC_FEATURES = TRANSACTION_FEATURES + [
     "client_age",
@@ -47,15 +46,35 @@ def _unpivot(df: DataFrame, cols: list[str], value: str = "value") -> DataFrame:
     return df.selectExpr(f"stack({len(cols)}, {pairs}) AS (feature, {value})")
 
 
+#: Ranks this far from the middle, as a share of all rows, bound the values among which a median is looked up;
+#: ten times the error of the quantile sketch that finds the bounds.
+MEDIAN_BAND, SKETCH_ACCURACY = 0.001, 10_000
+
+
 def feature_medians(mart: DataFrame, cols: list[str] = NUMERIC_FEATURES) -> DataFrame:
     """Exact median of each feature's non-NULL values (mean of the middle two when even).
 
-    `median` keeps the values of one feature in one task, which is exact but
-    bounded by that task's memory; `approx_feature_medians` is the large-table way.
+    A quantile sketch bounds the middle of each feature. Values below are only counted,
+    and those within, about one in 500, are counted by value and summed along their order.
     """
-    return _ordered(
-        mart.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]), cols, "median"
+    band = [0.5 - MEDIAN_BAND, 0.5 + MEDIAN_BAND]
+    values = {c: F.col(c).cast("double") for c in cols}
+    bounds = mart.agg(*[F.percentile_approx(v, band, SKETCH_ACCURACY).alias(c) for c, v in values.items()]).first()
+    known = [c for c in cols if bounds[c]]
+    below = mart.agg(
+        *[F.count(values[c]).alias(f"n_{c}") for c in known], *[F.count_if(values[c] < bounds[c][0]).alias(f"below_{c}") for c in known]
+    ).first()
+    sizes = [(c, below[f"n_{c}"], below[f"below_{c}"], *bounds[c]) if c in known else (c, 0, 0, None, None) for c in cols]
+    sizes = mart.sparkSession.createDataFrame(sizes, "feature string, n long, below long, low double, high double")
+    # One row for each feature.
+    within = _unpivot(mart, cols).join(F.broadcast(sizes), "feature").where("value BETWEEN low AND high")
+    upto = F.col("below") + F.sum("rows").over(Window.partitionBy("feature").orderBy("value"))
+    counted = within.groupBy("feature", "n", "below", "value").agg(F.count("*").alias("rows")).withColumn("upto", upto)
+    middle = lambda rank: F.min(F.when(F.col("upto") >= rank, F.col("value")))
+    found = counted.groupBy("feature").agg(
+        ((middle(F.floor((F.col("n") + 1) / 2)) + middle(F.floor(F.col("n") / 2) + 1)) / 2).alias("median")
     )
+    return sizes.select("feature").join(found, "feature", "left")
 
 
 def approx_feature_medians(mart: DataFrame, cols: list[str] = NUMERIC_FEATURES, accuracy: int = 10_000) -> DataFrame:
@@ -242,87 +261,3 @@ def ceil_split_sizes(n: int, test_fraction: float = TEST_FRACTION, calibration_f
     t = math.ceil(n * test_fraction)
     c = math.ceil((n - t) * calibration_fraction)
     return t, c, n - t - c
-
-
-# --- SQL statements of the same preparation steps ----------------------------------------
-
-_SPLIT_CTES = f"""{MART_CTES},
-split_rank AS (
-    SELECT account_id, adopted_credit_product AS label,
-           row_number() OVER (PARTITION BY adopted_credit_product
-                              ORDER BY md5('42:' || CAST(account_id AS VARCHAR)), account_id) - 1 AS pos,
-           count(*) OVER (PARTITION BY adopted_credit_product) AS n
-    FROM mart_loan_propensity
-),
-splits AS (
-    SELECT account_id, label,
-           CASE WHEN pos < ceil(0.2 * n) THEN 'test'
-                WHEN pos < ceil(0.2 * n) + ceil(0.25 * (n - ceil(0.2 * n))) THEN 'calibration'
-                ELSE 'train' END AS split
-    FROM split_rank
-),
-medians AS (
-    SELECT {', '.join(f'median(CAST({c} AS DOUBLE)) AS {c}' for c in NUMERIC_FEATURES)} FROM mart_loan_propensity
-),
-filled AS (
-    SELECT m.account_id, m.adopted_credit_product,
-           {', '.join(f'coalesce(CAST(m.{c} AS DOUBLE), md.{c}) AS {c}' for c in NUMERIC_FEATURES)},
-           {', '.join(f'm.{c}' for c in CATEGORICAL_FEATURES)},
-           {', '.join(f'CAST(m.{c} AS DOUBLE) AS {c}' for c in BINARY_FEATURES)}
-    FROM mart_loan_propensity m CROSS JOIN medians md
-),
-train AS (SELECT f.* FROM filled f JOIN splits s ON f.account_id = s.account_id WHERE s.split = 'train')"""
-
-IMPUTE_MEDIAN_SQL = f"WITH {MART_CTES}\n" + "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS feature, median(CAST({c} AS DOUBLE)) AS median FROM mart_loan_propensity"
-    for c in NUMERIC_FEATURES
-)
-
-STRATIFIED_SPLIT_SQL = f"WITH {_SPLIT_CTES}\nSELECT account_id, split FROM splits"
-
-LABEL_PROFILE_SQL = f"""WITH {_SPLIT_CTES},
-names(split) AS (VALUES ('train'), ('calibration'), ('test')),
-per AS (
-    SELECT 'all' AS split, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS positives FROM splits
-    UNION ALL
-    SELECT n.split, count(s.account_id), count(*) FILTER (WHERE s.label = 1)
-    FROM names n LEFT JOIN splits s ON n.split = s.split GROUP BY n.split
-)
-SELECT split, CAST(rows AS BIGINT) AS rows, CAST(positives AS BIGINT) AS positives,
-       CASE WHEN rows > 0 THEN positives / rows END AS positive_rate
-FROM per"""
-
-CLASS_WEIGHTS_SQL = f"""WITH {_SPLIT_CTES},
-c AS (SELECT label, count(*) AS rows FROM splits WHERE split = 'train' GROUP BY label),
-t AS (SELECT sum(rows) AS n, sum(rows) FILTER (WHERE label = 0) AS n0, sum(rows) FILTER (WHERE label = 1) AS n1 FROM c)
-SELECT CAST(label AS INTEGER) AS label, CAST(rows AS BIGINT) AS rows, n / (2.0 * rows) AS balanced_weight,
-       CASE WHEN label = 1 THEN CAST(n0 AS DOUBLE) / n1 ELSE 1.0 END AS boosted_weight
-FROM c CROSS JOIN t"""
-
-STANDARDIZE_SQL = f"WITH {_SPLIT_CTES}\n" + "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS feature, avg({c}) AS mean, "
-    f"CASE WHEN coalesce(stddev_pop({c}), 0) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale FROM train"
-    for c in SCALED_FEATURES
-)
-
-ONE_HOT_SQL = f"WITH {_SPLIT_CTES},\nlevels AS (" + "\nUNION\n".join(
-    f"SELECT DISTINCT '{c}' AS feature, CAST({c} AS VARCHAR) AS level FROM train" for c in CATEGORICAL_FEATURES
-) + """)
-SELECT feature, level,
-       CAST(row_number() OVER (PARTITION BY feature ORDER BY level ASC NULLS LAST) - 1 AS INTEGER) AS position
-FROM levels"""
-
-
-def _code_sql(c: str) -> str:
-    return (
-        f"CASE WHEN m.{c} IS NOT NULL THEN CAST(dense_rank() OVER (PARTITION BY m.{c} IS NULL ORDER BY m.{c}) - 1 "
-        f"AS DOUBLE) END"
-    )
-
-
-FEATURE_MATRIX_SQL = f"""WITH {_SPLIT_CTES}
-SELECT m.account_id, CAST(m.adopted_credit_product AS INTEGER) AS label,
-       [{', '.join([f'coalesce(CAST(m.{c} AS DOUBLE), md.{c})' for c in NUMERIC_FEATURES]
-                   + [_code_sql(c) for c in CATEGORICAL_FEATURES]
-                   + [f'CAST(m.{c} AS DOUBLE)' for c in BINARY_FEATURES])}] AS features
-FROM mart_loan_propensity m CROSS JOIN medians md"""

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions import format_percent, round4
+from uptake.functions.ranking import with_rank
 from uptake.ml.prepare import MODEL_FEATURES
-from uptake.operators.marts import MART_CTES
 
 SEGMENT_CUTS = (0.40, 0.70)
 SEGMENTS = ("High", "Medium", "Low")
@@ -130,38 +130,13 @@ def score_histogram(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
-def global_rank(df: DataFrame, score: str = "score", key: str = "account_id", buckets: int = 256) -> DataFrame:
-    """Add `rank` = 1, 2, ... by `score` descending, ties by `key` ascending.
-
-    Scores are cut into ordered buckets at approximate quantiles; bucket sizes, a
-    table of at most `buckets` rows, give each bucket its offset, and rows are
-    numbered only inside their bucket. No task sorts the whole list.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    # The bucket bounds and the ranking both read the list; compute it once.
-    df = df.checkpoint()
-    qs = sorted(set(df.approxQuantile(score, [i / buckets for i in range(1, buckets)], 0.001)))
-    splits = [-float("inf")] + [q for q in qs if q not in (-float("inf"), float("inf"))] + [float("inf")]
-    b = Bucketizer(splits=splits, inputCol=score, outputCol="__b", handleInvalid="keep").transform(
-        df.withColumn(score, F.col(score).cast("double"))
-    )
-    sizes = b.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select("__b", (F.sum("__n").over(Window.orderBy(F.desc("__b"))) - F.col("__n")).alias("__o"))
-    within = Window.partitionBy("__b").orderBy(F.desc(score), F.asc(key))
-    return (
-        b.join(F.broadcast(offsets), "__b")
-        .withColumn("rank", (F.col("__o") + F.row_number().over(within)).cast("int"))
-        .drop("__b", "__o")
-    )
-
-
 def targeting_list(
     scored_with_drivers: DataFrame, segments: Sequence[str] = SEGMENTS, min_score: float = 0.0
 ) -> DataFrame:
     """Accounts in the chosen segments with stored score >= min_score, ranked by score."""
     chosen = scored_with_drivers.where(_selected(scored_with_drivers, segments, min_score))
-    return global_rank(chosen).select("rank", *SCORED_COLUMNS)
+    ranked = with_rank(chosen, F.desc("score"), F.asc("account_id"))
+    return ranked.withColumn("rank", F.col("rank").cast("int")).select("rank", *SCORED_COLUMNS)
 
 
 FUNNEL_STAGES = [
@@ -269,25 +244,6 @@ def export_targets(targeting: DataFrame, path: str) -> DataFrame:
     return sinks.read_csv(targeting.sparkSession, path, TARGET_CSV_SCHEMA)
 
 
-FUNNEL_CONVERSION_SQL = f"""WITH {MART_CTES},
-f AS (SELECT * FROM mart_funnel),
-stages AS (
-    SELECT 1 AS stage_order, 'Accounts opened' AS stage, accounts_opened AS count, '' AS suffix FROM f
-    UNION ALL SELECT 2, 'Active accounts', active_accounts, ' of opened' FROM f
-    UNION ALL SELECT 3, 'Eligible accounts', eligible_accounts, ' of active' FROM f
-    UNION ALL SELECT 4, 'Adopted credit product', adopted_accounts, ' of eligible' FROM f
-),
-shared AS (
-    SELECT *, CASE WHEN lag(count) OVER (ORDER BY stage_order) > 0
-                   THEN count / lag(count) OVER (ORDER BY stage_order) END AS share
-    FROM stages
-)
-SELECT CAST(stage_order AS INTEGER) AS stage_order, stage, CAST(count AS BIGINT) AS count, share,
-       CASE WHEN stage_order = 1 THEN '—'
-            WHEN share IS NOT NULL THEN printf('%.1f%%', 100 * share) || suffix END AS conversion
-FROM shared"""
-
-
 # Display names of the targeting list's columns on the dashboard.
 TARGETING_DISPLAY_NAMES = {
     "account_id": "Account ID",
