@@ -150,9 +150,10 @@ def no_bad_loans_in_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 42-check suite with failures and a verdict per check."""
-    m = Models.at(spark, data_dir)
-    return quality.data_quality_report(_checked_models(m), m.raw.loan)
+    """Publish the 42-check suite's failures and verdicts as a table, and return it."""
+    m, warehouse = Models.at(spark, data_dir), build.default_warehouse(spark)
+    sinks.publish_table(quality.data_quality_report(_checked_models(m), m.raw.loan), warehouse, "data_quality_report")
+    return sinks.read_table(spark, warehouse, "data_quality_report")
 
 
 def relationships_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,21 +119,12 @@ def export_funnel(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
 
 
 def quarantine_transactions(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish transactions that break ledger rules, with reasons; return the count per reason."""
+    """Publish transactions that break ledger rules, with reasons, and the count per reason; return the counts."""
     warehouse = warehouse or default_warehouse(spark)
     raw = RawTables(spark, source_dir)
     breaks = profiling.transaction_rule_breaks(raw.trans, raw.account)
     sinks.publish_table(breaks, warehouse, "transaction_quarantine")
     stored = sinks.read_table(spark, warehouse, "transaction_quarantine")
-    return stored.groupBy("reason").agg(F.count(F.lit(1)).alias("transactions"))
-
-
-# --- SQL statements of the jobs' reports ------------------------------------------------
-
-LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in RAW_TABLES
-)
-
-BUILD_MARTS_SQL = f"WITH {marts.MART_CTES}\n" + "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in STORED_MODELS
-)
+    counts = stored.groupBy("reason").agg(F.count(F.lit(1)).alias("transactions"))
+    sinks.publish_table(counts, warehouse, "transaction_quarantine_counts")
+    return sinks.read_table(spark, warehouse, "transaction_quarantine_counts")

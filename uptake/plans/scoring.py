@@ -12,7 +12,7 @@ Order of work, as a data team runs it after the nightly build:
    features (contributions of the uncalibrated booster, in log-odds), and write
    the scored accounts, the metrics record and the global importance.
 
-A fitted run is kept per session and data folder, so the panels that read the
+A fitted run is kept per session and state of the input files, so the panels that read the
 same run (metrics, gates, comparison, attributions) do not refit it.
 """
 
@@ -28,6 +28,7 @@ from uptake.ml import explain, metrics, models, prepare
 from uptake.operators import reports
 from uptake.plans.models import Models
 from uptake.sources import sinks
+from uptake.sources.raw import RAW_TABLES
 
 AUC_FLOOR = 0.65
 CALIBRATION_TOLERANCE = 0.10
@@ -109,11 +110,21 @@ class ScoringRun:
 _RUNS: dict = {}
 
 
+def _inputs_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever a file of the raw tables is added, removed or written anew."""
+    state = []
+    for table in RAW_TABLES:
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = spark.read.parquet(f"{data_dir}/{table}.parquet").select(F.xxhash64(file).alias("file")).distinct()
+        state.append(tuple(sorted(r.file for r in files.collect())))
+    return tuple(state)
+
+
 def fit_run(
     spark: SparkSession, data_dir: str, trees: int = models.TREES, learning_rate: float = models.LEARNING_RATE
 ) -> ScoringRun:
     """Fit (or reuse, within this session) the scoring run over the raw tables in `data_dir`."""
-    key = (spark.sparkContext.applicationId, data_dir, trees, learning_rate)
+    key = (spark.sparkContext.applicationId, data_dir, _inputs_state(spark, data_dir), trees, learning_rate)
     if key in _RUNS:
         return _RUNS[key]
     run = fit_on_mart(Models.at(spark, data_dir).mart_loan_propensity, trees, learning_rate)

@@ -28,19 +28,18 @@ def read_delimited(
 
     With `schema`, columns are bound by header name: the file's columns are read
     as text and each declared column is cast from the column of the same name, so
-    a different column order or extra columns do not matter. Without a schema the
+    a different column order or extra columns do not matter; a missing one is an error. Without a schema the
     types are inferred, which costs an extra pass over the file.
     """
     reader = spark.read.option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     text = reader.option("inferSchema", False).csv(path)
-    present = set(text.columns)
+    if missing := [f.name for f in schema.fields if f.name not in text.columns]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     return text.select(
         *[
-            (text[f.name] if f.name in present else F.lit(None))
-            .cast(f.dataType)
-            .alias(f.name)
+            text[f.name].cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )
