@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import tempfile
 
 import duckdb
 
+from uptake.plans.models import Models
+
+MODELS = (
+    "stg_accounts", "stg_clients", "stg_dispositions", "stg_transactions", "stg_loans", "stg_cards", "stg_districts",
+    "stg_orders", "int_account_owner", "int_account_transactions", "int_account_cards", "feat_transaction_aggregates",
+    "feat_account_demographics", "feat_account_products", "mart_loan_propensity", "mart_funnel",
+)
 RAW = ("account", "client", "disp", "trans", "loan", "card", "district", "order_")
 
 
@@ -16,6 +25,23 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+@functools.cache
+def _written_models(spark, data_dir: str) -> str:
+    folder = tempfile.mkdtemp(prefix="models-")
+    models = Models.at(spark, data_dir)
+    for name in MODELS:
+        getattr(models, name).write.parquet(f"{folder}/{name}")
+    return folder
+
+
+def duck_models(spark, data_dir: str) -> duckdb.DuckDBPyConnection:
+    """The raw tables and, under their names, the models built from them."""
+    con = duck_over(data_dir)
+    for name in MODELS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{_written_models(spark, data_dir)}/{name}/*.parquet')")
+    return con
+
+
 def _norm(v):
     if v is None:
         return None

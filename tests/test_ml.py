@@ -9,20 +9,20 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from support import assert_same_rows, duck_over
+import model_sql
+from support import assert_same_rows, duck_models
 from uptake.ml import metrics, models, prepare
-from uptake.operators.marts import with_marts
 from uptake.plans import modeling
 from uptake.plans.models import Models
 
 SQL_CASES = {
-    "impute_median": prepare.IMPUTE_MEDIAN_SQL,
-    "stratified_split": prepare.STRATIFIED_SPLIT_SQL,
-    "label_profile": prepare.LABEL_PROFILE_SQL,
-    "class_weights": prepare.CLASS_WEIGHTS_SQL,
-    "standardize": prepare.STANDARDIZE_SQL,
-    "one_hot": prepare.ONE_HOT_SQL,
-    "feature_matrix": prepare.FEATURE_MATRIX_SQL,
+    "impute_median": model_sql.IMPUTE_MEDIAN_SQL,
+    "stratified_split": model_sql.STRATIFIED_SPLIT_SQL,
+    "label_profile": model_sql.LABEL_PROFILE_SQL,
+    "class_weights": model_sql.CLASS_WEIGHTS_SQL,
+    "standardize": model_sql.STANDARDIZE_SQL,
+    "one_hot": model_sql.ONE_HOT_SQL,
+    "feature_matrix": model_sql.FEATURE_MATRIX_SQL,
 }
 
 
@@ -30,7 +30,7 @@ SQL_CASES = {
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
 def test_preparation_matches_sql(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    assert_same_rows(getattr(modeling, name)(spark, data_dir), duck_over(data_dir).sql(SQL_CASES[name]))
+    assert_same_rows(getattr(modeling, name)(spark, data_dir), duck_models(spark, data_dir).sql(SQL_CASES[name]))
 
 
 def test_split_sizes_are_exact_and_partitioning_free(spark, sf001):
@@ -58,16 +58,36 @@ def test_metrics_on_a_hand_example(spark):
     assert metrics.average_precision(only_neg, "s", "y").first().ap is None
 
 
+def test_metrics_of_an_empty_table_are_null(spark):
+    empty = spark.createDataFrame([], "s double, y int")
+    assert metrics.roc_auc(empty, "s", "y").first().auc is None
+    assert metrics.average_precision(empty, "s", "y").first().ap is None
+
+
+def test_medians_are_exact(spark):
+    """Odd and even counts, ties, missing values, a constant and an empty column; made-up numbers."""
+    r = np.random.default_rng(3)
+    for n in (1, 2, 3, 4, 7, 500, 4001, 30_000):
+        columns = {"a": r.normal(size=n), "b": r.integers(0, 3, n).astype(float), "c": np.full(n, 5.0), "d": r.exponential(size=n)}
+        rows = [tuple(None if k == "d" and i % 3 == 0 else float(v[i]) for k, v in columns.items()) + (None,) for i in range(n)]
+        found = prepare.feature_medians(spark.createDataFrame(rows, "a double, b double, c double, d double, e double"), list("abcde"))
+        found = {x.feature: x.median for x in found.collect()}
+        for k, v in columns.items():
+            kept = [x for i, x in enumerate(v) if k != "d" or i % 3]
+            assert found[k] == (np.median(kept) if kept else None)
+        assert found["e"] is None
+
+
 def test_metrics_match_sql_on_many_tied_scores(spark, sf001):
     mart = Models.at(spark, sf001).mart_loan_propensity
     df = mart.select(((F.col("account_id") % 17) / 10.0).alias("s"), F.col("adopted_credit_product").alias("y"))
-    sql = with_marts("""
+    sql = """
         SELECT sum(pos * (cum_neg - neg + 0.5 * neg)) / (sum(pos) * sum(neg)) AS auc FROM (
           SELECT *, sum(neg) OVER (ORDER BY s) AS cum_neg FROM (
             SELECT (account_id % 17) / 10.0 AS s, count(*) FILTER (WHERE adopted_credit_product = 1) AS pos,
                    count(*) FILTER (WHERE adopted_credit_product = 0) AS neg
-            FROM mart_loan_propensity GROUP BY 1))""")
-    want = duck_over(sf001).sql(sql).fetchall()[0][0]
+            FROM mart_loan_propensity GROUP BY 1))"""
+    want = duck_models(spark, sf001).sql(sql).fetchall()[0][0]
     assert metrics.roc_auc(df, "s", "y").first().auc == pytest.approx(float(want), rel=1e-12)
 
 

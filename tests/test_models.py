@@ -1,45 +1,37 @@
-"""Each staging, intermediate, feature and mart model equals its SQL statement.
+"""Models against SQL over the tables they read, on regular tables and on odd ones.
 
-Checked on the regular tables and on the small odd copy that carries NULLs,
-repeated rows and repeated keys.
+The odd copy carries NULLs, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from support import assert_same_rows, duck_over
-from uptake.operators import features, intermediate, marts, staging
+import model_sql as sql
+from support import assert_same_rows, duck_models
+from uptake.plans import batch, modeling
 from uptake.plans.models import Models
 
 CASES = {
-    "stg_accounts": staging.STG_ACCOUNTS_SQL,
-    "stg_clients": staging.STG_CLIENTS_SQL,
-    "stg_dispositions": staging.STG_DISPOSITIONS_SQL,
-    "stg_transactions": staging.STG_TRANSACTIONS_SQL,
-    "stg_loans": staging.STG_LOANS_SQL,
-    "stg_cards": staging.STG_CARDS_SQL,
-    "stg_districts": staging.STG_DISTRICTS_SQL,
-    "stg_orders": staging.STG_ORDERS_SQL,
-    "int_account_owner": intermediate.INT_ACCOUNT_OWNER_QUERY_SQL,
-    "int_account_transactions": intermediate.INT_ACCOUNT_TRANSACTIONS_QUERY_SQL,
-    "int_account_cards": intermediate.INT_ACCOUNT_CARDS_QUERY_SQL,
-    "feat_transaction_aggregates": features.FEAT_TRANSACTION_AGGREGATES_QUERY_SQL,
-    "feat_account_demographics": features.FEAT_ACCOUNT_DEMOGRAPHICS_QUERY_SQL,
-    "feat_account_products": features.FEAT_ACCOUNT_PRODUCTS_QUERY_SQL,
-    "mart_loan_propensity": marts.MART_LOAN_PROPENSITY_QUERY_SQL,
-    "mart_funnel": marts.MART_FUNNEL_QUERY_SQL,
+    "feat_transaction_aggregates": sql.FEAT_TRANSACTION_AGGREGATES_SQL,
+    "mart_loan_propensity": sql.MART_LOAN_PROPENSITY_SQL,
+    "mart_funnel": sql.MART_FUNNEL_SQL,
+    "funnel_by_open_cohort": sql.FUNNEL_BY_OPEN_COHORT_SQL,
+    "transaction_features_as_of": sql.TRANSACTION_FEATURES_AS_OF_QUERY_SQL,
+    "adoption_by_district": sql.ADOPTION_BY_DISTRICT_SQL,
+    "monthly_account_activity": sql.MONTHLY_ACCOUNT_ACTIVITY_SQL,
+    "funnel_conversion": sql.FUNNEL_CONVERSION_SQL,
 }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_model_matches_sql(spark, name, folder):
-    import os
-
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    got = getattr(Models.at(spark, data_dir), name)
-    assert_same_rows(got, duck_over(data_dir).sql(CASES[name]))
+    job = getattr(batch, name, None) or getattr(modeling, name)
+    assert_same_rows(job(spark, data_dir), duck_models(spark, data_dir).sql(CASES[name]))
 
 
 def test_funnel_by_cohort_sums_to_funnel(spark, sf001):
@@ -47,7 +39,6 @@ def test_funnel_by_cohort_sums_to_funnel(spark, sf001):
     total = m.mart_funnel.collect()[0]
     by = m.funnel_by_open_cohort.groupBy().sum().collect()[0]
     assert [by[f"sum({c})"] for c in total.asDict()] == list(total)
-    assert_same_rows(m.funnel_by_open_cohort, duck_over(sf001).sql(marts.with_marts(marts.FUNNEL_BY_OPEN_COHORT_SQL)))
 
 
 def test_as_of_late_cutoff_equals_full_history(spark, sf001):

@@ -7,20 +7,21 @@ import tempfile
 
 import pytest
 
-from support import assert_same_rows, duck_over
-from uptake.operators import profiling, quality
+import model_sql
+from support import assert_same_rows, duck_models, duck_over
+from uptake.operators import profiling
 from uptake.plans import batch, build
 from uptake.sources import sinks
 
 SQL_CASES = {
-    "not_null_violations": quality.NOT_NULL_VIOLATIONS_SQL,
-    "unique_violations": quality.UNIQUE_VIOLATIONS_SQL,
-    "accepted_values_violations": quality.ACCEPTED_VALUES_VIOLATIONS_SQL,
-    "label_is_binary": quality.LABEL_IS_BINARY_SQL,
-    "no_bad_loans_in_mart": quality.NO_BAD_LOANS_IN_MART_SQL,
-    "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
-    "relationships_violations": profiling.RELATIONSHIPS_VIOLATIONS_SQL,
-    "raw_duplicate_profile": profiling.RAW_DUPLICATE_PROFILE_SQL,
+    "not_null_violations": model_sql.NOT_NULL_VIOLATIONS_SQL,
+    "unique_violations": model_sql.UNIQUE_VIOLATIONS_SQL,
+    "accepted_values_violations": model_sql.ACCEPTED_VALUES_VIOLATIONS_SQL,
+    "label_is_binary": model_sql.LABEL_IS_BINARY_SQL,
+    "no_bad_loans_in_mart": model_sql.NO_BAD_LOANS_IN_MART_SQL,
+    "data_quality_report": model_sql.DATA_QUALITY_REPORT_SQL,
+    "relationships_violations": model_sql.RELATIONSHIPS_VIOLATIONS_SQL,
+    "raw_duplicate_profile": model_sql.RAW_DUPLICATE_PROFILE_SQL,
 }
 
 
@@ -29,7 +30,7 @@ SQL_CASES = {
 def test_check_matches_sql(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = getattr(batch, name)(spark, data_dir)
-    assert_same_rows(got, duck_over(data_dir).sql(SQL_CASES[name]))
+    assert_same_rows(got, duck_models(spark, data_dir).sql(SQL_CASES[name]))
 
 
 def test_report_has_42_checks(spark, odd_dir):
@@ -42,7 +43,7 @@ def test_report_has_42_checks(spark, odd_dir):
 def test_validate_transactions_matches_sql(spark, odd_dir):
     raw = batch.RawTables(spark, odd_dir)
     got = profiling.transaction_rule_breaks(raw.trans, raw.account)
-    assert_same_rows(got, duck_over(odd_dir).sql(profiling.VALIDATE_TRANSACTIONS_SQL))
+    assert_same_rows(got, duck_over(odd_dir).sql(model_sql.VALIDATE_TRANSACTIONS_SQL))
 
 
 def test_build_publishes_whole_tables_and_reruns_identically(spark, sf0001):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from uptake.functions import exact_money
 from uptake.operators.features import CREDIT_TYPES, DEBIT_TYPES
 from uptake.operators.joins import broadcast_if_small
-from uptake.operators.marts import MART_CTES, funnel_flags
+from uptake.operators.marts import funnel_flags
 
 
 def adoption_by_district(mart: DataFrame, accounts: DataFrame, districts: DataFrame) -> DataFrame:
@@ -81,25 +81,3 @@ def approx_funnel(raw_account: DataFrame, accounts: DataFrame, transactions: Dat
         *[F.col(c).cast("double").alias(c) for c in
           ["accounts_opened", "active_accounts", "eligible_accounts", "adopted_accounts"]]
     )
-
-
-ADOPTION_BY_DISTRICT_SQL = f"""WITH {MART_CTES}
-SELECT a.district_id, d.district_name, d.region, CAST(count(*) AS BIGINT) AS accounts,
-       CAST(count(*) FILTER (WHERE m.adopted_credit_product = 1) AS BIGINT) AS adopters,
-       count(*) FILTER (WHERE m.adopted_credit_product = 1) / count(*) AS adoption_rate,
-       avg(m.avg_monthly_transaction_count) AS mean_monthly_transactions
-FROM mart_loan_propensity m
-LEFT JOIN stg_accounts a ON m.account_id = a.account_id
-LEFT JOIN stg_districts d ON a.district_id = d.district_id
-GROUP BY a.district_id, d.district_name, d.region"""
-
-MONTHLY_ACCOUNT_ACTIVITY_SQL = f"""WITH {MART_CTES}
-SELECT account_id, CAST(date_trunc('month', trans_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS transactions,
-       coalesce(CAST(sum(CASE WHEN trans_type = 'PRIJEM' THEN CAST(amount AS DECIMAL(18,2)) END) AS DOUBLE), 0.0)
-           AS credit_amount,
-       coalesce(CAST(sum(CASE WHEN trans_type IN ('VYDAJ', 'VYBER') THEN CAST(amount AS DECIMAL(18,2)) END) AS DOUBLE), 0.0)
-           AS debit_amount,
-       arg_max_null(balance, (trans_date, trans_id)) AS closing_balance
-FROM stg_transactions
-WHERE account_id IS NOT NULL AND trans_date IS NOT NULL
-GROUP BY 1, 2"""

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions import days_between, exact_money, month_boundaries, safe_ratio, with_default
-from uptake.operators.intermediate import INTERMEDIATE_CTES
 from uptake.operators.joins import one_row
 
 CREDIT_TYPES = ("PRIJEM",)
@@ -216,119 +215,3 @@ def feat_account_products(accounts: DataFrame, account_cards: DataFrame, orders:
             with_default(_mean("s_amount", "n_amount"), 0.0).alias("avg_standing_order_amount"),
         )
     )
-
-
-# --- SQL statements of the same models ------------------------------------------------
-
-
-def transaction_aggregates_sql(where: str = "TRUE") -> str:
-    """SQL of the behavioural features over transactions satisfying `where`."""
-    return f"""
-WITH t AS (SELECT * FROM int_account_transactions WHERE {where}),
-ends AS (SELECT max(trans_date) AS dataset_end FROM t),
-acc AS (
-    SELECT account_id, max(trans_date) AS last_date, any_value(opened_date) AS opened_date
-    FROM t WHERE account_id IS NOT NULL GROUP BY account_id
-),
-agg AS (
-    SELECT t.account_id,
-           count(*) AS n,
-           count(amount) AS n_amount,
-           sum(CAST(amount AS DECIMAL(18,2))) AS s_amount,
-           sum(CASE WHEN trans_type = 'PRIJEM' THEN CAST(amount AS DECIMAL(18,2)) END) AS s_credit,
-           sum(CASE WHEN trans_type IN ('VYDAJ', 'VYBER') THEN CAST(amount AS DECIMAL(18,2)) END) AS s_debit,
-           count(balance) AS n_balance,
-           sum(CAST(balance AS DECIMAL(18,2))) AS s_balance,
-           sum(CAST(balance AS DECIMAL(18,2)) * CAST(balance AS DECIMAL(18,2))) AS s_balance2,
-           min(balance) AS min_balance,
-           sum(CASE WHEN trans_date BETWEEN acc.last_date - INTERVAL 90 DAY AND acc.last_date
-                    THEN CAST(amount AS DECIMAL(18,2)) END) AS s_recent,
-           count(CASE WHEN trans_date BETWEEN acc.last_date - INTERVAL 90 DAY AND acc.last_date
-                      THEN amount END) AS n_recent,
-           sum(CASE WHEN trans_date >= acc.last_date - INTERVAL 180 DAY
-                     AND trans_date < acc.last_date - INTERVAL 90 DAY
-                    THEN CAST(amount AS DECIMAL(18,2)) END) AS s_prior,
-           count(CASE WHEN trans_date >= acc.last_date - INTERVAL 180 DAY
-                       AND trans_date < acc.last_date - INTERVAL 90 DAY
-                      THEN amount END) AS n_prior
-    FROM t JOIN acc ON t.account_id = acc.account_id
-    GROUP BY t.account_id
-),
-f AS (
-    SELECT agg.account_id, agg.n, acc.last_date, acc.opened_date, ends.dataset_end,
-           CASE WHEN n_amount > 0 THEN CAST(s_amount AS DOUBLE) / n_amount END AS mean_amount,
-           coalesce(CAST(s_credit AS DOUBLE), 0.0) AS credit,
-           coalesce(CAST(s_debit AS DOUBLE), 0.0) AS debit,
-           CASE WHEN n_balance > 0 THEN CAST(s_balance AS DOUBLE) / n_balance END AS avg_balance,
-           CASE WHEN n_balance > 1 THEN sqrt(greatest(
-                (CAST(s_balance2 AS DOUBLE) - CAST(s_balance AS DOUBLE) * CAST(s_balance AS DOUBLE) / n_balance)
-                / (n_balance - 1.0), 0.0)) END AS volatility,
-           min_balance,
-           CASE WHEN n_recent > 0 THEN CAST(s_recent AS DOUBLE) / n_recent END AS recent_mean,
-           CASE WHEN n_prior > 0 THEN CAST(s_prior AS DOUBLE) / n_prior END AS prior_mean,
-           12 * (year(acc.last_date) - year(acc.opened_date))
-              + (month(acc.last_date) - month(acc.opened_date)) AS months
-    FROM agg JOIN acc ON agg.account_id = acc.account_id CROSS JOIN ends
-)
-SELECT account_id,
-       CAST(n AS BIGINT) AS total_transaction_count,
-       CAST(date_diff('day', opened_date, last_date) AS BIGINT) AS account_age_days,
-       CASE WHEN months <> 0 THEN n / CAST(months AS DOUBLE) END AS avg_monthly_transaction_count,
-       mean_amount AS avg_transaction_amount,
-       credit AS total_credit_amount,
-       debit AS total_debit_amount,
-       CASE WHEN debit <> 0 THEN credit / debit END AS credit_debit_ratio,
-       avg_balance,
-       volatility AS balance_volatility,
-       min_balance AS min_balance_ever,
-       CAST(date_diff('day', last_date, dataset_end) AS BIGINT) AS days_since_last_transaction,
-       CASE WHEN prior_mean <> 0 THEN recent_mean / prior_mean END AS transaction_trend
-FROM f
-"""
-
-
-FEAT_TRANSACTION_AGGREGATES_SQL = transaction_aggregates_sql()
-
-FEAT_ACCOUNT_DEMOGRAPHICS_SQL = """
-SELECT account_id, gender, client_age, statement_frequency, district_avg_salary,
-       district_unemployment_rate, district_crimes_count, district_urban_ratio, opened_date
-FROM int_account_owner
-"""
-
-FEAT_ACCOUNT_PRODUCTS_SQL = """
-SELECT a.account_id,
-       coalesce(c.has_card, FALSE) AS has_card,
-       coalesce(c.card_type, 'none') AS card_type,
-       coalesce(o.n, 0) > 0 AS has_standing_order,
-       CAST(coalesce(o.n, 0) AS BIGINT) AS standing_order_count,
-       coalesce(o.mean_amount, 0.0) AS avg_standing_order_amount
-FROM stg_accounts a
-LEFT JOIN int_account_cards c ON a.account_id = c.account_id
-LEFT JOIN (
-    SELECT account_id, count(*) AS n,
-           CASE WHEN count(order_amount) > 0
-                THEN CAST(sum(CAST(order_amount AS DECIMAL(18,2))) AS DOUBLE) / count(order_amount) END
-               AS mean_amount
-    FROM stg_orders GROUP BY account_id
-) o ON a.account_id = o.account_id
-"""
-
-FEATURE_CTES = INTERMEDIATE_CTES + ",\n" + ",\n".join(
-    f"{name} AS ({sql})"
-    for name, sql in [
-        ("feat_transaction_aggregates", FEAT_TRANSACTION_AGGREGATES_SQL),
-        ("feat_account_demographics", FEAT_ACCOUNT_DEMOGRAPHICS_SQL),
-        ("feat_account_products", FEAT_ACCOUNT_PRODUCTS_SQL),
-    ]
-)
-
-# Complete statements over the raw tables.
-FEAT_TRANSACTION_AGGREGATES_QUERY_SQL = f"WITH {FEATURE_CTES}\nSELECT * FROM feat_transaction_aggregates"
-FEAT_ACCOUNT_DEMOGRAPHICS_QUERY_SQL = f"WITH {FEATURE_CTES}\nSELECT * FROM feat_account_demographics"
-FEAT_ACCOUNT_PRODUCTS_QUERY_SQL = f"WITH {FEATURE_CTES}\nSELECT * FROM feat_account_products"
-# Point-in-time features at the default cut-off, stamped with it.
-TRANSACTION_FEATURES_AS_OF_QUERY_SQL = (
-    f"WITH {INTERMEDIATE_CTES}\nSELECT DATE '1997-12-31' AS as_of, * FROM ("
-    + transaction_aggregates_sql("trans_date <= DATE '1997-12-31'")
-    + ")"
-)

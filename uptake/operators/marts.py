@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.operators.features import FEATURE_CTES, TRANSACTION_FEATURES, daily_activity
+from uptake.operators.features import TRANSACTION_FEATURES, daily_activity
 
 GOOD_STATUSES = ("A", "C")
 BAD_STATUSES = ("B", "D")
@@ -133,76 +133,3 @@ def funnel_by_open_cohort(accounts: DataFrame, transactions: DataFrame, loans: D
         "cohort_year", F.year("opened_date").cast("int")
     )
     return funnel_counts(flags, ["cohort_year"])
-
-
-# --- SQL statements of the same models ------------------------------------------------
-
-MART_LOAN_PROPENSITY_SQL = f"""
-SELECT f.account_id, {', '.join('f.' + c for c in TRANSACTION_FEATURES)},
-       {', '.join('d.' + c for c in DEMOGRAPHIC_FEATURES)},
-       {', '.join('p.' + c for c in PRODUCT_FEATURES)},
-       CASE WHEN f.account_id IN (SELECT account_id FROM stg_loans WHERE loan_status IN ('A', 'C'))
-            THEN 1 ELSE 0 END AS adopted_credit_product
-FROM feat_transaction_aggregates f
-JOIN stg_accounts a ON f.account_id = a.account_id
-LEFT JOIN feat_account_demographics d ON f.account_id = d.account_id
-LEFT JOIN feat_account_products p ON f.account_id = p.account_id
-WHERE f.account_id NOT IN (
-    SELECT account_id FROM stg_loans WHERE loan_status IN ('B', 'D') AND account_id IS NOT NULL
-)
-"""
-
-FUNNEL_FLAGS_SQL = """
-SELECT a.account_id, a.opened_date,
-       coalesce(e.n >= 3, FALSE) AS active,
-       coalesce(e.n >= 3, FALSE) AND NOT coalesce(l.bad, FALSE) AS eligible,
-       coalesce(l.good, FALSE) AS adopted
-FROM stg_accounts a
-LEFT JOIN (
-    SELECT t.account_id, count(*) AS n
-    FROM stg_transactions t JOIN stg_accounts a2 ON t.account_id = a2.account_id
-    WHERE t.trans_date <= a2.opened_date + INTERVAL 90 DAY
-    GROUP BY t.account_id
-) e ON a.account_id = e.account_id
-LEFT JOIN (
-    SELECT account_id, bool_or(loan_status IN ('A', 'C')) AS good,
-           bool_or(loan_status IN ('B', 'D')) AS bad
-    FROM stg_loans GROUP BY account_id
-) l ON a.account_id = l.account_id
-"""
-
-MART_FUNNEL_SQL = f"""
-SELECT CAST(count(*) AS BIGINT) AS accounts_opened,
-       CAST(count(*) FILTER (WHERE active) AS BIGINT) AS active_accounts,
-       CAST(count(*) FILTER (WHERE eligible) AS BIGINT) AS eligible_accounts,
-       CAST(count(*) FILTER (WHERE adopted) AS BIGINT) AS adopted_accounts
-FROM ({FUNNEL_FLAGS_SQL})
-"""
-
-FUNNEL_BY_OPEN_COHORT_SQL = f"""
-SELECT CAST(year(opened_date) AS INTEGER) AS cohort_year,
-       CAST(count(*) AS BIGINT) AS accounts_opened,
-       CAST(count(*) FILTER (WHERE active) AS BIGINT) AS active_accounts,
-       CAST(count(*) FILTER (WHERE eligible) AS BIGINT) AS eligible_accounts,
-       CAST(count(*) FILTER (WHERE adopted) AS BIGINT) AS adopted_accounts
-FROM ({FUNNEL_FLAGS_SQL})
-GROUP BY 1
-"""
-
-MART_CTES = FEATURE_CTES + ",\n" + ",\n".join(
-    f"{name} AS ({sql})"
-    for name, sql in [
-        ("mart_loan_propensity", MART_LOAN_PROPENSITY_SQL),
-        ("mart_funnel", MART_FUNNEL_SQL),
-    ]
-)
-
-
-def with_marts(select_sql: str) -> str:
-    """Prefix a statement with every staging, intermediate, feature and mart model."""
-    return f"WITH {MART_CTES}\n{select_sql}"
-
-# Complete statements over the raw tables.
-MART_LOAN_PROPENSITY_QUERY_SQL = f"WITH {MART_CTES}\nSELECT * FROM mart_loan_propensity"
-MART_FUNNEL_QUERY_SQL = f"WITH {MART_CTES}\nSELECT * FROM mart_funnel"
-FUNNEL_BY_OPEN_COHORT_QUERY_SQL = f"WITH {MART_CTES}\n{FUNNEL_BY_OPEN_COHORT_SQL}"

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions import parse_yymmdd
-from uptake.operators.staging import yymmdd_sql
 from uptake.sources.raw import RAW_TABLES, RawTables
 
 # Foreign keys in the raw tables, as (child table, column, parent table, key).
@@ -127,37 +126,3 @@ def transaction_rule_breaks(trans: DataFrame, account: DataFrame) -> DataFrame:
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull()
     )
     return joined.select("trans_id", F.explode(reasons).alias("reason"))
-
-
-# --- SQL statements of the same profiles ----------------------------------------------
-
-RELATIONSHIPS_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}.{col}' AS child, CAST({col} AS BIGINT) AS value, CAST(count(*) AS BIGINT) AS occurrences "
-    f"FROM (SELECT DISTINCT * FROM {c}) WHERE {col} IS NOT NULL "
-    f"AND {col} NOT IN (SELECT {k} FROM {p} WHERE {k} IS NOT NULL) GROUP BY {col}"
-    for c, col, p, k in RELATIONSHIPS
-)
-
-RAW_DUPLICATE_PROFILE_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{t}' AS table_name,
-       CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows,
-       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows,
-       CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT)
-           AS repeated_rows,
-       CAST((SELECT count(*) FROM (SELECT {RAW_KEYS[t]} FROM (SELECT DISTINCT * FROM {t})
-             WHERE {RAW_KEYS[t]} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS conflicting_keys"""
-    for t in RAW_TABLES
-)
-
-VALIDATE_TRANSACTIONS_SQL = f"""
-WITH t AS (SELECT DISTINCT trans_id, account_id, amount, type, {yymmdd_sql('date')} AS trans_date FROM trans),
-a AS (SELECT DISTINCT account_id, {yymmdd_sql('date')} AS opened_date FROM account),
-j AS (SELECT t.*, a.opened_date, a.account_id IS NOT NULL AS known
-      FROM t LEFT JOIN a ON t.account_id = a.account_id)
-SELECT trans_id, 'null_account' AS reason FROM j WHERE account_id IS NULL
-UNION ALL SELECT trans_id, 'unknown_account' FROM j WHERE account_id IS NOT NULL AND NOT known
-UNION ALL SELECT trans_id, 'null_amount' FROM j WHERE amount IS NULL
-UNION ALL SELECT trans_id, 'bad_date' FROM j WHERE trans_date IS NULL
-UNION ALL SELECT trans_id, 'bad_type' FROM j WHERE type IS NULL OR type NOT IN ('PRIJEM', 'VYDAJ', 'VYBER')
-UNION ALL SELECT trans_id, 'before_opening' FROM j WHERE known AND trans_date < opened_date
-"""

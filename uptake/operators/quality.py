@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.operators.marts import BAD_STATUSES, MART_CTES
+from uptake.operators.marts import BAD_STATUSES
 
 # Declared not-null checks, as (model, column).
 NOT_NULL_CHECKS = [
@@ -204,62 +204,3 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-# --- SQL statements of the same checks ------------------------------------------------
-
-_NOT_NULL_BODY = "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS model, '{c}' AS column_name, "
-    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {m}"
-    for m, c in NOT_NULL_CHECKS
-)
-
-_UNIQUE_BODY = "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS BIGINT) AS value, "
-    f"CAST(count(*) AS BIGINT) AS occurrences FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
-    for m, c in UNIQUE_CHECKS
-)
-
-_ACCEPTED_VALUES_BODY = "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
-    f"CAST(count(*) AS BIGINT) AS occurrences FROM {m} "
-    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}) GROUP BY {c}"
-    for m, c, vals in ACCEPTED_VALUES_CHECKS
-)
-
-_LABEL_IS_BINARY_BODY = """SELECT account_id FROM mart_loan_propensity
-WHERE adopted_credit_product IS NULL OR adopted_credit_product NOT IN (0, 1)"""
-
-_NO_BAD_LOANS_BODY = """SELECT DISTINCT m.account_id, l.loan_id
-FROM mart_loan_propensity m JOIN loan l ON m.account_id = l.account_id
-WHERE l.status IN ('B', 'D')"""
-
-NOT_NULL_VIOLATIONS_SQL = f"WITH {MART_CTES}\n{_NOT_NULL_BODY}"
-UNIQUE_VIOLATIONS_SQL = f"WITH {MART_CTES}\n{_UNIQUE_BODY}"
-ACCEPTED_VALUES_VIOLATIONS_SQL = f"WITH {MART_CTES}\n{_ACCEPTED_VALUES_BODY}"
-LABEL_IS_BINARY_SQL = f"WITH {MART_CTES}\n{_LABEL_IS_BINARY_BODY}"
-NO_BAD_LOANS_IN_MART_SQL = f"WITH {MART_CTES}\n{_NO_BAD_LOANS_BODY}"
-
-DATA_QUALITY_REPORT_SQL = f"""WITH {MART_CTES},
-nn AS ({_NOT_NULL_BODY}),
-uq AS ({_UNIQUE_BODY}),
-av AS ({_ACCEPTED_VALUES_BODY}),
-declared(check_type, model, column_name) AS (VALUES
-  {', '.join(f"('unique', '{m}', '{c}')" for m, c in UNIQUE_CHECKS)},
-  {', '.join(f"('accepted_values', '{m}', '{c}')" for m, c, _ in ACCEPTED_VALUES_CHECKS)}
-),
-counted AS (
-  SELECT 'not_null' AS check_type, model, column_name, failures FROM nn
-  UNION ALL
-  SELECT d.check_type, d.model, d.column_name,
-         CAST((SELECT count(*) FROM uq WHERE uq.model = d.model AND uq.column_name = d.column_name)
-            + (SELECT count(*) FROM av WHERE av.model = d.model AND av.column_name = d.column_name) AS BIGINT)
-  FROM declared d
-  UNION ALL
-  SELECT 'label_is_binary', 'mart_loan_propensity', 'adopted_credit_product',
-         CAST(count(*) AS BIGINT) FROM ({_LABEL_IS_BINARY_BODY})
-  UNION ALL
-  SELECT 'no_bad_loans', 'mart_loan_propensity', 'account_id',
-         CAST(count(*) AS BIGINT) FROM ({_NO_BAD_LOANS_BODY})
-)
-SELECT check_type, model, column_name, failures, failures = 0 AS passed FROM counted"""
