@@ -16,11 +16,15 @@ where ids repeat.
 from __future__ import annotations
 
 import math
+import os
+import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,44 +36,87 @@ SEPARATOR_ID = 1
 GROUP_PIECES, MERGED_GROUPS = 50_000, 8
 OPEN_SEQUENCES = 500
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+TEXTS_AT_ONCE = 300
 
 _PIECES = "array<struct<start: long, length: long, crc: long>>"
 
 
-def _cutter(tokenizer_json, limit: int):
-    @F.arrow_udf(_PIECES)
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+class WordIds:
+    """Token ids by word, as little-endian 32-bit numbers.
+
+    The tokenizer never joins characters across white space, so words are encoded once
+    each. Lower-case words of letters need no normalising; they are encoded many at a
+    time, without the marks that follow them, and the ids that end a word tell them apart.
+    """
+
+    def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        known: dict[str, bytes] = {}
-
-        def ids(text: str) -> bytes:
-            # The tokenizer never joins characters across white space, so words are encoded once each.
-            # Python alone also splits at the separators U+001C to U+001F.
-            words = text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else [text]
-            if new := [w for w in dict.fromkeys(words) if w not in known]:
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                    new = list(dict.fromkeys(words))
-                for i in range(0, len(new), 10_000):
-                    part = new[i : i + 10_000]
-                    for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                        known[w] = np.array(e.ids, "<u4").tobytes()
-            return b"".join(map(known.__getitem__, words)) + np.array([SEPARATOR_ID], "<u4").tobytes()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        self.tokenizer, self.letters = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        self.letters.normalizer = None
+        self.known: dict[str, bytes] = {}
+        self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def of_texts(self, texts: list[str]) -> list[bytes]:
+        words = [self._words(t) for t in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        self._learn(dict.fromkeys([w for own in words for w in own if w not in self.known]))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+    def _words(self, text: str) -> list[str]:
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return [text]  # Python alone splits at these
+        # Capitals change neither special tokens nor a final sigma, which Python writes differently.
+        return text.split() if "<|" in text or "Σ" in text else text.lower().split()
+
+    def _learn(self, words: dict[str, None]) -> None:
+        whole, by_core = [], {}
+        for w in words:
+            core = w.rstrip(string.punctuation)
+            if core.isalpha() and core == core.lower() and unicodedata.is_normalized("NFC", core):
+                by_core.setdefault(core, []).append(w)
+            else:
+                whole.append(w)
+        marks = {w[len(core) :] for core, own in by_core.items() for w in own} - self.known.keys()
+        for part in (whole, list(marks)):
+            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[w] = _bytes(e.ids)
+        cores = list(by_core)
+        for i in range(0, len(cores), 200):
+            part = cores[i : i + 200]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (np.flatnonzero(self.is_end[ids]) + 1).tolist()
+            data = ids.tobytes()
+            if len(ends) == len(part):
+                found = [data[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
+            else:
+                found = [_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            for core, own in zip(part, found):
+                for w in by_core[core]:
+                    self.known[w] = own + self.known[w[len(core) :]] if len(w) > len(core) else own
+
+
+def _bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
+
+def _cutter(tokenizer_json, limit: int):
+    @F.arrow_udf(_PIECES)
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = WordIds(tokenizer_json.value)
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("crc", pa.int64())]))
         for texts in batches:
             out = []
-            for text in texts:
-                own = ids(text.as_py() or "")
-                out.append(
-                    [
-                        {"start": i // 4, "length": min(limit, (len(own) - i) // 4), "crc": zlib.crc32(own[i : i + 4 * limit])}
-                        for i in range(0, len(own), 4 * limit)
-                    ]
-                )
-            yield pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("crc", pa.int64())])))
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                for ids in words.of_texts(pc.fill_null(texts[i : i + TEXTS_AT_ONCE], "").to_pylist()):
+                    ids += _bytes([SEPARATOR_ID])
+                    cuts = range(0, len(ids), 4 * limit)
+                    out.append([{"start": k // 4, "length": min(limit, (len(ids) - k) // 4), "crc": zlib.crc32(ids[k : k + 4 * limit])} for k in cuts])
+            yield pa.array(out, kind)
 
     return cut
 
