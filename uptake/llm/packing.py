@@ -36,7 +36,7 @@ SEPARATOR_ID = 1
 GROUP_PIECES, MERGED_GROUPS = 50_000, 8
 OPEN_SEQUENCES = 500
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 600_000
 TEXTS_AT_ONCE = 300
 
 _PIECES = "array<struct<start: long, length: long, crc: long>>"
@@ -74,30 +74,34 @@ class WordIds:
         return text.split() if "<|" in text or "Σ" in text else text.lower().split()
 
     def _learn(self, words: dict[str, None]) -> None:
-        whole, by_core = [], {}
+        known, whole, lettered, cores = self.known, [], [], []
         for w in words:
             core = w.rstrip(string.punctuation)
-            if core.isalpha() and core == core.lower() and unicodedata.is_normalized("NFC", core):
-                by_core.setdefault(core, []).append(w)
+            if core.isalpha() and core == core.lower() and (core.isascii() or unicodedata.is_normalized("NFC", core)):
+                lettered.append(w)
+                cores.append(core)
             else:
                 whole.append(w)
-        marks = {w[len(core) :] for core, own in by_core.items() for w in own} - self.known.keys()
+        marks = {w[len(core) :] for w, core in zip(lettered, cores) if len(w) > len(core)} - known.keys()
         for part in (whole, list(marks)):
             for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[w] = _bytes(e.ids)
-        cores = list(by_core)
-        for i in range(0, len(cores), 200):
-            part = cores[i : i + 200]
+                known[w] = _bytes(e.ids)
+        new = [core for core in dict.fromkeys(cores) if core not in known]
+        for i in range(0, len(new), 200):
+            part = new[i : i + 200]
             ids = np.array(self.letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            ends = (np.flatnonzero(self.is_end[ids]) + 1).tolist()
-            data = ids.tobytes()
+            ends = (4 * np.flatnonzero(self.is_end[ids]) + 4).tolist()
             if len(ends) == len(part):
-                found = [data[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
+                data, start = ids.tobytes(), 0
+                for core, end in zip(part, ends):
+                    known[core] = data[start:end]
+                    start = end
             else:
-                found = [_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            for core, own in zip(part, found):
-                for w in by_core[core]:
-                    self.known[w] = own + self.known[w[len(core) :]] if len(w) > len(core) else own
+                for core, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                    known[core] = _bytes(e.ids)
+        for w, core in zip(lettered, cores):
+            if len(w) > len(core):
+                known[w] = known[core] + known[w[len(core) :]]
 
 
 def _bytes(ids: list[int]) -> bytes:
