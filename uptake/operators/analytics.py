@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.functions import exact_money
+from uptake.functions import exact_money, parse_yymmdd
 from uptake.operators.features import CREDIT_TYPES, DEBIT_TYPES
 from uptake.operators.joins import broadcast_if_small
-from uptake.operators.marts import funnel_flags
+from uptake.operators.marts import ACTIVE_DAYS, ACTIVE_MIN_TRANSACTIONS, loan_outcomes
 
 
 def adoption_by_district(mart: DataFrame, accounts: DataFrame, districts: DataFrame) -> DataFrame:
@@ -60,24 +60,31 @@ def monthly_account_activity(transactions: DataFrame) -> DataFrame:
 
 # Relative standard deviation of the distinct-count sketches: 2% is four of them.
 APPROX_RSD = 0.005
+# The same for the postings of one account, where only very small counts matter: these are all but exact.
+POSTINGS_RSD = 0.05
 
 
-def approx_funnel(raw_account: DataFrame, accounts: DataFrame, transactions: DataFrame, loans: DataFrame) -> DataFrame:
+def approx_funnel(raw_account: DataFrame, raw_trans: DataFrame, loans: DataFrame) -> DataFrame:
     """The four funnel counts from mergeable distinct-count sketches (HyperLogLog++).
 
-    Opened accounts are sketched straight from the raw extract, so repeated
-    deliveries need no de-duplicating shuffle; the other stages sketch the
-    accounts whose per-account flags qualify. Sketches merge in any order, so
-    the estimate is the same on every run over the same tables.
+    Repeated deliveries don't change a sketch, so the raw extracts need no
+    de-duplicating shuffle: postings are moved once, by account. Sketches merge in any
+    order, so the estimate is the same on every run over the same tables.
     """
-    opened = raw_account.agg(F.approx_count_distinct("account_id", APPROX_RSD).alias("accounts_opened"))
-    flags = funnel_flags(accounts, transactions, loans)
-    rest = flags.agg(
-        F.approx_count_distinct(F.when(F.col("active"), F.col("account_id")), APPROX_RSD).alias("active_accounts"),
-        F.approx_count_distinct(F.when(F.col("eligible"), F.col("account_id")), APPROX_RSD).alias("eligible_accounts"),
-        F.approx_count_distinct(F.when(F.col("adopted"), F.col("account_id")), APPROX_RSD).alias("adopted_accounts"),
+    opened = raw_account.select("account_id", parse_yymmdd("date").alias("opened_date"))
+    until = opened.groupBy("account_id").agg(F.date_add(F.max("opened_date"), ACTIVE_DAYS).alias("until"))
+    active = (
+        raw_trans.select("trans_id", "account_id", parse_yymmdd("date").alias("trans_date"))
+        .join(until, "account_id")
+        .where(F.col("trans_date") <= F.col("until"))
+        .groupBy("account_id")
+        .agg((F.approx_count_distinct("trans_id", POSTINGS_RSD) >= ACTIVE_MIN_TRANSACTIONS).alias("active"))
     )
-    return opened.crossJoin(rest).select(
-        *[F.col(c).cast("double").alias(c) for c in
-          ["accounts_opened", "active_accounts", "eligible_accounts", "adopted_accounts"]]
+    flags = until.join(active, "account_id", "left").join(loan_outcomes(loans), "account_id", "left")
+    estimate = lambda wanted: F.approx_count_distinct(F.when(wanted, F.col("account_id")), APPROX_RSD).cast("double")
+    return flags.agg(
+        estimate(F.lit(True)).alias("accounts_opened"),
+        estimate(F.col("active")).alias("active_accounts"),
+        estimate(F.col("active") & ~F.coalesce("has_bad_loan", F.lit(False))).alias("eligible_accounts"),
+        estimate(F.col("has_good_loan")).alias("adopted_accounts"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.operators.features import TRANSACTION_FEATURES, daily_activity
+from uptake.operators.features import TRANSACTION_FEATURES
 
 GOOD_STATUSES = ("A", "C")
 BAD_STATUSES = ("B", "D")
@@ -75,6 +75,27 @@ def mart_loan_propensity(
     )
 
 
+def mart_as_of(
+    transaction_features: DataFrame,
+    demographics: DataFrame,
+    products: DataFrame,
+    accounts: DataFrame,
+    loans: DataFrame,
+    cutoff: str,
+    horizon: int,
+) -> DataFrame:
+    """The mart as it stood at `cutoff`, labelled by the loans of the `horizon` days after it.
+
+    Accounts that had a loan by then, or get a bad one in those days, have no row. The
+    features must already be limited to what was known at `cutoff`.
+    """
+    at = F.lit(cutoff).cast("date")
+    borrowed = loans.where(F.col("loan_date") <= at).select("account_id")
+    following = loans.where((F.col("loan_date") > at) & (F.col("loan_date") <= F.date_add(at, horizon)))
+    known = accounts.where(F.col("opened_date") <= at).join(borrowed, "account_id", "left_anti")
+    return mart_loan_propensity(transaction_features, demographics, products, known, following)
+
+
 def funnel_flags(
     accounts: DataFrame,
     transactions: DataFrame,
@@ -88,7 +109,7 @@ def funnel_flags(
     + `active_days` (earlier postings count too). Eligible is active without a
     bad loan; adopted is any good loan, whether active or not.
     """
-    daily = daily_activity(transactions.select("account_id", "trans_date", "trans_type", "amount", "balance"))
+    daily = transactions.groupBy("account_id", "trans_date").agg(F.count(F.lit(1)).alias("n"))
     opened = accounts.select("account_id", "opened_date")
     early = (
         daily.join(opened, "account_id", "inner")

@@ -186,6 +186,32 @@ def segment_profile(scored: DataFrame, mart: DataFrame, label: str = "adopted_cr
     )
 
 
+def segment_lift(scored: DataFrame, mart: DataFrame, accounts: DataFrame, label: str = "adopted_credit_product") -> DataFrame:
+    """How much likelier each segment is to adopt than its whole opening cohort.
+
+    A cohort holds the accounts opened in one calendar year; those without an opening date form
+    one of their own. `lift` is NULL where nobody in the cohort adopted.
+    """
+    per = (
+        scored.select("account_id", "segment")
+        .join(mart.select("account_id", label), "account_id")
+        .join(accounts.select("account_id", F.year("opened_date").alias("cohort_year")), "account_id", "left")
+        .groupBy("cohort_year", "segment")
+        .agg(F.count("*").alias("accounts"), F.count_if(F.col(label) == 1).alias("adopters"))
+    )
+    cohort = Window.partitionBy("cohort_year")  # at most one row per segment
+    rate = F.col("adopters") / F.col("accounts")
+    return per.withColumn("base_rate", F.sum("adopters").over(cohort) / F.sum("accounts").over(cohort)).select(
+        "cohort_year",
+        "segment",
+        "accounts",
+        "adopters",
+        rate.alias("adoption_rate"),
+        "base_rate",
+        F.when(F.col("base_rate") > 0, rate / F.col("base_rate")).alias("lift"),
+    )
+
+
 def valid_scores(scored: DataFrame, score: str = "score") -> DataFrame:
     """Rows checked, scores outside [0, 1], scores missing (NULL or NaN), and the verdict."""
     s = F.col(score).cast("double")

@@ -73,6 +73,13 @@ def staged_postings(trans: DataFrame) -> DataFrame:
     )
 
 
+def posting_dates(trans: DataFrame) -> DataFrame:
+    """Account and date of each posting, one row per `trans_id`: all that the funnel reads."""
+    return trans.select("trans_id", "account_id", "date").distinct().select(
+        "trans_id", "account_id", parse_yymmdd("date").alias("trans_date")
+    )
+
+
 def stg_transactions(trans: DataFrame) -> DataFrame:
     """Transactions: one row per `trans_id`, date parsed, type and counterparty renamed."""
     return transaction_columns(trans.distinct())

@@ -114,6 +114,16 @@ def transaction_features_as_of(spark: SparkSession, data_dir: str, cutoff: str =
     return feats.select(F.lit(cutoff).cast("date").alias("as_of"), *feats.columns)
 
 
+def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell an account spent overdrawn, to see who needs an overdraft."""
+    return Models.at(spark, data_dir).overdraft_episodes
+
+
+def standing_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing orders with the payments made under them; those never paid included."""
+    return Models.at(spark, data_dir).standing_order_payments
+
+
 # --- data checks and profiles ---------------------------------------------------------
 
 

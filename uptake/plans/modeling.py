@@ -13,24 +13,33 @@ from pyspark.sql import functions as F
 from uptake.ml import explain, models, prepare
 from uptake.operators import analytics, reports
 from uptake.plans import scoring
+from uptake.plans.batch import DEFAULT_AS_OF
 from uptake.plans.build import default_warehouse
 from uptake.plans.models import Models
-from uptake.sources.raw import RawTables
+
+
+#: Days after a cut-off in which an account may become an adopter.
+HORIZON_DAYS = 365
 
 
 def _mart(spark, data_dir) -> DataFrame:
     return Models.at(spark, data_dir).mart_loan_propensity
 
 
+def _computed_mart(spark, data_dir) -> DataFrame:
+    """The mart, computed once for the steps that read it several times."""
+    return _mart(spark, data_dir).checkpoint()
+
+
 def _train_filled(spark, data_dir) -> DataFrame:
-    mart = _mart(spark, data_dir)
+    mart = _computed_mart(spark, data_dir)
     splits = prepare.stratified_split(mart).where(F.col("split") == "train")
     return prepare.fill_medians(mart, prepare.feature_medians(mart)).join(splits, "account_id", "left_semi")
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of each numeric model feature over the whole mart."""
-    return prepare.feature_medians(_mart(spark, data_dir))
+    return prepare.feature_medians(_computed_mart(spark, data_dir))
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +54,13 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, positives and positive rate overall and per split."""
-    mart = _mart(spark, data_dir)
+    mart = _computed_mart(spark, data_dir)
     return prepare.label_profile(mart, prepare.stratified_split(mart))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced and boosting class weights from the training split."""
-    mart = _mart(spark, data_dir)
+    mart = _computed_mart(spark, data_dir)
     train = mart.join(prepare.stratified_split(mart).where(F.col("split") == "train"), "account_id", "left_semi")
     return prepare.class_weights(train)
 
@@ -63,15 +72,21 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training category levels and their one-hot positions."""
-    mart = _mart(spark, data_dir)
+    mart = _computed_mart(spark, data_dir)
     train = mart.join(prepare.stratified_split(mart).where(F.col("split") == "train"), "account_id", "left_semi")
     return prepare.one_hot_levels(train)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-feature model input per mart account."""
-    # Medians, category codes and the rows themselves all read the mart: compute it once.
-    return prepare.feature_matrix(_mart(spark, data_dir).checkpoint())
+    return prepare.feature_matrix(_computed_mart(spark, data_dir))
+
+
+def feature_matrix_as_of(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_AS_OF, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """The model input as known at `cutoff`, labelled by adoption in the `horizon` days after: training data without leakage."""
+    return prepare.feature_matrix(Models.at(spark, data_dir).mart_as_of(cutoff, horizon).checkpoint())
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +175,4 @@ def monthly_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel counts from distinct-count sketches."""
     m = Models.at(spark, data_dir)
-    return analytics.approx_funnel(RawTables(spark, data_dir).account, m.stg_accounts, m.postings, m.stg_loans)
+    return analytics.approx_funnel(m.raw.account, m.raw.trans, m.stg_loans)

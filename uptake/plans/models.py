@@ -10,8 +10,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from uptake.operators import features, intermediate, marts, staging
+from uptake.operators import features, histories, intermediate, marts, staging
 from uptake.sources.raw import RawTables
 
 
@@ -52,6 +53,11 @@ class Models:
         """Staged transactions narrowed to the columns features and the funnel use."""
         return staging.staged_postings(self.raw.trans)
 
+    @cached_property
+    def posting_dates(self) -> DataFrame:
+        """Account and date of each posting."""
+        return staging.posting_dates(self.raw.trans)
+
     @cached_property
     def stg_loans(self) -> DataFrame:
         return staging.stg_loans(self.raw.loan)
@@ -109,11 +115,35 @@ class Models:
 
     @cached_property
     def mart_funnel(self) -> DataFrame:
-        return marts.mart_funnel(self.stg_accounts, self.postings, self.stg_loans)
+        return marts.mart_funnel(self.stg_accounts, self.posting_dates, self.stg_loans)
 
     @cached_property
     def funnel_by_open_cohort(self) -> DataFrame:
-        return marts.funnel_by_open_cohort(self.stg_accounts, self.postings, self.stg_loans)
+        return marts.funnel_by_open_cohort(self.stg_accounts, self.posting_dates, self.stg_loans)
 
     def transaction_features_as_of(self, cutoff) -> DataFrame:
         return features.transaction_aggregates(self.postings, self.stg_accounts, cutoff=cutoff)
+
+    # histories
+    @cached_property
+    def overdraft_episodes(self) -> DataFrame:
+        return histories.overdraft_episodes(self.postings)
+
+    @cached_property
+    def standing_order_payments(self) -> DataFrame:
+        return histories.standing_order_payments(self.stg_orders, self.raw.trans)
+
+    def mart_as_of(self, cutoff: str, horizon: int) -> DataFrame:
+        """The mart from what was known at `cutoff`: postings, cards issued and orders paid by then."""
+        at = F.lit(cutoff).cast("date")
+        cards = intermediate.int_account_cards(self.stg_cards.where(F.col("issued_date") <= at), self.stg_dispositions)
+        paid = self.standing_order_payments.where(F.col("first_paid") <= at)
+        return marts.mart_as_of(
+            self.transaction_features_as_of(cutoff),
+            self.feat_account_demographics,
+            features.feat_account_products(self.stg_accounts, cards, paid),
+            self.stg_accounts,
+            self.stg_loans,
+            cutoff,
+            horizon,
+        )
