@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from uptake.operators import marts, profiling, quality
 from uptake.plans.models import Models
 from uptake.sources import sinks
+from uptake.sources.delimited import read_delivery
 from uptake.sources.raw import RAW_TABLES, RawTables, read_raw
 
 WAREHOUSE_SUBDIR = "uptake"
@@ -56,6 +57,22 @@ def load_raw_tables(
     return _counts(spark, counts)
 
 
+def load_delivered_files(spark: SparkSession, delivery: str, warehouse: str | None = None, tables=RAW_TABLES) -> DataFrame:
+    """Store the semicolon-separated files of a delivery as typed tables, and report what arrived.
+
+    Returns the rows and the NULL fields of each stored table. A missing column or a value
+    that doesn't fit its type stops the job, and no table is replaced.
+    """
+    warehouse = warehouse or default_warehouse(spark)
+    sinks.publish_tables({name: read_delivery(spark, delivery, name) for name in tables}, warehouse)
+    arrived = []
+    for name in tables:
+        stored = sinks.read_table(spark, warehouse, name)
+        nulls = [F.count_if(F.col(c).isNull()) for c in stored.columns]
+        arrived.append((name, *stored.agg(F.count("*"), sum(nulls[1:], nulls[0])).first()))
+    return spark.createDataFrame(arrived, "table_name string, rows bigint, null_values bigint")
+
+
 def stored_raw_tables(spark: SparkSession, warehouse: str) -> RawTables:
     """Raw tables as stored by `load_raw_tables`."""
     return RawTables.of({t: sinks.read_table(spark, warehouse, t) for t in RAW_TABLES})

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from uptake.sources.raw import RAW_SCHEMAS
+from uptake.sources.sinks import write_single_csv
 
 # File name of each raw table in a delivery folder.
 DELIVERY_FILES = {
@@ -21,28 +22,45 @@ DELIVERY_FILES = {
 }
 
 
+#: Stands for an empty field while a file is read, so that NULL and "" stay apart. No text may consist of it alone.
+_NO_VALUE = "\x00"
+
+
 def read_delimited(
     spark: SparkSession, path: str, sep: str = ";", schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read a header-delimited file.
+    """Read a header-delimited file, or a folder of such files with the same header.
 
-    With `schema`, columns are bound by header name: the file's columns are read
-    as text and each declared column is cast from the column of the same name, so
-    a different column order or extra columns do not matter; a missing one is an error. Without a schema the
-    types are inferred, which costs an extra pass over the file.
+    An empty field is NULL and "" is empty text. Text in quotes may hold separators, line
+    breaks and doubled quotes; because of the line breaks, each file is read by one task, so
+    large tables should come in several files.
+
+    With `schema`, columns are bound by header name, in any order, and others are ignored. A
+    declared column that is missing is an error, and so is a value that doesn't fit its
+    column's type, as soon as its row is read; both errors name the column. Without a
+    schema the types are inferred, which costs an extra pass over the file.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", True).option("sep", sep).option("multiLine", True)
+    reader = reader.option("quote", '"').option("escape", '"').option("nullValue", _NO_VALUE).option("emptyValue", "")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     text = reader.option("inferSchema", False).csv(path)
     if missing := [f.name for f in schema.fields if f.name not in text.columns]:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return text.select(
-        *[
-            text[f.name].cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+
+    def typed(field: T.StructField) -> Column:
+        written = text[field.name]
+        value = written.try_cast(field.dataType)
+        message = F.concat(F.lit(f"{path}: column {field.name} can't hold '"), written, F.lit("'"))
+        return F.when(written.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value).alias(field.name)
+
+    return text.select(*[typed(f) for f in schema.fields])
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ";") -> str:
+    """Write `df` to one file that `read_delimited` reads back row for row, replacing any earlier one."""
+    whole = {"sep": sep, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return write_single_csv(df, path, **whole)
 
 
 def read_delivery(spark: SparkSession, folder: str, name: str, sep: str = ";") -> DataFrame:

@@ -67,12 +67,21 @@ def publish_table(df: DataFrame, root: str, name: str) -> str:
 
     Returns the version folder. Earlier versions are left in place.
     """
-    spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
-    folder = f"{root.rstrip('/')}/{name}/{version}"
-    df.write.mode("errorifexists").parquet(folder)
-    _write_text(spark, f"{root.rstrip('/')}/{name}/{CURRENT_POINTER}", version)
-    return folder
+    return publish_tables({name: df}, root)[name]
+
+
+def publish_tables(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write all of `frames`, then make them the current versions of the tables they are named for.
+
+    Where one can't be written, every table stays as it was. Returns the version folders.
+    """
+    folders = {}
+    for name, df in frames.items():
+        folders[name] = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folders[name])
+    for name, folder in folders.items():
+        _write_text(frames[name].sparkSession, f"{root.rstrip('/')}/{name}/{CURRENT_POINTER}", folder.rpartition("/")[2])
+    return folders
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
@@ -89,16 +98,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def write_single_csv(df: DataFrame, path: str) -> str:
+def write_single_csv(df: DataFrame, path: str, **options) -> str:
     """Write `df` as one header CSV file at `path`, replacing any earlier file.
 
     The frame is coalesced to one partition, so this is for reports whose size is
     bounded (a funnel row, a ranked list someone will open), not for raw data.
-    Rows keep the frame's order when it is sorted.
+    Rows keep the frame's order when it is sorted. `options` are those of Spark's CSV writer.
     """
     spark = df.sparkSession
     staging = f"{path}.{uuid.uuid4().hex}.parts"
-    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(staging)
+    df.coalesce(1).write.mode("errorifexists").option("header", True).options(**options).csv(staging)
     fs, out, jvm = _fs(spark, path)
     folder = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
