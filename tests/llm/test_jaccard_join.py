@@ -68,7 +68,7 @@ def test_trie_finds_every_link():
     sets = [np.array(sorted(r.sample(range(40), r.randint(1, 30)))) for _ in range(80)]
     sets += [np.unique(np.append(s, 40 + i)) for i, s in enumerate(sets)]
     trie = j.Trie(sets)
-    found = {frozenset((trie.order[i], trie.order[k])) for i in range(len(sets)) for k in trie.links(i, lambda k: True)}
+    found = {frozenset((trie.order[i], trie.order[k])) for i in range(len(sets)) for k in trie.links(i, np.arange(len(sets)) > i)}
     plain = [set(s.tolist()) for s in sets]
     assert found == {frozenset((i, k)) for i in range(len(sets)) for k in range(i) if 100 * len(plain[i] & plain[k]) >= 80 * len(plain[i] | plain[k])}
 
@@ -77,3 +77,33 @@ def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 102), (101, 100), (200, 200), (None, 3)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100, 102: 100}
+
+
+def test_branch_of_near_copies_and_shared_passages():
+    import numpy as np
+    import pyarrow as pa
+
+    r = np.random.default_rng(1)
+    for size in (6, 30):
+        bodies = [r.integers(0, 60, r.integers(1, size)) for _ in range(6)]
+        sets = []
+        for _ in range(60):
+            one = bodies[r.integers(6)].copy()
+            changed = r.random(len(one)) < r.choice([0, 0.05, 0.15])
+            one[changed] = r.integers(0, 60, changed.sum())
+            sets.append(np.unique(one).astype(">u8"))
+        packed = [s.view(np.uint8).reshape(-1, 8)[:, 8 - j.HASH_BYTES :].tobytes() for s in sets]
+        found = j._join_branch(pa.table({"packed": packed, "node": list(range(60)), "grp": list(range(60))}))
+        plain = [set(s.tolist()) for s in sets]
+        links = [(i, k) for i in range(60) for k in range(i) if 100 * len(plain[i] & plain[k]) >= 80 * len(plain[i] | plain[k])]
+        united = list(zip(found["a"].to_pylist(), found["b"].to_pylist()))
+        assert {tuple(sorted(pair, reverse=True)) for pair in united} <= set(links)
+        assert components(links, 60) == components(united, 60)
+
+
+def components(links, n):
+    names = list(range(n))
+    for pair in links:
+        a, b = sorted(names[x] for x in pair)
+        names = [a if x == b else x for x in names]
+    return names

@@ -9,7 +9,9 @@ Sets are ordered by a global order of shingles and stored in a trie. Ordering th
 in which branch of each it lies. Branches are what is distributed: documents meet only
 where they share one. Within a branch, sets are visited along the trie: the overlap with
 a probing set is counted once for a shared beginning, and a subtree is left as soon as
-what remains below can't reach the overlap needed.
+what remains below can't reach the overlap needed. Rare shingles come first there, and
+only sets that share one of their first shingles are visited, so texts that have no
+more than a common passage between them aren't compared.
 
 Two sets with similarity s share a given branch with probability about s ** DEPTH, so a
 link at the threshold goes unseen with probability 0.36 ** 20, about one in a billion.
@@ -27,7 +29,7 @@ ids repeat or are null; a group without any id has a null component.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -123,63 +125,142 @@ def _needed(p: int, q: int) -> int:
     return -(-PERCENT * (p + q) // (100 + PERCENT))
 
 
+def _spare(p: int) -> int:
+    """Most shingles of a set of size p that are missing from a set it links with."""
+    return p - _needed(p, -(-PERCENT * p // 100))
+
+
 class Trie:
-    """Ordered sets as a prefix tree: sorted as sequences, each with the length it shares with the one before."""
+    """Ordered sets as a prefix tree: sorted as sequences, each with the length it shares with the one before.
+
+    Shingles that few of the sets hold come first, so a passage that many texts share lies deep in
+    the tree. Linked sets have one of their first `_spare` + 1 shingles in common; `heads` lists
+    the paths by those.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
-        codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
-        parts = np.split(codes, np.cumsum([len(s) for s in sets])[:-1])
-        self.order = sorted(range(len(sets)), key=lambda k: parts[k].astype(">i4").tobytes())
-        self.paths = [parts[k] for k in self.order]
-        self.shared = [0]
-        for a, b in zip(self.paths, self.paths[1:]):
+        _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rank = np.empty(len(counts), np.int32)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.int32)
+        parts = [np.sort(part) for part in np.split(rank[codes], np.cumsum([len(s) for s in sets])[:-1])]
+        self.order = np.array(sorted(range(len(sets)), key=lambda k: parts[k].astype(">i4").tobytes()))
+        paths = [parts[k] for k in self.order]
+        self.paths, self.sizes = paths, np.array([len(path) for path in paths])
+        self.shared = np.zeros(len(sets), np.int64)
+        for k, (a, b) in enumerate(zip(paths, paths[1:]), 1):
             n = min(len(a), len(b))
             differ = np.flatnonzero(a[:n] != b[:n])
-            self.shared.append(int(differ[0]) if len(differ) else n)
-        self.marked = np.zeros(int(codes.max()) + 1, bool)
-
-    def links(self, probe: int, wanted: Callable[[int], bool]) -> Iterator[int]:
-        """The paths after path number `probe` that link with it, among those for which wanted(number) is true."""
-        own = self.paths[probe]
-        p = len(own)
-        self.marked[own] = True
+            self.shared[k] = differ[0] if len(differ) else n
+        self.tails = [path[n:] for path, n in zip(paths, self.shared.tolist())]
+        self._grow()
+        self.marked = np.zeros(len(counts), bool)
+        heads = [path[: _spare(len(path)) + 1] for path in paths]
+        owners = np.repeat(np.arange(len(heads)), [len(head) for head in heads])
+        by_shingle = np.argsort(np.concatenate(heads), kind="stable")
+        self.heads, self.owners = np.concatenate(heads)[by_shingle], owners[by_shingle]
+
+    def _grow(self) -> None:
+        """Find the path from which each path's tail branches off, and list the paths by their number of branchings."""
+        self.parent = np.full(len(self.paths), -1)
+        level = np.zeros(len(self.paths), np.int64)
+        open_paths: list[int] = []
+        for k, n in enumerate(self.shared.tolist()):
+            while open_paths and self.shared[open_paths[-1]] >= n:
+                open_paths.pop()
+            if n:
+                self.parent[k] = open_paths[-1]
+                level[k] = level[open_paths[-1]] + 1
+            open_paths.append(k)
+        self.levels = np.split(np.argsort(level, kind="stable"), np.cumsum(np.bincount(level))[:-1])
+
+    def forget_united(self, group: np.ndarray) -> None:
+        """Leave out of `heads` the shingles that only paths of one group have there."""
+        if len(self.heads):
+            starts = np.flatnonzero(np.diff(self.heads, prepend=-1))
+            owned = group[self.owners]
+            mixed = np.minimum.reduceat(owned, starts) < np.maximum.reduceat(owned, starts)
+            kept = np.repeat(mixed, np.diff(starts, append=len(owned)))
+            self.heads, self.owners = self.heads[kept], self.owners[kept]
+
+    def _candidates(self, probe: int, wanted: np.ndarray) -> np.ndarray:
+        """Marks the wanted paths of fitting size that share a shingle of their heads with the probe."""
+        own = self.paths[probe][: _spare(self.sizes[probe]) + 1]
+        first, last = np.searchsorted(self.heads, own, "left"), np.searchsorted(self.heads, own, "right")
+        met = np.zeros(len(self.paths), bool)
+        for a, b in zip(first[first < last].tolist(), last[first < last].tolist()):
+            met[self.owners[a:b]] = True
+        p, q = self.sizes[probe], self.sizes
+        return met & wanted & (100 * np.minimum(p, q) >= PERCENT * np.maximum(p, q))
+
+    def links(self, probe: int, wanted: np.ndarray) -> np.ndarray:
+        """Numbers of the paths marked in `wanted` that link with path number `probe`."""
+        found = self._candidates(probe, wanted)
+        if not found.any():
+            return np.flatnonzero(found)
+        visited = found.copy()
+        for paths in self.levels[:0:-1]:
+            visited[self.parent[paths[visited[paths]]]] = True
+        p = self.sizes[probe]
         largest = 100 * p // PERCENT
         spare = largest - _needed(p, largest)  # shingles that a linked set may hold beyond the probe's
-        overlap = np.arange(p + 1)  # with the probe, after each step of the path last visited
-        reach, dead = p, p + 1
-        for k in range(probe + 1, len(self.paths)):
-            reach = min(reach, self.shared[k])
-            if reach >= dead:
-                continue  # in a subtree that was left
-            path = self.paths[k]
-            q = len(path)
-            if 100 * min(p, q) < PERCENT * max(p, q) or not wanted(k):
-                continue
-            overlap = np.concatenate((overlap[: reach + 1], overlap[reach] + np.cumsum(self.marked[path[reach:]])))
-            dead = int(np.searchsorted(np.arange(q + 1) - overlap, spare, side="right"))
-            reach = q
-            if overlap[-1] >= _needed(p, q):
-                yield k
-        self.marked[own] = False
+        self.marked[self.paths[probe]] = True
+        overlap = np.zeros(len(self.paths), np.int64)  # with the probe: up to the branching, then of the whole path
+        begin = np.zeros(len(self.paths), np.int64)
+        before = np.zeros(1, np.int64)
+        for level, paths in enumerate(self.levels):
+            paths = paths[visited[paths]]
+            if level:
+                left = ~visited[self.parent[paths]]
+                visited[paths[left]] = False
+                paths = paths[~left]
+                parent, depth = self.parent[paths], self.shared[paths]
+                root = begin[parent] - self.shared[parent]
+                overlap[paths] = overlap[parent] - before[root + self.sizes[parent]] + before[root + depth]
+                left = depth - overlap[paths] > spare
+                visited[paths[left]] = False  # and with it the subtree
+                paths = paths[~left]
+            if not len(paths):
+                visited[np.concatenate(self.levels[level + 1 :] or [paths])] = False
+                break
+            before = np.concatenate(([0], np.cumsum(self.marked[np.concatenate([self.tails[k] for k in paths.tolist()])])))
+            ends = np.cumsum(self.sizes[paths] - self.shared[paths])
+            begin[paths] = np.append(0, ends[:-1])
+            overlap[paths] += before[ends] - before[begin[paths]]
+        self.marked[self.paths[probe]] = False
+        return np.flatnonzero(found & visited & (PERCENT * (p + self.sizes) <= (100 + PERCENT) * overlap))
 
 
 def _join_branch(branch: pa.Table) -> pa.Table:
-    """Links within a branch (or two blocks of it) that unite different groups; one for each union."""
-    trie = Trie([_unpacked(p) for p in branch["packed"].to_pylist()])
-    nodes, groups = branch["node"].to_pylist(), branch["grp"].to_pylist()
-    parent = {g: g for g in groups}
-
-    def top(i: int) -> int:
-        g = groups[trie.order[i]]
-        while parent[g] != g:
-            parent[g] = g = parent[parent[g]]
-        return g
+    """Links within a branch (or two blocks of it) that unite different groups; one for each union.
 
+    Sets probe the trie until all that have not done so are of one group, so most of a large group needn't.
+    """
+    trie = Trie([_unpacked(p) for p in branch["packed"].to_pylist()])
+    nodes = branch["node"].to_numpy()[trie.order]
+    names, group = np.unique(branch["grp"].to_numpy()[trie.order], return_inverse=True)
+    waiting = np.ones(len(nodes), bool)
+    members = np.bincount(group)  # that are waiting, by group
+    left = listed = len(names)
+    trie.forget_united(group)
     ends: list[tuple[int, int]] = []
-    for i in range(len(nodes) - 1):
-        for k in trie.links(i, lambda k: top(k) != top(i)):
-            parent[top(k)] = top(i)
-            ends.append((nodes[trie.order[i]], nodes[trie.order[k]]))
+    while True:
+        others = waiting & (group != members.argmax())
+        probe = int(others.argmax())
+        if not others[probe]:
+            break
+        waiting[probe] = False
+        members[group[probe]] -= 1
+        linked = trie.links(probe, waiting & (group != group[probe]))
+        if len(linked):
+            united, first = np.unique(group[linked], return_index=True)
+            ends += [(nodes[probe], nodes[k]) for k in linked[first]]
+            members[group[probe]] += members[united].sum()
+            members[united] = 0
+            group[np.isin(group, united)] = group[probe]
+            left -= len(united)
+            if 10 * left < 9 * listed:
+                trie.forget_united(group)
+                listed = left
     return pa.table({"a": pa.array([a for a, _ in ends], pa.int64()), "b": pa.array([b for _, b in ends], pa.int64())})
 
 
