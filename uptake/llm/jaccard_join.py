@@ -305,7 +305,7 @@ def near_duplicate_groups(
     first = stored(_join_orders(members.where(F.col("order") < FIRST_ORDERS).drop("order"), None, sets, block))
     groups = connected_components(first)
     rest = stored(_join_orders(members.where(F.col("order") >= FIRST_ORDERS).drop("order"), groups, sets, block))
-    groups = connected_components(first.union(rest))
+    groups = connected_components(groups.select("node", "component").toDF("a", "b").union(rest))
 
     named = nodes.select("node", "doc").join(groups, "node")
     smallest = named.groupBy("component").agg(F.min("doc").alias("smallest"))
