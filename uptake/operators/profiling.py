@@ -71,22 +71,14 @@ def relationships_violations(raw: RawTables, relations=RELATIONSHIPS) -> DataFra
 def duplicate_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Rows, distinct rows, repeated deliveries and keys held by conflicting rows."""
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    totals = distinct_rows.agg(
-        F.sum("copies").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("distinct_rows")
-    )
-    conflicts = (
-        distinct_rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .agg(F.count_if(F.col("versions") > 1).cast("long").alias("conflicting_keys"))
-    )
-    return totals.crossJoin(conflicts).select(
-        F.lit(table_name).alias("table_name"),
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        "distinct_rows",
-        (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
-        "conflicting_keys",
-    )
+    per_key = distinct_rows.groupBy(key).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
+    rows, versions = F.coalesce(F.sum("copies"), F.lit(0)), F.coalesce(F.sum("versions"), F.lit(0))
+    return per_key.agg(
+        rows.cast("long").alias("rows"),
+        versions.cast("long").alias("distinct_rows"),
+        (rows - versions).cast("long").alias("repeated_rows"),
+        F.count_if(F.col(key).isNotNull() & (F.col("versions") > 1)).cast("long").alias("conflicting_keys"),
+    ).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def raw_duplicate_profile(raw: RawTables, tables=RAW_TABLES) -> DataFrame:
