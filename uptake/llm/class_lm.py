@@ -1,13 +1,16 @@
 """Language-model scores from a class-based bigram model.
 
-The most frequent words are assigned to classes by exchange: each word in turn moves to
-the class that makes the corpus most likely, until few move. All other words form one
-more class. A word's probability is that of its class after the class before it, times
-that of the word within its class; both are smoothed by additive counts.
+All training words are assigned to classes by exchange: words move to the class that makes
+the corpus most likely, until that gains little. The most frequent ones are exchanged first,
+one at a time, on their own. Then every word moves, half of the words at a time, by its
+counts with the classes of its neighbours; only the counts of classes are broadcast.
+A word's probability is that of its class after the class before it, times that of the word
+within its class; both are smoothed by additive counts. A word not seen in training may
+belong to any class.
 
 Words end at blanks, and A to Z count as a to z. Each text ends with one more token.
 Words are counted over all training texts. The most frequent ones are broadcast with
-their counts, at most `COMMON_WORDS`; the others are looked up by a join.
+their counts and classes, at most `COMMON_WORDS`; the others are looked up by a join.
 Null texts count as empty: they hold their end alone.
 """
 
@@ -24,9 +27,13 @@ from uptake.llm.storage import stored
 from uptake.llm.words import BLANK_SEPARATED, Words, word_chunks
 
 COMMON_WORDS = 200_000
-CLASSED_WORDS, CLASSES = 1000, 60
+FIRST_WORDS, CLASSES = 1000, 60
 EXCHANGE_ROUNDS = 8
+#: Moves of all words end once a round gains less than this share of the likelihood's logarithm.
+LEAST_GAIN = 0.01
 SMOOTHING = 0.1
+#: Classes of their own: the end of a text, and words that have no class yet or weren't seen in training.
+END_CLASS, NO_CLASS = CLASSES, CLASSES + 1
 #: Stands for the end of a text among the words' hashes.
 END = 1
 
@@ -38,12 +45,12 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.first + np.arange(texts + 1)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every token and the one before it; before a text comes the end of another."""
     for batch in batches:
-        tokens = [_tokens(w)[0] for w in word_chunks(batch["text"], BLANK_SEPARATED)]
-        if tokens:
-            word, n = np.unique(np.concatenate(tokens), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": word, "n": n.astype(np.int64)})
+        for words in word_chunks(batch["text"], BLANK_SEPARATED):
+            tokens, _ = _tokens(words)
+            yield pa.RecordBatch.from_pydict({"before": np.concatenate(([END], tokens[:-1])), "word": tokens})
 
 
 def _places(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -52,22 +59,6 @@ def _places(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == tokens, at, -1)
 
 
-def _pair_counter(classed):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = classed.value
-        size = len(known) + 1  # the last place is for all other words
-        pairs = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for words in word_chunks(batch["text"], BLANK_SEPARATED):
-                tokens, _ = _tokens(words)
-                place = _places(np.concatenate(([END], tokens)), known) % size
-                pairs += np.bincount(place[:-1] * size + place[1:], minlength=size * size)
-        found = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_pydict({"pair": found, "n": pairs[found]})
-
-    return count
-
-
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -108,24 +99,128 @@ def exchange(pairs: np.ndarray, movable: np.ndarray, classes: int, rounds: int =
     return of
 
 
-_SCORED = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()), ("classes", pa.float64()), ("rare", pa.list_(pa.int64()))])
+def _first_classes(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """(word, class) with the most frequent words exchanged, and all others without a class."""
+    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FIRST_WORDS).toArrow()["word"].to_numpy()
+    top = np.append(top, END)
+    places = F.broadcast(pairs.sparkSession.createDataFrame(pa.table({"word": top, "place": np.arange(len(top))})))
+    place = lambda name: F.coalesce(name, F.lit(len(top))).alias(name)
+    both = pairs.join(places.toDF("before", "a"), "before", "left").join(places.toDF("word", "b"), "word", "left")
+    found = both.groupBy(place("a"), place("b")).agg(F.sum("n").alias("n")).toArrow()
+    follows = np.zeros((len(top) + 1, len(top) + 1))
+    follows[found["a"].to_numpy(), found["b"].to_numpy()] = found["n"].to_numpy()
+    of = exchange(follows, np.arange(len(top) + 1) < len(top) - 1, CLASSES)
+    classes = pairs.sparkSession.createDataFrame(pa.table({"word": top, "class": of[:-1].astype(np.int32)}))
+    return counts.select("word").join(F.broadcast(classes), "word", "left").select("word", F.coalesce("class", F.lit(NO_CLASS)).alias("class"))
+
+
+def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    return pairs.join(classes.toDF("before", "a"), "before").join(classes.toDF("word", "b"), "word")
+
+
+def _class_table(pairs: DataFrame, classes: DataFrame) -> np.ndarray:
+    """How often each class follows each."""
+    found = _with_classes(pairs, classes).groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros((CLASSES + 2, CLASSES + 2))
+    table[found["a"].to_numpy(), found["b"].to_numpy()] = found["n"].to_numpy()
+    return table
+
+
+def _likelihood(table: np.ndarray) -> float:
+    """Logarithm of the corpus' probability, but for a part that no class changes."""
+    return _xlogx(table).sum() - _xlogx(table.sum(axis=0)).sum() - _xlogx(table.sum(axis=1)).sum()
+
+
+def _mover(table):
+    @F.arrow_udf("int")
+    def move(own: pa.Array, contexts: pa.Array) -> pa.Array:
+        """The best class of each word, given its class and its counts after and before each class."""
+        follows = table.value
+        # A place below the number of classes is that of a class after the word, the others are of classes before it.
+        cells = np.concatenate((follows.T, follows))
+        old, entries = own.to_numpy(), contexts.flatten()
+        place, n = entries.field("place").to_numpy(), entries.field("n").to_numpy()
+        word = np.repeat(np.arange(len(old)), contexts.value_lengths().to_numpy())
+        kinds, kind = np.unique(n * len(cells) + place, return_inverse=True)
+        cell, more = cells[kinds % len(cells), :CLASSES], (kinds // len(cells))[:, None]
+        gain = np.add.reduceat((_xlogx(cell + more) - _xlogx(cell))[kind], np.flatnonzero(np.diff(word, prepend=-1)), axis=0)
+        now = cells[place, old[word]]
+        stay = np.bincount(word, _xlogx(now) - _xlogx(now - n), len(old))
+        for side, total in ((place < len(follows), follows.sum(axis=1)), (place >= len(follows), follows.sum(axis=0))):
+            size = np.bincount(word, n * side, len(old))
+            gain -= _xlogx(total[:CLASSES] + size[:, None]) - _xlogx(total[:CLASSES])
+            stay -= _xlogx(total[old]) - _xlogx(total[old] - size)
+        # All words of a batch would crowd into the same empty class.
+        gain[:, follows.sum(axis=0)[:CLASSES] == 0] = -np.inf
+        classed = np.flatnonzero(old < CLASSES)
+        gain[classed, old[classed]] = stay[classed]
+        return pa.array(gain.argmax(axis=1), pa.int32())
+
+    return move
+
+
+def word_classes(pairs: DataFrame, counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """(word, class) for every word, and how often each class follows each, given (before, word, n) and (word, n)."""
+    context = pairs.sparkSession.sparkContext
+    classes = stored(_first_classes(pairs, counts))
+    table = _class_table(pairs, classes)
+    for turn in range(EXCHANGE_ROUNDS):
+        start = _likelihood(table)
+        for half in range(2):
+            moves = (F.pmod("word", F.lit(2)) == half) & (F.col("word") != END)
+            sides = F.array(
+                F.struct(F.col("before").alias("word"), F.col("a").alias("class"), F.col("b").alias("place"), "n"),
+                F.struct("word", F.col("b").alias("class"), (F.col("a") + CLASSES + 2).alias("place"), "n"),
+            )
+            beside = _with_classes(pairs.where("before <> word"), classes).select(F.inline(sides)).where(moves)
+            beside = beside.groupBy("word", "class", "place").agg(F.sum("n").alias("n"))
+            words = beside.groupBy("word", "class").agg(F.collect_list(F.struct("place", "n")).alias("contexts"))
+            moved = words.select("word", _mover(context.broadcast(table))("class", "contexts").alias("class"))
+            classes = stored(moved.union(classes.where(~moves)))
+            table = _class_table(pairs, classes)
+        if turn and _likelihood(table) - start < LEAST_GAIN * abs(start):
+            break
+    return classes, table
+
+
+def _steps(table: np.ndarray, mass: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Logarithm of each class' probability after each, over the smoothed count of its words."""
+    table = table[:NO_CLASS, :NO_CLASS] + SMOOTHING
+    kinds = kinds[:NO_CLASS] + (np.arange(NO_CLASS) != END_CLASS)  # and one in each class for all unseen words
+    after = table / table.sum(axis=1, keepdims=True)
+    after = np.vstack((after, kinds[:CLASSES] / kinds[:CLASSES].sum() @ after[:CLASSES]))
+    steps = after / (mass[:NO_CLASS] + SMOOTHING * np.maximum(kinds, 1))
+    return np.log10(np.column_stack((steps, steps[:, :CLASSES].sum(axis=1))))
+
+
+_SCORED = pa.struct(
+    [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()), ("classes", pa.float64())]
+    + [("rare", pa.list_(pa.int64())), ("before", pa.list_(pa.int32())), ("own", pa.list_(pa.int32()))]
+)
 
 
 def _scorer(model):
-    @F.arrow_udf("struct<n_tokens: long, n_known: long, counts: double, classes: double, rare: array<long>>")
+    @F.arrow_udf("struct<n_tokens: long, n_known: long, counts: double, classes: double, rare: array<long>, before: array<int>, own: array<int>>")
     def score(texts: pa.Array) -> pa.Array:
-        """Sums over each text's tokens of the logarithms that need no rare word's count, and its rare words."""
+        """Sums over each text's tokens of the logarithms that need no rare word, its rare words, and the steps from or to them.
+
+        A step is given by both classes; -1 - k stands for that of the text's rare word k.
+        """
         known, seen, log_count, class_of, step = model.value
-        other = class_of[-1]
         out = []
         for words in word_chunks(texts, BLANK_SEPARATED):
             tokens, first = _tokens(words)
             place = _places(tokens, known)
-            own = np.where(place >= 0, class_of[place], other)
-            before = np.concatenate(([class_of[np.searchsorted(known, END)]], own[:-1]))
-            sums = [np.concatenate(([0.0], np.cumsum(x))) for x in (np.where(place >= 0, log_count[place], 0.0), step[before, own])]
             rare = np.flatnonzero(place < 0)
             cuts = np.searchsorted(rare, first)
+            own = class_of[place]
+            own[rare] = np.repeat(cuts[:-1], np.diff(cuts)) - np.arange(len(rare)) - 1
+            before = np.concatenate(([END_CLASS], own[:-1])).astype(np.int32)
+            is_open = (own < 0) | (before < 0)
+            steps = np.where(is_open, 0.0, step[np.maximum(before, 0), np.maximum(own, 0)])
+            sums = [np.concatenate(([0.0], np.cumsum(x))) for x in (np.where(place >= 0, log_count[place], 0.0), steps)]
+            later = np.flatnonzero(is_open)
+            later_cuts = pa.array(np.searchsorted(later, first), pa.int32())
             n = np.diff(first)
             unseen = np.flatnonzero((place < 0) | ~seen[place])
             out.append(
@@ -135,6 +230,7 @@ def _scorer(model):
                         pa.array(n - np.diff(np.searchsorted(unseen, first))),
                         *[pa.array(s[first[1:]] - s[first[:-1]]) for s in sums],
                         pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(tokens[rare])),
+                        *[pa.ListArray.from_arrays(later_cuts, pa.array(x[later])) for x in (before, own)],
                     ],
                     fields=list(_SCORED),
                 )
@@ -144,6 +240,20 @@ def _scorer(model):
     return score
 
 
+def _rare_steps(model):
+    @F.arrow_udf("double")
+    def add(before: pa.Array, own: pa.Array, rare: pa.Array) -> pa.Array:
+        """Sum of each text's steps from or to rare words, given the classes of these."""
+        step = model.value[-1]
+        text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+        first = np.cumsum(rare.value_lengths().to_numpy()) - rare.value_lengths().to_numpy()
+        found = np.append(rare.flatten().to_numpy(), 0)
+        a, b = (np.where(x < 0, found[np.where(x < 0, first[text] - 1 - x, -1)], x) for x in (before.flatten().to_numpy(), own.flatten().to_numpy()))
+        return pa.array(np.bincount(text, step[a, b], len(own)).astype(float))
+
+    return add
+
+
 def score(docs: DataFrame, training: DataFrame, id_cols: list[str], text_col: str = "text") -> DataFrame:
     """For every row of `docs`, its `id_cols` and, learned from `training`:
 
@@ -153,8 +263,14 @@ def score(docs: DataFrame, training: DataFrame, id_cols: list[str], text_col: st
     """
     context = docs.sparkSession.sparkContext
     training = training.select(F.col(text_col).alias("text"))
-    counts = stored(training.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    pairs = stored(training.mapInArrow(_pairs, "before long, word long").groupBy("before", "word").agg(F.count("*").alias("n")))
+    counts = stored(pairs.groupBy("word").agg(F.sum("n").alias("n")))
+    classes, table = word_classes(pairs, counts)
+    counts = stored(counts.join(classes, "word"))
+    mass, kinds = np.zeros(CLASSES + 2), np.zeros(CLASSES + 2)
+    for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
+        mass[r["class"]], kinds[r["class"]] = r["n"], r["kinds"]
+    total, distinct = int(mass.sum()), int(kinds.sum())
 
     # Words are tallied by the logarithm of their count; the highest levels that fit are broadcast.
     counts = counts.withColumn("level", F.floor(F.log2("n") * 64).cast("int"))
@@ -164,44 +280,27 @@ def score(docs: DataFrame, training: DataFrame, id_cols: list[str], text_col: st
         if words > COMMON_WORDS:
             break
         least = r["level"]
-    common = counts.where((F.col("level") >= least) | (F.col("word") == END)).select("word", "n").toArrow()
-    known, n = common["word"].to_numpy(), common["n"].to_numpy()
+    common = counts.where((F.col("level") >= least) | (F.col("word") == END)).select("word", "n", "class").toArrow()
+    known, n, class_of = (common[x].to_numpy() for x in ("word", "n", "class"))
     if END not in known:
-        known, n = np.append(known, END), np.append(n, 0)
+        known, n, class_of = np.append(known, END), np.append(n, 0), np.append(class_of, np.int32(END_CLASS))
     order = np.argsort(known)
-    known, n = known[order], n[order]
-
-    top = np.sort(np.argsort(-n, kind="stable")[:CLASSED_WORDS])
-    top = np.union1d(top, np.searchsorted(known, END))
-    pairs = training.mapInArrow(_pair_counter(context.broadcast(known[top])), "pair long, n long")
-    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    size = len(top) + 1
-    follows = np.zeros(size * size)
-    follows[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
-    follows = follows.reshape(size, size)
-    movable = np.append(known[top] != END, False)
-    of = exchange(follows, movable, CLASSES)
-
-    every = int(of.max()) + 1
-    member = np.eye(every)[of]
-    table = member.T @ follows @ member + SMOOTHING
-    class_of = np.append(np.full(len(known), of[-1]), of[-1])
-    class_of[top] = of[:-1]
-    mass = np.bincount(class_of[:-1], weights=n, minlength=every)
-    kinds = np.bincount(class_of[:-1], minlength=every)
-    mass[of[-1]] += total - n.sum()
-    kinds[of[-1]] += distinct - len(known) + 1  # and one for all unseen words
-    step = np.log10(table / table.sum(axis=1, keepdims=True)) - np.log10(mass + SMOOTHING * np.maximum(kinds, 1))
-    model = context.broadcast((known, n > 0, np.log10(n + SMOOTHING), class_of, step))
+    known, n, class_of = known[order], n[order], class_of[order]
+    model = context.broadcast((known, n > 0, np.log10(n + SMOOTHING), class_of, _steps(table, mass, kinds)))
 
     scored = docs.select(*id_cols, F.monotonically_increasing_id().alias("row"), _scorer(model)(F.col(text_col)).alias("s"))
     scored = stored(scored.select(*id_cols, "row", "s.*"))
     looked_up = (
-        scored.select("row", F.explode("rare").alias("word"))
+        scored.select("row", F.posexplode("rare").alias("k", "word"))
         .join(counts.where((F.col("level") < least) & (F.col("word") != END)), "word", "left")
         .groupBy("row")
-        .agg(F.count("n").alias("found"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more"))
+        .agg(
+            F.count("n").alias("found"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more"),
+            F.sort_array(F.collect_list(F.struct("k", F.coalesce("class", F.lit(NO_CLASS)).alias("class"))))["class"].alias("rare_classes"),
+        )
     )
+    rare_steps = _rare_steps(model)("before", "own", F.coalesce("rare_classes", F.array().cast("array<int>")))
     counted = F.col("counts") + F.coalesce("more", F.lit(0.0))
     return (
         scored.join(looked_up, "row", "left")
@@ -211,7 +310,7 @@ def score(docs: DataFrame, training: DataFrame, id_cols: list[str], text_col: st
             (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
             F.lit(int(total)).cast("long").alias("train_tokens"),
             (counted - F.col("n_tokens") * F.log10(F.lit(total + SMOOTHING * (distinct + 1)))).alias("base_score"),
-            (counted + F.col("classes")).alias("score"),
+            (counted + F.col("classes") + rare_steps).alias("score"),
         )
         .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
     )
