@@ -18,12 +18,20 @@ LEAST_LANGUAGE_SCORE = 0.5
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language is clear: texts without letters go, and those that fit no language better than others.
 
+    So do texts that fit their best language far worse than its labelled texts do: they are in a language not learned, or in none.
+
     Languages are learned from the documents that name theirs. Where none does, only texts without letters go.
     """
     model = language_id.fit(docs)
     if not model.value[0]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_id.predictor(model)("text")["score"] >= LEAST_LANGUAGE_SCORE)
+    least = language_id.least_fits(docs, model)
+    found = docs.withColumn("__found", language_id.measurer(model)("text"))
+    fits = F.lit(True)
+    if least:
+        cutoff = F.element_at(F.create_map(*[F.lit(x) for pair in least.items() for x in pair]), F.col("__found.lang"))
+        fits = F.coalesce(F.col("__found.fit") >= cutoff, fits)
+    return found.where((F.col("__found.score") >= LEAST_LANGUAGE_SCORE) & fits).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

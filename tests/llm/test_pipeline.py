@@ -32,6 +32,14 @@ def test_each_stage_removes_its_kind_and_keeps_the_rest(spark, tmp_path):
     assert {r.doc_id for r in packed.collect()} == set(kept[3])
 
 
+def test_texts_in_no_learned_language_go(spark):
+    """The texts are made up for the test."""
+    rows = [(i, f"{prose(i, 120)}", "xx") for i in range(40)] + [(50, prose(70, 60), None)]
+    rows += [(60, "Сегодня хорошая погода, и мы пойдём гулять в парк вместе с детьми.", None), (61, "今天天气很好我们和孩子们一起去公园散步", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in c.known_language(spark, docs, "").collect()) == [*range(40), 50]
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = no_docs

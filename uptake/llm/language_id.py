@@ -30,6 +30,7 @@ SMOOTHING = 0.1
 CODE_POINTS = 0x32400
 
 PREDICTION = "struct<lang: string, score: double>"
+MEASURED = "struct<lang: string, score: double, fit: double>"
 
 
 def _letters() -> np.ndarray:
@@ -79,25 +80,55 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", tex
     return labelled.sparkSession.sparkContext.broadcast((langs, np.ascontiguousarray(weights), prior))
 
 
+def _predictions(batches: Iterator[pa.Array], model: Broadcast) -> Iterator[pa.StructArray]:
+    (langs, weights, prior), letters = model.value, _letters()
+    for texts in batches:
+        best, score, fit = [], [], []
+        for text in texts:
+            counts = np.bincount(_trigrams(text.as_py(), letters), minlength=BUCKETS)
+            rows = np.flatnonzero(counts)
+            if not len(rows) or not langs:
+                best.append("und")
+                score.append(0.0)
+                fit.append(None)
+                continue
+            fits = prior + counts[rows] @ weights[rows].astype(np.float64)
+            k = int(fits.argmax())
+            best.append(langs[k])
+            score.append(float(1 / np.exp(fits - fits[k]).sum()))
+            fit.append(float((fits[k] - prior[k]) / counts.sum()))
+        columns = [pa.array(best, pa.string()), pa.array(score, pa.float64()), pa.array(fit, pa.float64())]
+        yield pa.StructArray.from_arrays(columns, ["lang", "score", "fit"])
+
+
+def measurer(model: Broadcast):
+    """A column function from text to `MEASURED`: the prediction, and the text's log-probability per trigram in that language.
+
+    The score only compares the languages learned; a text of another one, or of none, is told by its low `fit`.
+    """
+
+    @F.arrow_udf(MEASURED)
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _predictions(batches, model)
+
+    return measure
+
+
+def least_fits(labelled: DataFrame, model: Broadcast, text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
+    """For each language the least `fit` of its texts: halfway from the median of those labelled with it to a trigram never seen."""
+    found = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), measurer(model)(text_col).alias("p"))
+    rows = found.where("p.lang = lang").groupBy("lang").agg(F.percentile_approx("p.fit", 0.5).alias("usual")).collect()
+    langs, weights, _ = model.value
+    unseen = dict(zip(langs, weights.min(axis=0).tolist()))
+    return {r["lang"]: (r["usual"] + unseen[r["lang"]]) / 2 for r in rows}
+
+
 def predictor(model: Broadcast):
     """A column function from text to `PREDICTION`; the score is the language's posterior probability."""
 
     @F.arrow_udf(PREDICTION)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        (langs, weights, prior), letters = model.value, _letters()
-        for texts in batches:
-            best, score = [], []
-            for text in texts:
-                counts = np.bincount(_trigrams(text.as_py(), letters), minlength=BUCKETS)
-                rows = np.flatnonzero(counts)
-                if not len(rows) or not langs:
-                    best.append("und")
-                    score.append(0.0)
-                    continue
-                fits = prior + counts[rows] @ weights[rows].astype(np.float64)
-                k = int(fits.argmax())
-                best.append(langs[k])
-                score.append(float(1 / np.exp(fits - fits[k]).sum()))
-            yield pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
+        for found in _predictions(batches, model):
+            yield pa.StructArray.from_arrays([found.field("lang"), found.field("score")], ["lang", "score"])
 
     return predict
