@@ -34,6 +34,15 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert found == {1: "First story", 2: "Second story", 3: "Shop", 4: "Home\nAnother site"}
 
 
+def test_unclosed_frame_elements_end_where_html_ends_them():
+    kept = lambda page: [text for text, place in h.page_lines(page) if place != h.FRAME]
+    assert kept('<div><p class="notice">Ad<p>One</div><article>Two</article>') == ["One", "Two"]
+    assert kept('<div><p class="notice">Ad</div><article><p>Two</article>') == ["Two"]
+    assert kept('<ul><li class="share">Ad<ul><li>inner</ul><li>One<li class="share">Ad</ul><main>Two</main>') == ["One", "Two"]
+    assert kept('<dl><dt class="ad">Ad<dd>One</dl><table><tr class="ad"><td>Ad<td>Ad<tr><td class="ad">Ad<td>Two</table>Three') == ["One", "Two", "Three"]
+    assert kept('<p class="ad">Ad <span>more</span></div> and more<p>One') == ["One"]
+
+
 def test_longest_common_subsequence():
     import random
 

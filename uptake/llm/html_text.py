@@ -43,6 +43,21 @@ INLINE_TAGS = {
 }
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ARTICLE_TAGS = {"article", "main"}
+#: Elements whose end tag may be left out: by start tag the open elements that it ends, and those that it can't reach beyond.
+_CELLS, _ROWS = {"td", "th"}, {"tr", "td", "th"}
+_SCOPE = {"table", "td", "th", "caption", "button", "object", "template"}
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(_CELLS, (_CELLS, {"table"})), "tr": (_ROWS, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROWS | {"thead", "tbody", "tfoot"}, {"table"})),
+    "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}), "body": ({"head"}, set()),
+}
+#: Start tags that end an open paragraph.
+ENDS_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
+    "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p",
+    "pre", "section", "summary", "table", "ul",
+}
 
 IN_ARTICLE, OPEN, FRAME = 0, 1, 2
 
@@ -50,15 +65,29 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
+def _end(elements: list[str], ended: set[str], stops: set[str], all_of_them: bool = True) -> None:
+    """Drop the open elements from the first of `ended` on, or from the last, that lies within the innermost of `stops`."""
+    cut = len(elements)
+    for i in range(len(elements) - 1, -1, -1):
+        if elements[i] in ended:
+            cut = i
+            if not all_of_them:
+                break
+        elif elements[i] in stops:
+            break
+    del elements[cut:]
+
+
 def page_lines(page: str) -> list[tuple[str, int]]:
     """The page's lines in order, each with its place: in an article, in a frame element, or open."""
     lines: list[tuple[str, int]] = []
     text: list[str] = []
-    frame, frame_depth, articles, at = "", 0, 0, 0
+    elements: list[str] = []  # those open, without inline ones
+    frame, frame_depth, at = "", 0, 0
 
     def end_line() -> None:
         if line := " ".join(html.unescape("".join(text)).split()):
-            lines.append((line, FRAME if frame else IN_ARTICLE if articles else OPEN))
+            lines.append((line, FRAME if frame else OPEN if ARTICLE_TAGS.isdisjoint(elements) else IN_ARTICLE))
         text.clear()
 
     while m := _TOKEN.match(page, at):
@@ -78,14 +107,20 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             if m[1] or not _is_frame(tag, m[3]):
                 continue
         end_line()
-        if frame:
-            if tag == frame:
-                frame_depth += -1 if m[1] else 1
-                frame = frame if frame_depth else ""
-        elif not m[1] and tag not in VOID_TAGS and not m[3].endswith("/") and _is_frame(tag, m[3]):
-            frame, frame_depth = tag, 1
-        elif tag in ARTICLE_TAGS:
-            articles = max(0, articles + (-1 if m[1] else 1))
+        if m[1]:
+            stops = ENDS[tag][1] if tag in ENDS else set() if tag == "table" else _SCOPE
+            _end(elements, {tag}, stops, all_of_them=False)
+        else:
+            if tag in ENDS_PARAGRAPH:
+                _end(elements, {"p"}, _SCOPE)
+            if tag in ENDS:
+                _end(elements, *ENDS[tag])
+        if len(elements) < frame_depth:
+            frame, frame_depth = "", 0
+        if not m[1] and tag not in VOID_TAGS and (not m[3].endswith("/") or tag in ARTICLE_TAGS):
+            elements.append(tag)
+            if not frame and _is_frame(tag, m[3]):
+                frame, frame_depth = tag, len(elements)
     end_line()
     return lines
 
