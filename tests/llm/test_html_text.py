@@ -34,6 +34,21 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert found == {1: "First story", 2: "Second story", 3: "Shop", 4: "Home\nAnother site"}
 
 
+def test_copies_and_near_copies_keep_their_text(spark):
+    page = lambda *lines: "".join(f"<div>{x}</div>" for x in lines)
+    story = "A story that is told at some length, so that a changed date makes up little of the page. " * 2
+    found = text_of(spark, [
+        (1, "http://a.b/news/1?print=0", page("Home", story, "Monday")),
+        (2, "http://a.b/news/1?print=1", page("Home", story, "Monday")),
+        (3, "http://a.b/news/1b", page("Home", story, "Friday")),
+        (4, "http://a.b/news/2", page("Home", "Something else")),
+        (5, "http://c.d/1?a", page("Only", "page")),
+        (6, "http://c.d/1?b", page("Only", "page")),
+    ])
+    story = story.strip()
+    assert found == {1: f"{story}\nMonday", 2: f"{story}\nMonday", 3: f"{story}\nFriday", 4: "Something else", 5: "Only\npage", 6: "Only\npage"}
+
+
 def test_unclosed_frame_elements_end_where_html_ends_them():
     kept = lambda page: [text for text, place in h.page_lines(page) if place != h.FRAME]
     assert kept('<div><p class="notice">Ad<p>One</div><article>Two</article>') == ["One", "Two"]

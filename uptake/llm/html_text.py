@@ -1,8 +1,9 @@
 """Main text of web pages, by comparing pages with their nearest neighbours.
 
 Pages of one host are ordered by URL path, and each is paired with the neighbour whose
-path begins alike for longer. The lines outside the two articles are aligned by their
-longest common subsequence; what both pages share is the site's frame and goes. Menus,
+path begins alike for longer. Copies of a page count as one page, and near copies are passed
+over: what they share is the text itself. The lines outside the two articles are aligned by
+their longest common subsequence; what both pages share is the site's frame and goes. Menus,
 adverts and footers that differ from page to page are told by their markup. Lines inside
 an article element are its text and always stay, even where a neighbour repeats them.
 
@@ -27,6 +28,8 @@ from uptake.llm.storage import stored
 
 #: Neighbouring pages that one task compares.
 BLOCK_PAGES = 200
+#: Pages with the same articles are near copies if less than this share of their open text differs.
+LEAST_DIFFERENCE = 0.05
 
 #: Elements whose text isn't part of a page's main text.
 FRAME_TAGS = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "select", "noscript", "iframe", "svg", "menu", "dialog", "template", "object"}
@@ -168,19 +171,35 @@ def shared_lines(a: list[str], b: list[str]) -> list[int]:
     return found[::-1]
 
 
+def _shared_unless_copy(a: dict, b: dict) -> list[int] | None:
+    """Places of the lines of `a` that both pages share, or None if they are near copies."""
+    shared = shared_lines([x["text"] for x in a["lines"]], [x["text"] for x in b["lines"]])
+    if a["article"] != b["article"]:
+        return shared
+    size = lambda lines: sum(len(x["text"]) for x in lines if x["place"] == OPEN)
+    both, common = size(a["lines"]) + size(b["lines"]), 2 * size(a["lines"][k] for k in shared)
+    return None if both - common < LEAST_DIFFERENCE * both else shared
+
+
 def _compare(pages: pa.Table) -> pa.Table:
-    """The open lines that each page of a block shares with its nearest page."""
+    """The open lines that each page of a block shares with the nearest page that is no near copy of it."""
     rows = sorted(pages.to_pylist(), key=lambda r: r["rank"])
     out = []
     for i, r in enumerate(rows):
-        near = [x for x in rows[max(0, i - 1) : i + 2] if x is not r and x["host"] == r["host"] and r["host"]]
-        if not r["own"] or not near:
+        if not r["own"] or not any(x["place"] == OPEN for x in r["lines"]):
             continue
-        other = max(near, key=lambda x: len(os.path.commonprefix([x["path"], r["path"]])))
-        shared = shared_lines([x["text"] for x in r["lines"]], [x["text"] for x in other["lines"]])
+        near = []
+        for side in (range(i - 1, -1, -1), range(i + 1, len(rows))):
+            for k in side:
+                if rows[k]["host"] != r["host"]:
+                    break
+                if (shared := _shared_unless_copy(r, rows[k])) is not None:
+                    near.append((len(os.path.commonprefix([rows[k]["path"], r["path"]])), shared))
+                    break
+        shared = max(near, key=lambda x: x[0], default=(0, []))[1]
         if gone := [r["lines"][k]["at"] for k in shared if r["lines"][k]["place"] == OPEN]:
-            out.append({"row": r["row"], "gone": gone})
-    return pa.Table.from_pylist(out, pa.schema([("row", pa.int64()), ("gone", pa.list_(pa.int32()))]))
+            out.append({"page": r["page"], "gone": gone})
+    return pa.Table.from_pylist(out, pa.schema([("page", pa.int64()), ("gone", pa.list_(pa.int32()))]))
 
 
 def main_text(pages: DataFrame, id_cols: list[str], url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -195,20 +214,22 @@ def main_text(pages: DataFrame, id_cols: list[str], url_col: str = "url", html_c
             out.append({"host": host, "path": path, "lines": lines})
         return pa.array(out, _PAGE)
 
-    parsed = pages.select(*id_cols, F.monotonically_increasing_id().alias("__row"), parse(url_col, html_col).alias("__page"))
-    parsed = stored(parsed)
+    parsed = pages.select(*id_cols, parse(url_col, html_col).alias("__page"))
+    parsed = stored(parsed.withColumn("__copy", F.xxhash64("__page.host", "__page.lines")))
     outside = F.filter(
         F.transform("__page.lines", lambda x, i: F.struct(x["text"].alias("text"), x["place"].alias("place"), i.alias("at"))),
         lambda x: x["place"] != IN_ARTICLE,
     )
-    frames = parsed.select(F.col("__row").alias("row"), "__page.host", "__page.path", outside.alias("lines"))
-    ranked = with_rank(frames, "host", "path", "row")
+    article = F.xxhash64(F.filter("__page.lines", lambda x: x["place"] == IN_ARTICLE))
+    frames = parsed.where("__page.host <> ''").select(F.col("__copy").alias("page"), "__page.host", "__page.path", article.alias("article"), outside.alias("lines"))
+    frames = frames.groupBy("page").agg(*[F.min(x).alias(x) for x in ("host", "path", "article")], F.first("lines").alias("lines"))
+    ranked = with_rank(frames, "host", "path", "page")
     block, place = F.floor(F.col("rank") / BLOCK_PAGES), F.col("rank") % BLOCK_PAGES
     # A block also gets the page before its first and the one after its last.
     beside = F.when(place == 0, block - 1).when(place == BLOCK_PAGES - 1, block + 1)
     blocks = ranked.select("*", F.explode(F.array_compact(F.array(block, beside))).alias("block")).withColumn("own", F.col("block") == block)
-    gone = stored(blocks.groupBy("block").applyInArrow(_compare, "row long, gone array<int>"))
+    gone = stored(blocks.groupBy("block").applyInArrow(_compare, "page long, gone array<int>"))
 
     kept = F.filter("__page.lines", lambda x, i: (x["place"] == IN_ARTICLE) | ((x["place"] == OPEN) & ~F.coalesce(F.array_contains("gone", i), F.lit(False))))
     text = F.array_join(F.transform(kept, lambda x: x["text"]), "\n")
-    return parsed.join(gone.withColumnRenamed("row", "__row"), "__row", "left").select(*id_cols, text.alias("text"))
+    return parsed.join(gone.withColumnRenamed("page", "__copy"), "__copy", "left").select(*id_cols, text.alias("text"))
