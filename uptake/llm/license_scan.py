@@ -4,7 +4,7 @@ Each template's runs of four words are hashed, and of every two neighbouring has
 smaller is kept: a shared passage of five words or more always shares one. These
 fingerprints form an inverted index that is broadcast. Where a text's own runs hit it,
 the template is aligned with the words around, inside a band about the diagonal of the
-hits, so words may be missing, added or changed.
+hits, so words may be missing, added or changed, but not those that tell licences apart.
 
 A match reports the share of the template's words that were found in order (`coverage`)
 and the place of the passage in characters from 0, the end not included. Of matches that
@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake.llm.license_texts import TELLING_WORDS
 from uptake.llm.words import ALPHANUMERIC, Words, windows, word_chunks
 
 RUN_WORDS, WINNOWED = 4, 2
 LEAST_COVERAGE = 0.8
 #: Words by which a match may drift from the diagonal of its hits.
 BAND = 8
+_TELLING = set(next(word_chunks(pa.array([TELLING_WORDS]), ALPHANUMERIC)).hash.tolist())
 
 MATCHES = "array<struct<license: string, coverage: double, words: int, start: long, end: long>>"
 
@@ -97,7 +99,8 @@ def _best(words: Words, k: int, diagonals: set, templates: list) -> Iterator[dic
         low = max(0, band * BAND - BAND)
         text = words.hash[a + low : min(b, a + band * BAND + len(template) + 2 * BAND)].tolist()
         matched, first, last = align(template, text, band * BAND + BAND // 2 - low)
-        if matched >= LEAST_COVERAGE * len(template):
+        same = [w for w in text[first : last + 1] if w in _TELLING] == [w for w in template if w in _TELLING]
+        if same and matched >= LEAST_COVERAGE * len(template):
             found.append((-matched, -matched / len(template), t, low + first, low + last))
     kept: list[tuple] = []
     for m in sorted(found):

@@ -1,6 +1,15 @@
 """Wordings that put a text under a licence, by licence."""
 
 #: (licence, wording): the notices that the licences ask to be used, and common one-line forms.
+_GNU = (
+    "This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+    "License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
+_CC = {"BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: Words that tell a licence from its neighbours: a notice has the same ones as the wording, in the same order.
+TELLING_WORDS = "0 1 2 3 4 5 affero lesser library nc noncommercial nd noderivatives noderivs sa sharealike"
+
 LICENSE_TEXTS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -36,4 +45,20 @@ LICENSE_TEXTS = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", _GNU.format(what="program", name="General Public", version="2")),
+    ("LGPL-2.1", _GNU.format(what="library", name="Lesser General Public", version="2.1")),
+    ("LGPL-3.0", _GNU.format(what="library", name="Lesser General Public", version="3")),
+    ("LGPL-3.0", _GNU.format(what="program", name="Lesser General Public", version="3")),
+    ("AGPL-3.0", _GNU.format(what="program", name="Affero General Public", version="3")),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    *[(f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for short, name in _CC.items()],
+    *[(f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in _CC if short != "BY-NC"],
 ]
