@@ -16,108 +16,39 @@ where ids repeat.
 from __future__ import annotations
 
 import math
-import os
-import string
-import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.llm.storage import stored
+from uptake.llm.word_ids import WordIds
 
 SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
 #: Pieces that one task packs in the first round, and groups that meet in each later one.
 GROUP_PIECES, MERGED_GROUPS = 50_000, 8
 OPEN_SEQUENCES = 500
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 600_000
 TEXTS_AT_ONCE = 300
 
 _PIECES = "array<struct<start: long, length: long, crc: long>>"
 
 
-class WordIds:
-    """Token ids by word, as little-endian 32-bit numbers.
-
-    The tokenizer never joins characters across white space, so words are encoded once
-    each. Lower-case words of letters need no normalising; they are encoded many at a
-    time, without the marks that follow them, and the ids that end a word tell them apart.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.tokenizer, self.letters = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
-        self.letters.normalizer = None
-        self.known: dict[str, bytes] = {}
-        self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def of_texts(self, texts: list[str]) -> list[bytes]:
-        words = [self._words(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        self._learn(dict.fromkeys([w for own in words for w in own if w not in self.known]))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
-
-    def _words(self, text: str) -> list[str]:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return [text]  # Python alone splits at these
-        # Capitals change neither special tokens nor a final sigma, which Python writes differently.
-        return text.split() if "<|" in text or "Σ" in text else text.lower().split()
-
-    def _learn(self, words: dict[str, None]) -> None:
-        known, whole, lettered, cores = self.known, [], [], []
-        for w in words:
-            core = w.rstrip(string.punctuation)
-            if core.isalpha() and core == core.lower() and (core.isascii() or unicodedata.is_normalized("NFC", core)):
-                lettered.append(w)
-                cores.append(core)
-            else:
-                whole.append(w)
-        marks = {w[len(core) :] for w, core in zip(lettered, cores) if len(w) > len(core)} - known.keys()
-        for part in (whole, list(marks)):
-            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[w] = _bytes(e.ids)
-        new = [core for core in dict.fromkeys(cores) if core not in known]
-        for i in range(0, len(new), 200):
-            part = new[i : i + 200]
-            ids = np.array(self.letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            ends = (4 * np.flatnonzero(self.is_end[ids]) + 4).tolist()
-            if len(ends) == len(part):
-                data, start = ids.tobytes(), 0
-                for core, end in zip(part, ends):
-                    known[core] = data[start:end]
-                    start = end
-            else:
-                for core, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    known[core] = _bytes(e.ids)
-        for w, core in zip(lettered, cores):
-            if len(w) > len(core):
-                known[w] = known[core] + known[w[len(core) :]]
-
-
-def _bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
-
-def _cutter(tokenizer_json, limit: int):
+def _cutter(known_words: Broadcast, limit: int):
     @F.arrow_udf(_PIECES)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordIds(tokenizer_json.value)
+        words, end = known_words.value, np.array([SEPARATOR_ID], "<u4").tobytes()
         kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("crc", pa.int64())]))
         for texts in batches:
             out = []
             for i in range(0, len(texts), TEXTS_AT_ONCE):
                 for ids in words.of_texts(pc.fill_null(texts[i : i + TEXTS_AT_ONCE], "").to_pylist()):
-                    ids += _bytes([SEPARATOR_ID])
+                    ids += end
                     cuts = range(0, len(ids), 4 * limit)
                     out.append([{"start": k // 4, "length": min(limit, (len(ids) - k) // 4), "crc": zlib.crc32(ids[k : k + 4 * limit])} for k in cuts])
             yield pa.array(out, kind)
@@ -128,7 +59,7 @@ def _cutter(tokenizer_json, limit: int):
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """(`id_col`, piece, start, length, crc) of every document, in tokens; crc is of the ids as little-endian 32-bit numbers."""
     with open(tokenizer_file, encoding="utf-8") as f:
-        cut = _cutter(docs.sparkSession.sparkContext.broadcast(f.read()), limit)
+        cut = _cutter(docs.sparkSession.sparkContext.broadcast(WordIds(f.read())), limit)
     pieces = docs.select(F.col(id_col), F.posexplode(cut(F.col(text_col))).alias("piece", "at"))
     return pieces.select(id_col, "piece", "at.*")
 

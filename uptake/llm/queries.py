@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from uptake.llm import (
     class_lm,
     decontamination,
+    fill_in_middle,
     html_text,
     jaccard_join,
     language_id,
@@ -23,6 +24,7 @@ from uptake.llm import (
     quality_rules,
     secret_scan,
     sharding,
+    token_ids,
 )
 from uptake.llm.license_texts import LICENSE_TEXTS
 
@@ -120,3 +122,29 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-probability of each document under models learned from nine tenths of them."""
     docs = _table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 10) == 0)
     return class_lm.score(docs, docs.where(~F.col("held_out")), ["doc_id", "held_out"])
+
+
+def middles_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document rearranged for fill-in-the-middle training, and of the text restored from that."""
+    docs = fill_in_middle.with_middle_last(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        "moved.n",
+        "moved.form",
+        "moved.prefix_chars",
+        "moved.middle_chars",
+        F.sha2("moved.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("moved.output"), F.col("moved.form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids, and of the text decoded from them."""
+    docs = _table(spark, data_dir, "documents")
+    words = token_ids.known_words(docs, tokenizer_file())
+    return token_ids.encoded(docs, words).select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(token_ids.decoder(words)("ids"), 256).alias("decoded_sha256"),
+    )
