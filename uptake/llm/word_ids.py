@@ -58,8 +58,8 @@ class WordIds:
                 cores.append(core)
             else:
                 whole.append(w)
-        marks = {w[len(core) :] for w, core in zip(lettered, cores) if len(w) > len(core)} - known.keys()
-        for part in (whole, list(marks)):
+        marks = {w[len(core) :] for w, core in zip(lettered, cores) if len(w) > len(core)}
+        for part in (whole, [m for m in marks if m not in known]):
             for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 known[w] = _bytes(e.ids)
         new = [core for core in dict.fromkeys(cores) if core not in known]
