@@ -19,6 +19,7 @@ from uptake.llm import (
     html_text,
     jaccard_join,
     language_id,
+    lexical_search,
     license_scan,
     packing,
     quality_rules,
@@ -148,3 +149,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(token_ids.decoder(words)("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
