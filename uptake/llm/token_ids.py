@@ -116,15 +116,19 @@ class TreeIds:
         return i[same], j[same]
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in small parts, so that only a few texts and their tokens are in memory at once."""
+    for batch in batches:
+        for i in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(i, TEXTS_AT_ONCE)
+
+
 def _encoder(words: Broadcast):
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tree = TreeIds(words.value)
-        for texts in batches:
-            found = []
-            for i in range(0, len(texts), TEXTS_AT_ONCE):
-                found += tree.of_texts(pc.fill_null(texts[i : i + TEXTS_AT_ONCE], "").to_pylist())
-            yield pa.array(found, pa.binary())
+        for texts in _slices(batches):
+            yield pa.array(tree.of_texts(pc.fill_null(texts, "").to_pylist()), pa.binary())
 
     return encode
 
@@ -179,11 +183,8 @@ def decoder(words: Broadcast):
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = words.value.tokenizer
-        for ids in batches:
-            found = []
-            for i in range(0, len(ids), TEXTS_AT_ONCE):
-                own = [np.frombuffer(x or b"", "<u4").tolist() for x in ids[i : i + TEXTS_AT_ONCE].to_pylist()]
-                found += tokenizer.decode_batch(own, skip_special_tokens=False)
-            yield pa.array(found, pa.string())
+        for ids in _slices(batches):
+            numbers = [np.frombuffer(x or b"", "<u4").tolist() for x in ids.to_pylist()]
+            yield pa.array(tokenizer.decode_batch(numbers, skip_special_tokens=False), pa.string())
 
     return decode
