@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a single longer text is handled on its own.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 256 << 10
 
 _STEP = 0x9E3779B97F4A7C15 | 1
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
