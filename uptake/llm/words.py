@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a single longer text is handled on its own.
 CHUNK_BYTES = 256 << 10
+#: Texts of a batch that are copied at once.
+SLICE_TEXTS = 256
 
 _STEP = 0x9E3779B97F4A7C15 | 1
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
@@ -100,12 +102,13 @@ def find_words(data: np.ndarray, at: np.ndarray, table: np.ndarray) -> Words:
 
 def word_chunks(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
     """The words of all texts, in pieces of whole texts that keep memory bounded."""
-    data, at = utf8(texts)
-    i, n = 0, len(at) - 1
-    while i < n:
-        j = max(i + 1, int(np.searchsorted(at, at[i] + CHUNK_BYTES, side="right")) - 1)
-        yield find_words(data, at[i : min(j, n) + 1], table)
-        i = j
+    for first in range(0, len(texts), SLICE_TEXTS):
+        data, at = utf8(texts[first : first + SLICE_TEXTS])
+        i, n = 0, len(at) - 1
+        while i < n:
+            j = max(i + 1, int(np.searchsorted(at, at[i] + CHUNK_BYTES, side="right")) - 1)
+            yield find_words(data, at[i : min(j, n) + 1], table)
+            i = j
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
