@@ -151,6 +151,12 @@ def calibrate(col, a: float, b: float):
 # --- boosted trees --------------------------------------------------------------------
 
 
+def category_counts(codes: DataFrame) -> dict[str, int]:
+    """How many levels each categorical input has."""
+    found = {r.feature: int(r["count"]) for r in codes.groupBy("feature").count().collect()}
+    return {c: found.get(c, 0) for c in CATEGORICAL_FEATURES}
+
+
 def tree_inputs(matrix: DataFrame, category_counts: dict[str, int]) -> DataFrame:
     """Vector `x` for the booster; categorical slots carry nominal metadata.
 

@@ -244,11 +244,24 @@ def encode_categories(df: DataFrame, codes: DataFrame, cols: list[str] = CATEGOR
     return out.select(*[F.col(f"__c_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def feature_matrix(mart: DataFrame, medians: DataFrame | None = None) -> DataFrame:
-    """(account_id, label, features): 24 doubles in model order, medians filled, categories coded."""
+def with_known_levels(mart: DataFrame, codes: DataFrame, cols: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    """`mart` with NULL for every category value that `codes` don't have: a level not learned counts as missing."""
+    levels = {c: [] for c in cols}
+    # One row per distinct code of three code columns.
+    for r in codes.select("feature", "level").collect():
+        levels[r.feature].append(r.level)
+    return mart.withColumns({c: F.when(F.col(c).cast("string").isin(levels[c]), F.col(c)) for c in cols})
+
+
+def feature_matrix(mart: DataFrame, medians: DataFrame | None = None, codes: DataFrame | None = None) -> DataFrame:
+    """(account_id, label, features): 24 doubles in model order, medians filled, categories coded.
+
+    Pass the `medians` and `codes` of the rows that a model was fitted on to score other
+    rows with it. Without them, they are those of `mart` itself.
+    """
     medians = medians if medians is not None else feature_medians(mart)
     filled = fill_medians(mart, medians)
-    coded = as_binary(encode_categories(filled, category_codes(mart)))
+    coded = as_binary(encode_categories(filled, codes if codes is not None else category_codes(mart)))
     return coded.select(
         KEY,
         F.col(LABEL).cast("int").alias("label"),

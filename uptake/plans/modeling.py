@@ -18,10 +18,6 @@ from uptake.plans.build import default_warehouse
 from uptake.plans.models import Models
 
 
-#: Days after a cut-off in which an account may become an adopter.
-HORIZON_DAYS = 365
-
-
 def _mart(spark, data_dir) -> DataFrame:
     return Models.at(spark, data_dir).mart_loan_propensity
 
@@ -83,7 +79,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix_as_of(
-    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_AS_OF, horizon: int = HORIZON_DAYS
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_AS_OF, horizon: int = scoring.HORIZON_DAYS
 ) -> DataFrame:
     """The model input as known at `cutoff`, labelled by adoption in the `horizon` days after: training data without leakage."""
     return prepare.feature_matrix(Models.at(spark, data_dir).mart_as_of(cutoff, horizon).checkpoint())

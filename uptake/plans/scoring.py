@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 
 from uptake.functions import round4
 from uptake.ml import explain, metrics, models, prepare
+from uptake.ml.stored import PropensityModel
 from uptake.operators import reports
 from uptake.plans.models import Models
 from uptake.sources import sinks
 from uptake.sources.raw import RAW_TABLES
 
+#: Days after a cut-off in which an account may become an adopter.
+HORIZON_DAYS = 365
 AUC_FLOOR = 0.65
 CALIBRATION_TOLERANCE = 0.10
 METRIC_COLUMNS = ["lr_auc_roc", "lr_pr_auc", "gbt_auc_roc", "gbt_pr_auc"]
@@ -39,6 +42,10 @@ class GateFailure(RuntimeError):
     """A scoring run did not pass its acceptance gates; nothing was written."""
 
 
+class OneClassOnly(ValueError):
+    """The training or calibration rows have no adopters, or nothing but adopters."""
+
+
 @dataclass
 class ScoringRun:
     """Everything one training run produces, as lazily evaluated or small driver-side values."""
@@ -51,6 +58,7 @@ class ScoringRun:
     weights: DataFrame
     scaling: DataFrame
     levels: DataFrame
+    codes: DataFrame
     category_counts: dict
     baseline: models.LogisticBaseline
     booster: object
@@ -58,15 +66,23 @@ class ScoringRun:
     trees: list = field(default_factory=list)
     _contributions: DataFrame | None = None
 
+    @property
+    def model(self) -> PropensityModel:
+        """The calibrated booster with what it needs to score accounts that it was not fitted on."""
+        return PropensityModel(self.booster, self.platt, self.medians, self.codes)
+
+    def new_scores(self, mart: DataFrame) -> DataFrame:
+        """(account_id, label, p_lr, p_cal) for any mart rows, filled and coded as the run's own were."""
+        known = prepare.fill_medians(prepare.with_known_levels(mart, self.codes), self.medians)
+        return self.model.probabilities(mart).join(self.baseline_probability(known).select("account_id", "p_lr"), "account_id")
+
     def baseline_probability(self, rows: DataFrame) -> DataFrame:
         """Baseline probability `p_lr` for filled mart rows."""
         return self.baseline.predict(rows, "p_lr")
 
     def booster_probability(self, matrix_rows: DataFrame) -> DataFrame:
         """Uncalibrated `p_raw` and calibrated `p_cal` for feature-matrix rows."""
-        p = models.boosted_probability(self.booster, matrix_rows, self.category_counts)
-        a, b = self.platt
-        return p.withColumn("p_cal", models.calibrate(F.col("p_raw"), a, b))
+        return self.model.of_matrix(matrix_rows)
 
     def test_scores(self) -> DataFrame:
         """(account_id, label, p_lr, p_cal) on the test split."""
@@ -121,25 +137,41 @@ def _inputs_state(spark: SparkSession, data_dir: str) -> tuple:
 
 
 def fit_run(
-    spark: SparkSession, data_dir: str, trees: int = models.TREES, learning_rate: float = models.LEARNING_RATE
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = models.TREES,
+    learning_rate: float = models.LEARNING_RATE,
+    cutoff: str | None = None,
 ) -> ScoringRun:
-    """Fit (or reuse, within this session) the scoring run over the raw tables in `data_dir`."""
-    key = (spark.sparkContext.applicationId, data_dir, _inputs_state(spark, data_dir), trees, learning_rate)
+    """Fit (or reuse, within this session) the scoring run over the raw tables in `data_dir`.
+
+    With a `cutoff`, the mart is the one known then, labelled by the year after it.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, _inputs_state(spark, data_dir), trees, learning_rate, cutoff)
     if key in _RUNS:
         return _RUNS[key]
-    run = fit_on_mart(Models.at(spark, data_dir).mart_loan_propensity, trees, learning_rate)
+    m = Models.at(spark, data_dir)
+    mart = m.mart_as_of(cutoff, HORIZON_DAYS) if cutoff else m.mart_loan_propensity
+    run = fit_on_mart(mart, trees, learning_rate)
     _RUNS[key] = run
     return run
 
 
 def fit_on_mart(mart: DataFrame, trees: int = models.TREES, learning_rate: float = models.LEARNING_RATE) -> ScoringRun:
-    """Fit baseline, booster and calibration on a mart DataFrame."""
+    """Fit baseline, booster and calibration on a mart DataFrame.
+
+    Raises `OneClassOnly` where the training or the calibration split has one class of label only.
+    """
     # Training reads these many times; checkpoints in the shared checkpoint folder
     # cut their lineage, so a lost executor recomputes from the saved copy rather
     # than from the raw tables, and later plans stay small.
     mart = mart.checkpoint()
     medians = prepare.feature_medians(mart).checkpoint()
     splits = prepare.stratified_split(mart).checkpoint()
+    profile = {r.split: r for r in prepare.label_profile(mart, splits).collect()}
+    for split in ("train", "calibration"):
+        if not 0 < profile[split].positives < profile[split].rows:
+            raise OneClassOnly(f"{split}: {profile[split].positives} adopters among {profile[split].rows} accounts")
     filled = prepare.fill_medians(mart, medians).join(splits, "account_id").checkpoint()
     train = filled.where(F.col("split") == "train")
     weights = prepare.class_weights(train).checkpoint()
@@ -147,18 +179,16 @@ def fit_on_mart(mart: DataFrame, trees: int = models.TREES, learning_rate: float
     levels = prepare.one_hot_levels(train).checkpoint()
     baseline = models.fit_logistic(train, scaling, levels, weights)
 
-    codes = prepare.category_codes(mart)
-    counts = {r.feature: int(r.n) for r in codes.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for c in prepare.CATEGORICAL_FEATURES:
-        counts.setdefault(c, 0)
-    matrix = prepare.feature_matrix(mart, medians).join(splits, "account_id").checkpoint()
+    codes = prepare.category_codes(mart).checkpoint()
+    counts = models.category_counts(codes)
+    matrix = prepare.feature_matrix(mart, medians, codes).join(splits, "account_id").checkpoint()
     booster = models.fit_boosted(
         matrix.where(F.col("split") == "train"), weights, counts, trees=trees, learning_rate=learning_rate
     )
     cal = models.boosted_probability(booster, matrix.where(F.col("split") == "calibration"), counts)
     platt_row = models.fit_platt(cal, "p_raw", "label").first()
     return ScoringRun(
-        mart, medians, splits, filled, matrix, weights, scaling, levels, counts, baseline, booster,
+        mart, medians, splits, filled, matrix, weights, scaling, levels, codes, counts, baseline, booster,
         (platt_row.a, platt_row.b),
     )
 

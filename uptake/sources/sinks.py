@@ -80,10 +80,16 @@ def publish_tables(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
         folders[name] = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(folders[name])
     for name, folder in folders.items():
-        _write_text(frames[name].sparkSession, f"{root.rstrip('/')}/{name}/{CURRENT_POINTER}", folder.rpartition("/")[2])
+        make_current(frames[name].sparkSession, folder)
     return folders
 
 
+def make_current(spark: SparkSession, folder: str) -> None:
+    """Make `folder`, a complete version of a table or model, the one that readers get."""
+    parent, _, version = folder.rpartition("/")
+    _write_text(spark, f"{parent}/{CURRENT_POINTER}", version)
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the current version of a published table, or None if never published."""
     version = _read_text(spark, f"{root.rstrip('/')}/{name}/{CURRENT_POINTER}")
