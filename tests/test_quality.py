@@ -9,7 +9,7 @@ import pytest
 
 import model_sql
 from support import assert_same_rows, duck_models, duck_over
-from uptake.operators import profiling
+from uptake.operators import profiling, quality
 from uptake.plans import batch, build
 from uptake.sources import sinks
 
@@ -40,6 +40,34 @@ def test_report_has_42_checks(spark, odd_dir):
     assert rows[("no_bad_loans", "mart_loan_propensity", "account_id")].passed
 
 
+def test_checks_read_the_largest_table_once(spark, odd_dir, monkeypatch):
+    """Of all plans that the report runs, one scans `trans`: only its relation has a column `operation`."""
+    plans = []
+
+    def spy(name, run):
+        def watched(df, *args):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+            return run(df, *args)
+
+        monkeypatch.setattr(sinks, name, watched)
+
+    spy("kept", sinks.kept)
+    spy("publish_table", sinks.publish_table)
+    batch.data_quality_report(spark, odd_dir)
+    assert len(plans) == 6
+    assert sum(plan.count("operation#") for plan in plans) == 1
+
+
+def test_counts_taken_while_writing(spark):
+    """Made-up rows; an empty model counts as well."""
+    rows = [(1, None, None), (None, None, 5), (3, 4, None)]
+    models = quality.CheckedModels()
+    for name, part in (("mart_loan_propensity", rows), ("stg_orders", [])):
+        df = spark.createDataFrame(part, "account_id long, adopted_credit_product int, order_id long")
+        assert models.store(name, df.repartition(2), sinks.kept).count() == len(part) == models.rows[name]
+    assert models.nulls == {("mart_loan_propensity", "account_id"): 1, ("mart_loan_propensity", "adopted_credit_product"): 2, ("stg_orders", "order_id"): 0}
+
+
 def test_validate_transactions_matches_sql(spark, odd_dir):
     raw = batch.RawTables(spark, odd_dir)
     got = profiling.transaction_rule_breaks(raw.trans, raw.account)

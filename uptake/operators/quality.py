@@ -5,14 +5,15 @@ check is reported as data, never raised, so a nightly build can publish what it
 built and the report together.
 
 Checks on one model are evaluated together: all not-null counts of a model are a
-single aggregation, so each model is read once for them.
+single aggregation, so each model is read once for them. Models that are stored anyway
+have them counted while they are written (`CheckedModels`), and aren't read for them at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from uptake.operators.marts import BAD_STATUSES
@@ -74,6 +75,29 @@ LABEL_COLUMN = "adopted_credit_product"
 REPORT_COLUMNS = ["check_type", "model", "column_name", "failures", "passed"]
 
 
+class CheckedModels(dict[str, DataFrame]):
+    """Models by name, and what was counted while they were stored: their rows, and the NULLs of their checked columns."""
+
+    def __init__(self):
+        super().__init__()
+        self.rows: dict[str, int] = {}
+        self.nulls: dict[tuple[str, str], int] = {}
+
+    def store(self, name: str, df: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add the model as `write` stores and returns it.
+
+        The counts are taken in the tasks that write, each of which counts once even if it
+        has to be repeated.
+        """
+        checked = [c for model, c in NOT_NULL_CHECKS if model == name]
+        seen = Observation()
+        nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in checked]
+        self[name] = write(df.observe(seen, F.count(F.lit(1)).alias("all_rows"), *nulls))
+        self.rows[name] = seen.get["all_rows"]
+        self.nulls |= {(name, c): seen.get[f"null_{c}"] for c in checked}
+        return self[name]
+
+
 def _models_in_order(checks) -> list[str]:
     seen: list[str] = []
     for model, *_ in checks:
@@ -150,11 +174,17 @@ def no_bad_loans_in_mart(mart: DataFrame, raw_loans: DataFrame, bad=BAD_STATUSES
 
 
 def data_quality_report(models: Mapping[str, DataFrame], raw_loans: DataFrame) -> DataFrame:
-    """The whole 42-check suite: one row per check with its failures and verdict."""
+    """The whole 42-check suite: one row per check with its failures and verdict.
+
+    NULLs already counted in `CheckedModels` are not counted again.
+    """
     spark = raw_loans.sparkSession
-    nn = not_null_violations(models).select(
-        F.lit("not_null").alias("check_type"), "model", "column_name", "failures"
-    )
+    counted = models.nulls if isinstance(models, CheckedModels) else {}
+    nn = not_null_violations(models, [check for check in NOT_NULL_CHECKS if check not in counted])
+    if counted:
+        rows = [(model, column, n) for (model, column), n in counted.items()]
+        nn = nn.union(spark.createDataFrame(rows, "model string, column_name string, failures long"))
+    nn = nn.select(F.lit("not_null").alias("check_type"), "model", "column_name", "failures")
     uq_found = unique_violations(models).groupBy("model", "column_name").agg(
         F.count(F.lit(1)).alias("found")
     )

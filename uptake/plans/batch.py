@@ -162,7 +162,8 @@ def no_bad_loans_in_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 42-check suite's failures and verdicts as a table, and return it."""
     m, warehouse = Models.at(spark, data_dir), build.default_warehouse(spark)
-    sinks.publish_table(quality.data_quality_report(_checked_models(m), m.raw.loan), warehouse, "data_quality_report")
+    checked = build.checked_models(m, lambda _, df: sinks.kept(df))
+    sinks.publish_table(quality.data_quality_report(checked, m.raw.loan), warehouse, "data_quality_report")
     return sinks.read_table(spark, warehouse, "data_quality_report")
 
 

@@ -8,6 +8,9 @@ and stored; it does not undo the build.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +81,26 @@ def stored_raw_tables(spark: SparkSession, warehouse: str) -> RawTables:
     return RawTables.of({t: sinks.read_table(spark, warehouse, t) for t in RAW_TABLES})
 
 
+def checked_models(m: Models, write: Callable[[str, DataFrame], DataFrame]) -> quality.CheckedModels:
+    """All models under check. `write` stores a feature table or mart under its name and returns the stored copy.
+
+    The staged postings are stored first: `trans` is read and freed of repeated rows once,
+    for the features, the funnel and the checks. Each layer reads the layer stored before it.
+    """
+    checked = quality.CheckedModels()
+    store = lambda name, df: checked.store(name, df, partial(write, name))
+    m.keep_postings(lambda postings: checked.store("stg_transactions", postings, sinks.kept))
+    features = [store(name, getattr(m, name)) for name in STORED_MODELS[:3]]
+    store("mart_loan_propensity", marts.mart_loan_propensity(*features, m.stg_accounts, m.stg_loans))
+    for name in ("stg_accounts", "stg_clients", "stg_loans", "stg_cards", "stg_districts", "stg_orders", "stg_dispositions"):
+        checked[name] = getattr(m, name)
+    checked["int_account_owner"], checked["int_account_cards"] = m.int_account_owner, m.int_account_cards
+    # The view's rows, with the columns under check only.
+    accounts = m.stg_accounts.select("account_id")
+    checked["int_account_transactions"] = m.postings.select("trans_id", "account_id").join(accounts, "account_id", "left")
+    return checked
+
+
 def build_marts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build and publish the three feature tables and two marts, then run the checks.
 
@@ -86,42 +109,15 @@ def build_marts(spark: SparkSession, source_dir: str, warehouse: str | None = No
     """
     warehouse = warehouse or default_warehouse(spark)
     m = Models.at(spark, source_dir)
-    counts = []
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         sinks.publish_table(df, warehouse, name)
-        stored = sinks.read_table(spark, warehouse, name)
-        counts.append((name, stored.count()))
-        return stored
-
-    # Each layer reads the layer published before it, so features are computed once.
-    feats = publish("feat_transaction_aggregates", m.feat_transaction_aggregates)
-    demographics = publish("feat_account_demographics", m.feat_account_demographics)
-    products = publish("feat_account_products", m.feat_account_products)
-    publish(
-        "mart_loan_propensity",
-        marts.mart_loan_propensity(feats, demographics, products, m.stg_accounts, m.stg_loans),
-    )
-    publish("mart_funnel", m.mart_funnel)
-
-    checked = {
-        "stg_accounts": m.stg_accounts,
-        "stg_clients": m.stg_clients,
-        "stg_transactions": m.stg_transactions,
-        "stg_loans": m.stg_loans,
-        "stg_cards": m.stg_cards,
-        "stg_districts": m.stg_districts,
-        "stg_orders": m.stg_orders,
-        "stg_dispositions": m.stg_dispositions,
-        "int_account_owner": m.int_account_owner,
-        "int_account_transactions": m.int_account_transactions,
-        "int_account_cards": m.int_account_cards,
-    }
-    for name in STORED_MODELS:
-        checked[name] = sinks.read_table(spark, warehouse, name)
-    report = quality.data_quality_report(checked, m.raw.loan)
-    sinks.publish_table(report, warehouse, "data_quality_report")
-    return _counts(spark, counts)
+        return sinks.read_table(spark, warehouse, name)
+
+    checked = checked_models(m, publish)
+    checked.store("mart_funnel", m.mart_funnel, partial(publish, "mart_funnel"))
+    sinks.publish_table(quality.data_quality_report(checked, m.raw.loan), warehouse, "data_quality_report")
+    return _counts(spark, [(name, checked.rows[name]) for name in STORED_MODELS])
 
 
 def export_funnel(spark: SparkSession, source_dir: str, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ table as one plan and can prune columns and push filters all the way down.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,11 @@ class Models:
         """Account and date of each posting."""
         return staging.posting_dates(self.raw.trans)
 
+    def keep_postings(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the staged postings with `keep`, so that all models built from them read `trans` once between them."""
+        self.postings = keep(self.postings)
+        self.posting_dates = self.postings.select("trans_id", "account_id", "trans_date")
+
     @cached_property
     def stg_loans(self) -> DataFrame:
         return staging.stg_loans(self.raw.loan)

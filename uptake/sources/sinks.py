@@ -104,6 +104,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """`df` computed once, for steps that read it several times: stored in the shared checkpoint folder and read back."""
+    folder = df.sparkSession.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+    path = f"{folder.rstrip('/')}/kept-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_single_csv(df: DataFrame, path: str, **options) -> str:
     """Write `df` as one header CSV file at `path`, replacing any earlier file.
 
