@@ -49,9 +49,9 @@ def _trigrams(text: str | None, letters: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     letters, counts = _letters(), {}
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
-            counts[lang] += np.bincount(_trigrams(text, letters), minlength=BUCKETS)
+            counts[lang] += np.bincount(_trigrams(text.as_py(), letters), minlength=BUCKETS)
     yield pa.RecordBatch.from_pydict(
         {"lang": pa.array(counts, pa.string()), "counts": pa.array([c.tobytes() for c in counts.values()], pa.binary())}
     )

@@ -4,10 +4,28 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Rows that go to a Python worker at once. Texts are long: Spark's default of 10,000 takes over 100 MB a task.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs started within send at most `BATCH_ROWS` rows at once; the session's setting is put back after."""
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(min(int(usual), BATCH_ROWS) if int(usual) > 0 else BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder, named by `spark.checkpoint.dir`. Only local sessions may do without one."""
     context = spark.sparkContext
@@ -26,5 +44,6 @@ def stored(df: DataFrame) -> DataFrame:
     executor is lost. Parquet keeps it several times smaller than a checkpoint of rows.
     """
     path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with _small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
