@@ -12,6 +12,7 @@ from uptake.ml import drift, prepare
 from uptake.ml.stored import read_model
 from uptake.plans import prospects, scoring
 from uptake.plans.models import Models
+from uptake.sources import sinks
 from uptake.sources.raw import RAW_TABLES, RawTables
 
 TREES = 3
@@ -154,3 +155,28 @@ def test_nothing_after_the_test_date_reaches_the_training_rows(spark, sf001):
     known = tables | {name: by_then(tables[name]) for name in ("trans", "loan")}
     marts = [Models(RawTables.of(t)).mart_as_of(prospects.BACKTEST_TRAIN, 365).collect() for t in (tables, known)]
     assert marts[0] and sorted(marts[0], key=str) == sorted(marts[1], key=str)
+
+
+def test_a_failed_gate_writes_nothing(spark, sf001, tmp_path, monkeypatch):
+    """A few trees are enough to run the whole scoring job; the gate decides alone what is written."""
+    monkeypatch.setattr(scoring.gate_metrics, "__defaults__", (1.01,))
+    with pytest.raises(scoring.GateFailure, match="gates failed"):
+        scoring.train_and_score(spark, sf001, str(tmp_path / "out"), trees=TREES)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_scoring_run_writes_what_it_returns(spark, sf001, tmp_path, monkeypatch):
+    passed = spark.createDataFrame([(0.7, 0.8, True)], "lr_auc_roc double, gbt_auc_roc double, passed boolean")
+    monkeypatch.setattr(scoring, "gate_metrics", lambda m: passed)  # so few trees would fail it
+    monkeypatch.setattr(scoring, "CALIBRATION_TOLERANCE", 1.0)
+    scored = {tuple(x) for x in scoring.train_and_score(spark, sf001, str(tmp_path), trees=TREES).collect()}
+    mart = {x.account_id for x in Models.at(spark, sf001).mart_loan_propensity.select("account_id").collect()}
+    assert {x[0] for x in scored} == mart and len(scored) == len(mart)
+    back = sinks.read_outputs(spark, str(tmp_path))
+    assert {tuple(x) for x in back["scored"].collect()} == scored
+    record, run = back["metrics"].first(), scoring.fit_run(spark, sf001, TREES)
+    rows = run.test_scores().collect()
+    for name, p in (("lr_auc_roc", "p_lr"), ("gbt_auc_roc", "p_cal")):
+        yes, no = ([x[p] for x in rows if x.label == y] for y in (1, 0))
+        wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in yes for b in no)
+        assert record[name] == pytest.approx(wins / (len(yes) * len(no)), abs=0.00005001)
