@@ -21,6 +21,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     So do texts that fit their best language far worse than its labelled texts do: they are in a language not learned, or in none.
 
     Languages are learned from the documents that name theirs. Where none does, only texts without letters go.
+    The result is stored here, because storing sends texts to Python in small batches.
     """
     model = language_id.fit(docs)
     if not model.value[0]:
@@ -31,7 +32,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     if least:
         cutoff = F.element_at(F.create_map(*[F.lit(x) for pair in least.items() for x in pair]), F.col("__found.lang"))
         fits = F.coalesce(F.col("__found.fit") >= cutoff, fits)
-    return found.where((F.col("__found.score") >= LEAST_LANGUAGE_SCORE) & fits).select(docs.columns)
+    return stored(found.where((F.col("__found.score") >= LEAST_LANGUAGE_SCORE) & fits).select(docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
