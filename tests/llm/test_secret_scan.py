@@ -1,6 +1,7 @@
 import random
 import re
 import string
+import time
 
 from pyspark.sql import functions as F
 
@@ -54,3 +55,16 @@ def test_redaction_keeps_the_rest(spark):
     text = "é token=abcdef0123456789abcdef01 end"
     docs = s.with_secrets(spark.createDataFrame([(1, text), (2, "plain"), (3, None)], "doc_id long, text string"))
     assert [r[0] for r in docs.orderBy("doc_id").select(s.redacted(F.col("text"), F.col("secrets.spans"))).collect()] == ["é [secret] end", "plain", None]
+
+
+def test_long_lists_of_numbers_take_linear_time(spark):
+    """A made-up list of 40,000 checksums, then a text of overlapping forms: all are found, and all are replaced."""
+    r = random.Random(3)
+    lists = ["é\n".join(f"{r.getrandbits(96):024x}" for _ in range(40_000)), " é ".join(f"token={i:06}{'af' * 12} x{i}" for i in range(700)) + " end"]
+    docs = spark.createDataFrame(list(enumerate(lists)), "doc_id long, text string")
+    start = time.perf_counter()
+    found = s.with_secrets(docs).select("doc_id", s.listed(F.col("secrets.base")), s.redacted(F.col("text"), F.col("secrets.spans"))).collect()
+    assert time.perf_counter() - start < 30
+    for doc_id, base, text in found:
+        assert base == brute(lists[doc_id])
+        assert text == re.sub("token=[0-9a-f]+|[0-9a-f]{24}", "[secret]", lists[doc_id])

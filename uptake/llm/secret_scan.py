@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.llm.columns import let, matches
+from uptake.llm.columns import let, matches, number_before, running
 from uptake.llm.storage import stored
 
 #: Kinds in the order in which they are listed at one place.
@@ -29,6 +29,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 RUN, LEAST_LENGTH = r"[A-Za-z0-9+/_=-]{16,}", 20
 LEAST_RATIO = 12.0
 SMOOTHING = 0.5
+#: Texts are taken apart into pieces of so many characters to replace spans.
+PIECE_CHARS = 1024
 
 _SPANS = "array<struct<start: int, end: int, kind: int>>"
 
@@ -79,16 +81,22 @@ def fit(samples: DataFrame) -> DataFrame:
     return ratios.agg(F.transform(F.sort_array(F.collect_list(F.struct("pair", "ratio"))), lambda x: x["ratio"]).alias("ratios"))
 
 
-def _touches(base: Column, m: Column) -> Column:
-    return F.exists(base, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+def _with_touch(runs: Column, base: Column) -> Column:
+    """Each run's start, end and match, and whether it `touches` a base span.
+
+    It does if more spans begin before its end than end before it begins.
+    """
+    begun = number_before(F.transform(base, lambda s: s["start"]), F.transform(runs, lambda m: m["end"]))
+    ended = number_before(F.transform(base, lambda s: s["end"]), F.transform(runs, lambda m: m["start"] + 1))
+    touches = F.when(F.size(base) > 0, F.zip_with(begun, ended, lambda a, b: a > b)).otherwise(F.array_repeat(F.lit(False), F.size(runs)))
+    return F.zip_with(runs, touches, lambda m, t: m.withField("touches", t))
 
 
 def labelled_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples for `fit` from texts: runs of key characters inside known forms are secrets, the others identifiers."""
     text = F.col(text_col)
     found = docs.select(matches(text, RUN).alias("runs"), base_spans(text).alias("base")).where(F.size("runs") > 0)
-    label = lambda m: F.struct(m["match"].alias("run"), _touches(F.col("base"), m).alias("secret"))
-    return found.select(F.inline(F.transform("runs", label)))
+    return found.select(F.inline(_with_touch(F.col("runs"), F.col("base")))).select(F.col("match").alias("run"), F.col("touches").alias("secret"))
 
 
 def with_secrets(docs: DataFrame, samples: DataFrame | None = None, name: str = "secrets", text_col: str = "text") -> DataFrame:
@@ -101,9 +109,9 @@ def with_secrets(docs: DataFrame, samples: DataFrame | None = None, name: str =
 
     def all_spans(base: Column) -> Column:
         score = lambda run: F.aggregate(_pairs(run), F.lit(0.0), lambda total, p: total + F.get(ratios, p))
-        judged = lambda m: (F.length(m["match"]) >= LEAST_LENGTH) & ~_touches(base, m) & (score(m["match"]) >= LEAST_RATIO)
+        runs = F.filter(matches(text, RUN), lambda m: F.length(m["match"]) >= LEAST_LENGTH)
         random = F.transform(
-            F.filter(matches(text, RUN), judged),
+            F.filter(let(runs, lambda r: _with_touch(r, base)), lambda m: ~m["touches"] & (score(m["match"]) >= LEAST_RATIO)),
             lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit(3).alias("kind")),
         )
         return F.struct(base.alias("base"), _sorted(F.concat(base, random)).alias("spans"))
@@ -121,13 +129,20 @@ def listed(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with each span replaced by `mark`; spans that overlap become one."""
-    state = "struct<at: int, text: string>"
 
-    def add(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        written = F.when(s["start"] >= done["at"], F.concat(done["text"], between, F.lit(mark))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), written.alias("text")).cast(state)
+    def cut(pieces: Column, start: Column, end: Column) -> Column:
+        """Characters `start` to `end` of the text, found by their pieces: Spark counts characters from the beginning of a string."""
+        first, last = F.floor(start / PIECE_CHARS).cast("int"), F.floor(end / PIECE_CHARS).cast("int")
+        return F.substring(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""), start % PIECE_CHARS + 1, end - start)
+
+    def replaced(found: Column, reached: Column, pieces: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(reached, i - 1), F.lit(0))
+        parts = F.transform(found, lambda s, i: F.when(s["start"] >= before(i), F.concat(cut(pieces, before(i), s["start"]), F.lit(mark))))
+        return F.concat(F.array_join(parts, ""), cut(pieces, F.element_at(reached, -1), F.length(text)))
+
+    def replace(found: Column) -> Column:
+        reached = running(F.transform(found, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+        return let(reached, lambda r: let(pieces, lambda p: replaced(found, r, p)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text")).cast(state)
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    return let(spans, lambda found: F.when(F.size(found) > 0, F.aggregate(found, start, add, rest)).otherwise(text))
+    return let(spans, lambda found: F.when(F.size(found) > 0, replace(found)).otherwise(text))
