@@ -58,6 +58,21 @@ def test_unclosed_frame_elements_end_where_html_ends_them():
     assert kept('<p class="ad">Ad <span>more</span></div> and more<p>One') == ["One"]
 
 
+def test_headings_and_sections_of_articles_stay():
+    kept = lambda page: [text for text, place in h.page_lines(page) if place != h.FRAME]
+    assert kept('<article><header><h1>Title</h1></header><h2 id="social-impact">One</h2><h2 class="section-header">Two</h2></article>') == ["Title", "One", "Two"]
+    assert kept('<main><section id="related-work"><h3 id="notice">Three</h3><p>Four</section></main>') == ["Three", "Four"]
+    assert kept('<article><div class="section-header">Five</div><p data-id="comments">Six</article>') == ["Five", "Six"]
+    assert kept('<article>One<ul class="share-buttons"><li>Mail</ul><div class="wide ad">Buy</div><div id=comment-list><header>Nice</header></div></article>') == ["One"]
+    assert kept('<h2 class="nav-title">Menu</h2><header><h1>Site</h1></header><p>One') == ["One"]
+
+
+def test_removed_lines_are_counted(spark):
+    page = lambda own: f"<nav>Home</nav><p>Imprint<div class=ad>{own}</div><article>{own}</article>"
+    df = spark.createDataFrame([(i, f"http://a.b/{i}", page(f"Story {i}")) for i in range(3)], "page_id long, url string, html string")
+    assert {tuple(r) for r in h.main_text(df, ["page_id"]).collect()} == {(i, f"Story {i}", 2, 1) for i in range(3)}
+
+
 def test_longest_common_subsequence():
     import random
 

@@ -6,6 +6,8 @@ over: what they share is the text itself. The lines outside the two articles are
 their longest common subsequence; what both pages share is the site's frame and goes. Menus,
 adverts and footers that differ from page to page are told by their markup. Lines inside
 an article element are its text and always stay, even where a neighbour repeats them.
+There, headings and the article's own header are text whatever they are called, and other
+elements go only if a class or role as a whole names a frame part, or an id reader comments.
 
 A line is the text of one block element, its white space turned into single blanks.
 A null or empty page has an empty text; one without a host is compared with none.
@@ -40,6 +42,10 @@ FRAME_WORDS = {
     "consent", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
     "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "complementary", "contentinfo",
 }
+#: Inside an article these words may stand beside one of `FRAME_WORDS`, as in "comment-list" or "share-buttons".
+PART_WORDS = {"area", "bar", "block", "box", "buttons", "container", "links", "list", "posts", "section", "slot", "widget", "wrapper"}
+COMMENT_WORDS = {"comment", "comments"}
+HEADING_TAGS = {"header", "hgroup", "h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE_TAGS = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -65,7 +71,7 @@ ENDS_PARAGRAPH = {
 IN_ARTICLE, OPEN, FRAME = 0, 1, 2
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>?|[^<]+|<", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
 def _end(elements: list[str], ended: set[str], stops: set[str], all_of_them: bool = True) -> None:
@@ -107,7 +113,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         if tag in INLINE_TAGS and not (frame == tag):
             if tag == "br":
                 text.append(" ")
-            if m[1] or not _is_frame(tag, m[3]):
+            if m[1] or not _is_frame(tag, m[3], elements):
                 continue
         end_line()
         if m[1]:
@@ -122,17 +128,31 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             frame, frame_depth = "", 0
         if not m[1] and tag not in VOID_TAGS and (not m[3].endswith("/") or tag in ARTICLE_TAGS):
             elements.append(tag)
-            if not frame and _is_frame(tag, m[3]):
+            if not frame and _is_frame(tag, m[3], elements[:-1]):
                 frame, frame_depth = tag, len(elements)
     end_line()
     return lines
 
 
-def _is_frame(tag: str, attributes: str) -> bool:
+def _is_frame(tag: str, attributes: str, around: list[str]) -> bool:
+    """Whether an element within the elements `around` belongs to the page's frame, by its tag or its names."""
+    in_article = not ARTICLE_TAGS.isdisjoint(around)
+    if in_article and tag in HEADING_TAGS:
+        return False
     if tag in FRAME_TAGS:
         return True
-    names = " ".join(_NAMES.findall(attributes)).lower() if attributes and tag not in ARTICLE_TAGS | {"html", "body"} else ""
-    return bool(names) and not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    if not attributes or tag in ARTICLE_TAGS | {"html", "body"}:
+        return False
+    names = [(kind.lower(), value.strip("\"'").lower()) for kind, value in _NAMES.findall(attributes)]
+    if not in_article:
+        return any(not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", value)) for _, value in names)
+    for kind, value in names:
+        for name in value.split():
+            words = set(re.findall(r"[a-z]+", name))
+            frame_words = words & (COMMENT_WORDS if kind == "id" else FRAME_WORDS - {"header"})
+            if frame_words and words <= frame_words | PART_WORDS:
+                return True
+    return False
 
 
 def url_parts(url: str | None) -> tuple[str, str]:
@@ -182,11 +202,11 @@ def _shared_unless_copy(a: dict, b: dict) -> list[int] | None:
 
 
 def _compare(pages: pa.Table) -> pa.Table:
-    """The open lines that each page of a block shares with the nearest page that is no near copy of it."""
+    """The lines outside articles that each page of a block shares with the nearest page that is no near copy of it."""
     rows = sorted(pages.to_pylist(), key=lambda r: r["rank"])
     out = []
     for i, r in enumerate(rows):
-        if not r["own"] or not any(x["place"] == OPEN for x in r["lines"]):
+        if not r["own"] or not r["lines"]:
             continue
         near = []
         for side in (range(i - 1, -1, -1), range(i + 1, len(rows))):
@@ -197,13 +217,16 @@ def _compare(pages: pa.Table) -> pa.Table:
                     near.append((len(os.path.commonprefix([rows[k]["path"], r["path"]])), shared))
                     break
         shared = max(near, key=lambda x: x[0], default=(0, []))[1]
-        if gone := [r["lines"][k]["at"] for k in shared if r["lines"][k]["place"] == OPEN]:
+        if gone := [r["lines"][k]["at"] for k in shared]:
             out.append({"page": r["page"], "gone": gone})
     return pa.Table.from_pylist(out, pa.schema([("page", pa.int64()), ("gone", pa.list_(pa.int32()))]))
 
 
 def main_text(pages: DataFrame, id_cols: list[str], url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """`id_cols` and `text`, the lines of the main text, for every page."""
+    """For every page its `id_cols` and `text`, the lines of the main text.
+
+    `n_shared` lines went because a neighbour has them too, `n_framed` others because of their markup.
+    """
 
     @F.arrow_udf("struct<host: string, path: string, lines: array<struct<text: string, place: int>>>")
     def parse(urls: pa.Array, sources: pa.Array) -> pa.Array:
@@ -230,6 +253,11 @@ def main_text(pages: DataFrame, id_cols: list[str], url_col: str = "url", html_c
     blocks = ranked.select("*", F.explode(F.array_compact(F.array(block, beside))).alias("block")).withColumn("own", F.col("block") == block)
     gone = stored(blocks.groupBy("block").applyInArrow(_compare, "page long, gone array<int>"))
 
-    kept = F.filter("__page.lines", lambda x, i: (x["place"] == IN_ARTICLE) | ((x["place"] == OPEN) & ~F.coalesce(F.array_contains("gone", i), F.lit(False))))
+    # Each line is kept, shared with a neighbour, or framed by its markup.
+    gone_here = lambda i: F.coalesce(F.array_contains("gone", i), F.lit(False))
+    kept = F.filter("__page.lines", lambda x, i: (x["place"] == IN_ARTICLE) | ((x["place"] == OPEN) & ~gone_here(i)))
     text = F.array_join(F.transform(kept, lambda x: x["text"]), "\n")
-    return parsed.join(gone.withColumnRenamed("page", "__copy"), "__copy", "left").select(*id_cols, text.alias("text"))
+    n_shared = F.coalesce(F.array_size("gone"), F.lit(0))
+    n_framed = F.size("__page.lines") - F.size(kept) - n_shared
+    found = parsed.join(gone.withColumnRenamed("page", "__copy"), "__copy", "left")
+    return found.select(*id_cols, text.alias("text"), n_shared.alias("n_shared"), n_framed.alias("n_framed"))

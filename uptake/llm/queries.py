@@ -116,7 +116,7 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = html_text.main_text(_table(spark, data_dir, "pages"), ["page_id", "url"])
-    return pages.withColumn("n_chars", F.length("text").cast("long"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared", "n_framed")
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
