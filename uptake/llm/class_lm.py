@@ -3,7 +3,9 @@
 All training words are assigned to classes by exchange: words move to the class that makes
 the corpus most likely, until that gains little. The most frequent ones are exchanged first,
 one at a time, on their own. Then every word moves, half of the words at a time, by its
-counts with the classes of its neighbours; only the counts of classes are broadcast.
+counts with the classes of its neighbours. Tasks add these counts up before they are shuffled,
+and look classes up in a broadcast table of 16 MB, whatever the number of words: its slots are
+found by a word's hash, and words that share a slot share their class.
 A word's probability is that of its class after the class before it, times that of the word
 within its class; both are smoothed by additive counts. A word not seen in training may
 belong to any class.
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,15 @@ EXCHANGE_ROUNDS = 8
 #: Moves of all words end once a round gains less than this share of the likelihood's logarithm.
 LEAST_GAIN = 0.01
 SMOOTHING = 0.1
+#: Slots of the table of classes; the one after the last is that of the end of a text.
+SLOT_BITS = 24
+SLOTS = 1 << SLOT_BITS
+#: Slots whose words one call moves, and words whose gains are computed at once.
+BLOCK_SLOTS, MOVED_AT_ONCE = 1 << 14, 512
+#: A word's neighbours are counted by 128 places: the classes after it from 0, those before it from 64.
+PLACES, BEFORE = 128, 64
+#: Keys that a task holds before it adds them up.
+KEYS_HELD = 1 << 20
 #: Classes of their own: the end of a text, and words that have no class yet or weren't seen in training.
 END_CLASS, NO_CLASS = CLASSES, CLASSES + 1
 #: Stands for the end of a text among the words' hashes.
@@ -45,12 +57,57 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.first + np.arange(texts + 1)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every token and the one before it; before a text comes the end of another."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in word_chunks(batch["text"], BLANK_SEPARATED):
-            tokens, _ = _tokens(words)
-            yield pa.RecordBatch.from_pydict({"before": np.concatenate(([END], tokens[:-1])), "word": tokens})
+            word, n = np.unique(_tokens(words)[0], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": word, "n": n})
+
+
+def _slots(tokens: np.ndarray) -> np.ndarray:
+    slots = (tokens.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+    return np.where(tokens == END, np.int32(SLOTS), slots)
+
+
+def _slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slots of all tokens; a row holds those of some whole texts."""
+    for batch in batches:
+        for words in word_chunks(batch["text"], BLANK_SEPARATED):
+            yield pa.RecordBatch.from_pydict({"slots": [_slots(_tokens(words)[0]).tobytes()]})
+
+
+def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The slot before each token and its own; before a text comes the end of another."""
+    for batch in batches:
+        for row in batch["slots"]:
+            own = np.frombuffer(row.as_buffer(), np.int32)
+            yield np.concatenate(([np.int32(SLOTS)], own[:-1])), own
+
+
+def _tallies(keys: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys in order and how often each came, for some arrays of keys at a time."""
+    held, size = [], 0
+    for some in keys:
+        held.append(some)
+        size += len(some)
+        if size >= KEYS_HELD:
+            yield np.unique(np.concatenate(held), return_counts=True)
+            held, size = [], 0
+    if size:
+        yield np.unique(np.concatenate(held), return_counts=True)
+
+
+def _matrix(tokens: DataFrame, size: int, number) -> np.ndarray:
+    """How often a token of each kind follows one of each, where `number` gives the kinds of slots, from 0 to size - 1."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, n in _tallies(number(before) * size + number(own) for before, own in _followers(batches)):
+            yield pa.RecordBatch.from_pydict({"cell": key.astype(np.int64), "n": n})
+
+    found = stored(tokens.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))).toArrow()
+    matrix = np.zeros(size * size)
+    matrix[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return matrix.reshape(size, size)
 
 
 def _places(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -99,31 +156,25 @@ def exchange(pairs: np.ndarray, movable: np.ndarray, classes: int, rounds: int =
     return of
 
 
-def _first_classes(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """(word, class) with the most frequent words exchanged, and all others without a class."""
+def _first_classes(tokens: DataFrame, counts: DataFrame) -> np.ndarray:
+    """The class of each slot, with the most frequent words exchanged, and all others without a class."""
     top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FIRST_WORDS).toArrow()["word"].to_numpy()
-    top = np.append(top, END)
-    places = F.broadcast(pairs.sparkSession.createDataFrame(pa.table({"word": top, "place": np.arange(len(top))})))
-    place = lambda name: F.coalesce(name, F.lit(len(top))).alias(name)
-    both = pairs.join(places.toDF("before", "a"), "before", "left").join(places.toDF("word", "b"), "word", "left")
-    found = both.groupBy(place("a"), place("b")).agg(F.sum("n").alias("n")).toArrow()
-    follows = np.zeros((len(top) + 1, len(top) + 1))
-    follows[found["a"].to_numpy(), found["b"].to_numpy()] = found["n"].to_numpy()
-    of = exchange(follows, np.arange(len(top) + 1) < len(top) - 1, CLASSES)
-    classes = pairs.sparkSession.createDataFrame(pa.table({"word": top, "class": of[:-1].astype(np.int32)}))
-    return counts.select("word").join(F.broadcast(classes), "word", "left").select("word", F.coalesce("class", F.lit(NO_CLASS)).alias("class"))
+    known = np.unique(_slots(np.append(top, END)))
 
+    def number(slots: np.ndarray) -> np.ndarray:
+        place = _places(slots, known)
+        return np.where(place < 0, len(known), place)
 
-def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    return pairs.join(classes.toDF("before", "a"), "before").join(classes.toDF("word", "b"), "word")
+    of = exchange(_matrix(tokens, len(known) + 1, number), np.arange(len(known) + 1) < len(known) - 1, CLASSES)
+    classes = np.full(SLOTS + 1, NO_CLASS, np.uint8)
+    classes[known[:-1]] = of[: len(known) - 1]
+    classes[SLOTS] = END_CLASS
+    return classes
 
 
-def _class_table(pairs: DataFrame, classes: DataFrame) -> np.ndarray:
+def _class_table(tokens: DataFrame, classes: Broadcast) -> np.ndarray:
     """How often each class follows each."""
-    found = _with_classes(pairs, classes).groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros((CLASSES + 2, CLASSES + 2))
-    table[found["a"].to_numpy(), found["b"].to_numpy()] = found["n"].to_numpy()
-    return table
+    return _matrix(tokens, CLASSES + 2, lambda slots: classes.value[slots].astype(np.int64))
 
 
 def _likelihood(table: np.ndarray) -> float:
@@ -131,56 +182,93 @@ def _likelihood(table: np.ndarray) -> float:
     return _xlogx(table).sum() - _xlogx(table.sum(axis=0)).sum() - _xlogx(table.sum(axis=1)).sum()
 
 
-def _mover(table):
-    @F.arrow_udf("int")
-    def move(own: pa.Array, contexts: pa.Array) -> pa.Array:
-        """The best class of each word, given its class and its counts after and before each class."""
-        follows = table.value
-        # A place below the number of classes is that of a class after the word, the others are of classes before it.
-        cells = np.concatenate((follows.T, follows))
-        old, entries = own.to_numpy(), contexts.flatten()
-        place, n = entries.field("place").to_numpy(), entries.field("n").to_numpy()
-        word = np.repeat(np.arange(len(old)), contexts.value_lengths().to_numpy())
-        kinds, kind = np.unique(n * len(cells) + place, return_inverse=True)
-        cell, more = cells[kinds % len(cells), :CLASSES], (kinds // len(cells))[:, None]
-        gain = np.add.reduceat((_xlogx(cell + more) - _xlogx(cell))[kind], np.flatnonzero(np.diff(word, prepend=-1)), axis=0)
-        now = cells[place, old[word]]
-        stay = np.bincount(word, _xlogx(now) - _xlogx(now - n), len(old))
-        for side, total in ((place < len(follows), follows.sum(axis=1)), (place >= len(follows), follows.sum(axis=0))):
-            size = np.bincount(word, n * side, len(old))
-            gain -= _xlogx(total[:CLASSES] + size[:, None]) - _xlogx(total[:CLASSES])
-            stay -= _xlogx(total[old]) - _xlogx(total[old] - size)
-        # All words of a batch would crowd into the same empty class.
-        gain[:, follows.sum(axis=0)[:CLASSES] == 0] = -np.inf
-        classed = np.flatnonzero(old < CLASSES)
-        gain[classed, old[classed]] = stay[classed]
-        return pa.array(gain.argmax(axis=1), pa.int32())
-
-    return move
-
-
-def word_classes(pairs: DataFrame, counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """(word, class) for every word, and how often each class follows each, given (before, word, n) and (word, n)."""
-    context = pairs.sparkSession.sparkContext
-    classes = stored(_first_classes(pairs, counts))
-    table = _class_table(pairs, classes)
+def _best_classes(old: np.ndarray, beside: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The best class of each word, given its class and how often it has a neighbour at each place."""
+    cells = np.zeros((PLACES, len(follows)))
+    cells[: len(follows)], cells[BEFORE : BEFORE + len(follows)] = follows.T, follows
+    word, place = np.nonzero(beside)
+    n = beside[word, place]
+    kinds, kind = np.unique(n * PLACES + place, return_inverse=True)
+    cell, more = cells[kinds % PLACES, :CLASSES], (kinds // PLACES)[:, None]
+    gain = np.add.reduceat((_xlogx(cell + more) - _xlogx(cell))[kind], np.flatnonzero(np.diff(word, prepend=-1)), axis=0)
+    now = cells[place, old[word]]
+    stay = np.bincount(word, _xlogx(now) - _xlogx(now - n), len(old))
+    for side, total in ((place < BEFORE, follows.sum(axis=1)), (place >= BEFORE, follows.sum(axis=0))):
+        size = np.bincount(word, n * side, len(old))
+        gain -= _xlogx(total[:CLASSES] + size[:, None]) - _xlogx(total[:CLASSES])
+        stay -= _xlogx(total[old]) - _xlogx(total[old] - size)
+    # All words of a batch would crowd into the same empty class.
+    gain[:, follows.sum(axis=0)[:CLASSES] == 0] = -np.inf
+    classed = np.flatnonzero(old < CLASSES)
+    gain[classed, old[classed]] = stay[classed]
+    return gain.argmax(axis=1)
+
+
+def _moved(tokens: DataFrame, classes: Broadcast, table: np.ndarray, half: int) -> DataFrame:
+    """(block, classes) for the blocks of slots of one half, with each word in its best class."""
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def keys() -> Iterator[np.ndarray]:
+            for before, own in _followers(batches):
+                for word, other, side in ((before, own, 0), (own, before, BEFORE)):
+                    moves = (before != own) & (word < SLOTS) & (word // BLOCK_SLOTS % 2 == half)
+                    yield word[moves].astype(np.int64) * PLACES + side + classes.value[other[moves]]
+
+        for key, n in _tallies(keys()):
+            block, key = np.divmod(key, BLOCK_SLOTS * PLACES)
+            cuts = np.flatnonzero(np.diff(block, prepend=-1))
+            counts = [x.tobytes() for x in np.split(key << 32 | n, cuts[1:])]
+            yield pa.RecordBatch.from_pydict({"block": block[cuts], "counts": pa.array(counts, pa.binary())})
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        beside, seen = np.zeros(BLOCK_SLOTS * PLACES, np.int64), np.zeros(BLOCK_SLOTS, bool)
+        for batch in batches:
+            for row in batch["counts"]:
+                counts = np.frombuffer(row.as_buffer(), np.int64)
+                beside[counts >> 32] += counts & 0xFFFFFFFF
+                seen[(counts >> 32) // PLACES] = True
+            block = batch["block"][0].as_py()
+        beside = beside.reshape(BLOCK_SLOTS, PLACES)
+        of = classes.value[block * BLOCK_SLOTS : (block + 1) * BLOCK_SLOTS].copy()
+        words = np.flatnonzero(seen)
+        for i in range(0, len(words), MOVED_AT_ONCE):
+            some = words[i : i + MOVED_AT_ONCE]
+            of[some] = _best_classes(of[some], beside[some], table)
+        yield pa.RecordBatch.from_pydict({"block": [block], "classes": [of.tobytes()]})
+
+    return tokens.mapInArrow(neighbours, "block long, counts binary").groupBy("block").applyInArrow(move, "block long, classes binary")
+
+
+def word_classes(training: DataFrame, counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each slot, and how often each class follows each, given `text` and (word, n)."""
+    context = training.sparkSession.sparkContext
+    tokens = stored(training.mapInArrow(_slot_rows, "slots binary"))
+    of = _first_classes(tokens, counts)
+    classes = context.broadcast(of)
+    table = _class_table(tokens, classes)
     for turn in range(EXCHANGE_ROUNDS):
         start = _likelihood(table)
         for half in range(2):
-            moves = (F.pmod("word", F.lit(2)) == half) & (F.col("word") != END)
-            sides = F.array(
-                F.struct(F.col("before").alias("word"), F.col("a").alias("class"), F.col("b").alias("place"), "n"),
-                F.struct("word", F.col("b").alias("class"), (F.col("a") + CLASSES + 2).alias("place"), "n"),
-            )
-            beside = _with_classes(pairs.where("before <> word"), classes).select(F.inline(sides)).where(moves)
-            beside = beside.groupBy("word", "class", "place").agg(F.sum("n").alias("n"))
-            words = beside.groupBy("word", "class").agg(F.collect_list(F.struct("place", "n")).alias("contexts"))
-            moved = words.select("word", _mover(context.broadcast(table))("class", "contexts").alias("class"))
-            classes = stored(moved.union(classes.where(~moves)))
-            table = _class_table(pairs, classes)
+            of = of.copy()
+            for r in stored(_moved(tokens, classes, table, half)).toLocalIterator():
+                of[r["block"] * BLOCK_SLOTS : (r["block"] + 1) * BLOCK_SLOTS] = np.frombuffer(r["classes"], np.uint8)
+            classes.destroy()
+            classes = context.broadcast(of)
+            table = _class_table(tokens, classes)
         if turn and _likelihood(table) - start < LEAST_GAIN * abs(start):
             break
-    return classes, table
+    classes.destroy()
+    return of, table
+
+
+def _with_class(counts: DataFrame, of: np.ndarray) -> DataFrame:
+    classes = counts.sparkSession.sparkContext.broadcast(of)
+
+    @F.arrow_udf("int")
+    def look_up(words: pa.Array) -> pa.Array:
+        return pa.array(classes.value[_slots(words.to_numpy())], pa.int32())
+
+    return counts.withColumn("class", look_up("word"))
 
 
 def _steps(table: np.ndarray, mass: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -263,10 +351,9 @@ def score(docs: DataFrame, training: DataFrame, id_cols: list[str], text_col: st
     """
     context = docs.sparkSession.sparkContext
     training = training.select(F.col(text_col).alias("text"))
-    pairs = stored(training.mapInArrow(_pairs, "before long, word long").groupBy("before", "word").agg(F.count("*").alias("n")))
-    counts = stored(pairs.groupBy("word").agg(F.sum("n").alias("n")))
-    classes, table = word_classes(pairs, counts)
-    counts = stored(counts.join(classes, "word"))
+    counts = stored(training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    of, table = word_classes(training, counts)
+    counts = stored(_with_class(counts, of))
     mass, kinds = np.zeros(CLASSES + 2), np.zeros(CLASSES + 2)
     for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
         mass[r["class"]], kinds[r["class"]] = r["n"], r["kinds"]

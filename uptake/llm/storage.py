@@ -10,20 +10,22 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-#: Rows that go to a Python worker at once. Texts are long: Spark's default of 10,000 takes over 100 MB a task.
-BATCH_ROWS = 1000
-BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows and bytes that go to a Python worker at once. Texts are long: Spark's default of 10,000 rows takes over 100 MB a task.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
 
 
 @contextmanager
 def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Jobs started within send at most `BATCH_ROWS` rows at once; the session's setting is put back after."""
-    usual = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, str(min(int(usual), BATCH_ROWS) if int(usual) > 0 else BATCH_ROWS))
+    """Jobs started within keep to `BATCH_LIMITS`; the session's settings are put back after."""
+    usual = {name: spark.conf.get(name) for name in BATCH_LIMITS}
+    for name, most in BATCH_LIMITS.items():
+        own = int(usual[name].removesuffix("b"))
+        spark.conf.set(name, str(min(own, most) if own > 0 else most))
     try:
         yield
     finally:
-        spark.conf.set(BATCH_SETTING, usual)
+        for name, value in usual.items():
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
