@@ -250,8 +250,9 @@ def word_classes(training: DataFrame, counts: DataFrame) -> tuple[np.ndarray, np
         start = _likelihood(table)
         for half in range(2):
             of = of.copy()
-            for r in stored(_moved(tokens, classes, table, half)).toLocalIterator():
-                of[r["block"] * BLOCK_SLOTS : (r["block"] + 1) * BLOCK_SLOTS] = np.frombuffer(r["classes"], np.uint8)
+            moved = stored(_moved(tokens, classes, table, half)).toArrow()  # one byte for each slot of the half
+            for block, own in zip(moved["block"].to_pylist(), moved["classes"].to_pylist()):
+                of[block * BLOCK_SLOTS : (block + 1) * BLOCK_SLOTS] = np.frombuffer(own, np.uint8)
             classes.destroy()
             classes = context.broadcast(of)
             table = _class_table(tokens, classes)
