@@ -19,6 +19,7 @@ Null texts count as empty: they hold their end alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,25 @@ def _tallies(keys: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarra
         yield np.unique(np.concatenate(held), return_counts=True)
 
 
+def _summed(rows: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sums of their counts; each number holds a key in its upper half and a count in its lower."""
+    keys, sums, size = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+
+    def merge() -> None:
+        key, at = np.unique(np.concatenate(keys), return_inverse=True)
+        keys[:], sums[:] = [key], [np.bincount(at, np.concatenate(sums), len(key)).astype(np.int64)]
+
+    for row in rows:
+        keys.append(row >> 32)
+        sums.append(row & 0xFFFFFFFF)
+        size += len(row)
+        if size >= KEYS_HELD:
+            merge()
+            size = 0
+    merge()
+    return keys[0], sums[0]
+
+
 def _matrix(tokens: DataFrame, size: int, number) -> np.ndarray:
     """How often a token of each kind follows one of each, where `number` gives the kinds of slots, from 0 to size - 1."""
 
@@ -221,19 +241,19 @@ def _moved(tokens: DataFrame, classes: Broadcast, table: np.ndarray, half: int)
             yield pa.RecordBatch.from_pydict({"block": block[cuts], "counts": pa.array(counts, pa.binary())})
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        beside, seen = np.zeros(BLOCK_SLOTS * PLACES, np.int64), np.zeros(BLOCK_SLOTS, bool)
-        for batch in batches:
-            for row in batch["counts"]:
-                counts = np.frombuffer(row.as_buffer(), np.int64)
-                beside[counts >> 32] += counts & 0xFFFFFFFF
-                seen[(counts >> 32) // PLACES] = True
-            block = batch["block"][0].as_py()
-        beside = beside.reshape(BLOCK_SLOTS, PLACES)
+        batches = iter(batches)
+        first = next(batches)
+        block = first["block"][0].as_py()
+        key, n = _summed(np.frombuffer(row.as_buffer(), np.int64) for batch in chain([first], batches) for row in batch["counts"])
+        words, cuts = np.unique(key // PLACES, return_index=True)
+        cuts = np.append(cuts, len(key))
         of = classes.value[block * BLOCK_SLOTS : (block + 1) * BLOCK_SLOTS].copy()
-        words = np.flatnonzero(seen)
         for i in range(0, len(words), MOVED_AT_ONCE):
             some = words[i : i + MOVED_AT_ONCE]
-            of[some] = _best_classes(of[some], beside[some], table)
+            own = slice(cuts[i], cuts[i + len(some)])
+            beside = np.zeros((len(some), PLACES), np.int64)
+            beside[np.searchsorted(some, key[own] // PLACES), key[own] % PLACES] = n[own]
+            of[some] = _best_classes(of[some], beside, table)
         yield pa.RecordBatch.from_pydict({"block": [block], "classes": [of.tobytes()]})
 
     return tokens.mapInArrow(neighbours, "block long, counts binary").groupBy("block").applyInArrow(move, "block long, classes binary")
