@@ -52,3 +52,29 @@ def test_rules_find_bad_texts_and_spare_good_ones(spark):
     assert not any(kept[i] for i in range(2000, 3000) if i % 4 == 0)
     good = [kept[i] for i in range(2000, 3000) if i % 4]
     assert sum(good) >= 0.95 * len(good)
+
+
+def test_sets_are_chosen_by_exact_tests_in_order(spark):
+    """Strata of several sizes and error rates, against the procedure worked out with whole numbers."""
+    r = random.Random(9)
+    sizes = {"few": (85, 0.0), "enough": (90, 0.0), "some": (400, 0.02), "lossy": (400, 0.2), "all bad": (0, 0.0)}
+    rows = []
+    for stratum, (n, lost) in sizes.items():
+        share = lambda good: r.choice(q.RULES["symbol_share"]) + 0.001 if not good or r.random() < lost else 0.0
+        rows += [(stratum, good, share(good)) for good in [True] * n + [False] * 30]
+    others = {rule: "0D" for rule in q.RULES if rule != "symbol_share"}
+    holdout = spark.createDataFrame(rows, "stratum string, good boolean, symbol_share double").selectExpr("*", *[f"{v} {k}" for k, v in others.items()])
+
+    def chosen(stratum):
+        best = (0, None)
+        for k, cutoff in enumerate(q.RULES["symbol_share"]):
+            good, bad = ([x > cutoff for s, g, x in rows if s == stratum and g == kind] for kind in (True, False))
+            tail = sum(math.comb(len(good), i) * 0.05**i * 0.95 ** (len(good) - i) for i in range(sum(good) + 1))
+            if tail > 0.05 / len(sizes):
+                break
+            best = max(best, (sum(bad) / len(bad) - sum(good) / len(good), k), key=lambda x: x[0])
+        return best[1]
+
+    expected = {s: chosen(s) for s in sizes}
+    assert expected["few"] is None and expected["enough"] is not None
+    assert {x.stratum: x.chosen for x in q.certified_sets(holdout).collect()} == {s: k for s, k in expected.items() if k is not None}

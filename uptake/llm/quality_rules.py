@@ -1,14 +1,17 @@
 """Quality rules whose thresholds keep the loss of good documents within a stated risk.
 
 Rules measure a text (symbols, repeated words and lines, capitals, long words) and reject
-it above a cutoff. For every rule, candidate cutoff and stratum, labelled documents that
-took no part in writing the rules show how many good ones it would reject. The exact
-binomial test says whether the true rate is within the rule's share of the risk; the
-significance is divided by the number of all tests. Of the cutoffs that pass, a stratum
-uses the one that best separates bad from good documents, or none if none does.
+it above a cutoff. Cutoffs come in sets for all rules, in a fixed order from lenient to
+strict. For every stratum, labelled documents that took no part in writing the rules show
+how many good ones a set would reject, and the exact binomial test says whether the true
+rate is within the risk. Sets are tested in their order until one fails, so that each test
+may use the stratum's whole significance; this is divided by the number of strata. Of the
+sets that passed, a stratum uses the one that best separates bad from good documents, the
+most lenient one of equals, or none if none does.
 
 With probability 1 - `SIGNIFICANCE`, all rules together reject at most `RISK` of the good
-documents of every stratum. A stratum without enough labels rejects nothing by its rules.
+documents of every stratum. A stratum with too few labels rejects nothing by its rules; with
+four strata, 86 good ones are enough if none of them is rejected.
 
 Words end at blanks. A null text measures 0 everywhere, and a null stratum is one of its
 own. Where labels repeat an id, the worst one counts.
@@ -16,25 +19,30 @@ own. Where labels repeat an id, the worst one counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.llm.columns import BLANKS, let
 from uptake.llm.storage import stored
+from uptake.operators.joins import broadcast_if_small
 
 REPEAT_WINDOW = 8
 LEAST_WORDS, MOST_REPEATED_PERCENT = 20, 30
 RISK, SIGNIFICANCE = 0.05, 0.05
 
-SHARES = [0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.4]
-#: Candidate cutoffs of each rule; a rule rejects what measures more.
+#: What each rule rejects above, from the most lenient set of cutoffs to the strictest.
 RULES = {
-    "symbol_share": SHARES,
-    "repeat_share": SHARES,
-    "dup_line_share": SHARES,
-    "capital_share": [0.05, 0.1, 0.2, 0.3, 0.5, 0.7],
-    "word_length": [6.0, 6.5, 7.0, 8.0, 10.0, 15.0],
+    "symbol_share": [0.4, 0.3, 0.2, 0.1, 0.05, 0.02, 0.01],
+    "repeat_share": [0.3, 0.28, 0.26, 0.24, 0.22, 0.2, 0.15],
+    "dup_line_share": [0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25],
+    "capital_share": [0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2],
+    "word_length": [15.0, 13.0, 11.0, 10.0, 9.0, 8.5, 8.0],
 }
+SETS = len(RULES["symbol_share"])
 
 
 def _repeated_words(words: Column) -> Column:
@@ -138,12 +146,18 @@ def log_at_most(k: Column, n: Column, p: Column) -> Column:
     return F.when(k >= n * p, 0.0).otherwise(top + F.log(total))
 
 
-def certified_cutoffs(holdout: DataFrame, risk: float = RISK, significance: float = SIGNIFICANCE) -> DataFrame:
-    """(stratum, cutoffs: map from rule to cutoff), from measured rows with a column `good`."""
-    tests = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(float(c)).alias("cutoff"), (F.col(r) > c).alias("rejected")) for r, cs in RULES.items() for c in cs])
+def _broken(cutoffs_of: Callable[[str], Column]) -> dict[str, Column]:
+    """For each rule whether a measured row is above its cutoff; without a cutoff it isn't."""
+    return {rule: F.coalesce(F.col(rule) > cutoffs_of(rule), F.lit(False)) for rule in RULES}
+
+
+def certified_sets(holdout: DataFrame, risk: float = RISK, significance: float = SIGNIFICANCE) -> DataFrame:
+    """(stratum, chosen: number of its set of cutoffs, from 0), from measured rows with a column `good`."""
+    any_broken = lambda k: reduce(or_, _broken(lambda rule: F.lit(RULES[rule][k])).values())
+    tests = F.array(*[F.struct(F.lit(k).alias("chosen"), any_broken(k).alias("rejected")) for k in range(SETS)])
     counts = (
         holdout.select("stratum", "good", F.explode(tests).alias("t"))
-        .groupBy("stratum", "t.rule", "t.cutoff")
+        .groupBy("stratum", "t.chosen")
         .agg(
             F.count_if("good").alias("good"),
             F.count_if(F.col("good") & F.col("t.rejected")).alias("good_rejected"),
@@ -151,18 +165,18 @@ def certified_cutoffs(holdout: DataFrame, risk: float = RISK, significance: floa
             F.count_if(~F.col("good") & F.col("t.rejected")).alias("bad_rejected"),
         )
     )
-    number = holdout.select(F.count_distinct("stratum").alias("strata"))
-    tests_made = sum(map(len, RULES.values())) * F.col("strata")
+    strata = holdout.select(F.count_distinct("stratum").alias("strata"))
+    safe = log_at_most(F.col("good_rejected"), F.col("good"), F.lit(risk)) <= F.log(significance / F.col("strata"))
     gain = F.coalesce(F.try_divide("bad_rejected", "bad"), F.lit(0.0)) - F.coalesce(F.try_divide("good_rejected", "good"), F.lit(0.0))
-    safe = log_at_most(F.col("good_rejected"), F.col("good"), F.lit(risk / len(RULES))) <= F.log(significance / tests_made)
+    first_failed = F.min(F.when(~F.col("safe"), F.col("chosen"))).over(Window.partitionBy("stratum"))
     return (
-        counts.crossJoin(number)
-        .withColumn("gain", gain)
-        .where(safe & (F.col("gain") > 0))
-        .groupBy("stratum", "rule")
-        .agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff"))
+        counts.crossJoin(strata)
+        .select("stratum", "chosen", safe.alias("safe"), gain.alias("gain"))
+        .withColumn("failed", F.coalesce(first_failed, F.lit(SETS)))
+        .where("chosen < failed and gain > 0")
         .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+        .agg(F.max(F.struct("gain", (-F.col("chosen")).alias("leniency")))["leniency"].alias("leniency"))
+        .select("stratum", (-F.col("leniency")).alias("chosen"))
     )
 
 
@@ -170,12 +184,9 @@ def apply_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Counts and verdict (`kept`) of every document; labels hold 1 for good documents, 0 for bad ones."""
     rows = measured(docs, id_col, text_col, stratum_col)
     labels = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg((F.min(label_col) == 1).alias("good"))
-    cutoffs = certified_cutoffs(rows.where(~F.col("base_failed")).join(labels, "id"))
-    rejected = [F.coalesce(F.col(r) > F.element_at("cutoffs", F.lit(r)), F.lit(False)) for r in RULES]
-    any_rejected = rejected[0]
-    for r in rejected[1:]:
-        any_rejected = any_rejected | r
-    return rows.join(cutoffs, "stratum", "left").select(
+    sets = stored(certified_sets(rows.where(~F.col("base_failed")).join(labels, "id")))
+    broken = _broken(lambda rule: F.get(F.array(*map(F.lit, RULES[rule])), F.col("chosen")))
+    return rows.join(broadcast_if_small(sets), "stratum", "left").select(
         F.col("id").alias(id_col),
         "n_words",
         "word_chars",
@@ -183,6 +194,6 @@ def apply_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & ~any_rejected).alias("kept"),
-        F.filter(F.array(*[F.when(x, F.lit(r)) for r, x in zip(RULES, rejected)]), lambda r: r.isNotNull()).alias("broken_rules"),
+        (~F.col("base_failed") & ~reduce(or_, broken.values())).alias("kept"),
+        F.filter(F.array(*[F.when(x, F.lit(rule)) for rule, x in broken.items()]), lambda rule: rule.isNotNull()).alias("broken_rules"),
     )
