@@ -69,6 +69,26 @@ def test_matches_brute_force_shapley(spark, small_booster):
         np.testing.assert_allclose(got, _brute_force(trees, row), atol=1e-9)
 
 
+def test_deep_trees_with_repeated_features_match_brute_force():
+    """Made-up trees of depth 4 over three inputs, so that every path meets a feature twice."""
+    rng = np.random.default_rng(3)
+    inner, nodes = 15, 31
+    ids = np.arange(nodes)
+    left = np.where(ids < inner, 2 * ids + 1, -1)
+    right = np.where(ids < inner, 2 * ids + 2, -1)
+    trees = []
+    for _ in range(3):
+        cover = np.where(ids < inner, 0.0, rng.integers(1, 50, nodes))
+        for i in reversed(range(inner)):
+            cover[i] = cover[left[i]] + cover[right[i]]
+        feature = np.where(ids < inner, rng.integers(0, 3, nodes), -1)
+        categories = [{0.0, 2.0} if f == 2 else None for f in feature]
+        trees.append(explain.Tree(left, right, feature, rng.normal(size=nodes), categories, rng.normal(size=nodes), cover))
+    X = np.column_stack((rng.normal(size=(40, 2)), rng.integers(0, 3, 40)))
+    for row, got in zip(X, explain.ensemble_contributions(trees, X)):
+        np.testing.assert_allclose(got, _brute_force(trees, row), atol=1e-12)
+
+
 def test_contributions_add_up_to_log_odds(spark, small_booster):
     model, df = small_booster
     trees = explain.extract_trees(model, spark)

@@ -6,15 +6,16 @@ the training counts stored in each node. They are in log-odds: Spark's booster
 outputs σ(2·Σ wᵢ·treeᵢ(x)), so each leaf is scaled by 2·wᵢ. For every row the
 base value plus the contributions equals the booster's log-odds.
 
-The trees come from the saved model (a few thousand nodes, independent of the
-data size) and are shipped to every task once. Each task then walks every tree
-a single time for a whole Arrow batch: the recursion visits the same nodes for
-every row, and only the row's side of each split (a 0/1 vector) differs, so all
-path weights are NumPy vectors over the batch.
+The trees come from the saved model (a few thousand nodes, independent of the data
+size). What a leaf adds to a row depends only on which of its path's features meet
+their conditions, so each leaf gets a table of contributions with one line for every
+such set: 16 lines at depth 4. The tables are worked out once and shipped to every
+task; a row then costs one lookup for each leaf.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 import uuid
 from dataclasses import dataclass, fields
@@ -45,9 +46,9 @@ class Tree:
         return float((self.cover[leaves] * self.value[leaves]).sum() / self.cover[0])
 
 
-def astuple_shallow(tree: Tree) -> tuple:
-    """The tree's fields in order, as builtin and NumPy values only."""
-    return tuple(getattr(tree, f.name) for f in fields(Tree))
+def astuple_shallow(item: Tree | Leaf) -> tuple:
+    """The fields in order, as builtin and NumPy values only."""
+    return tuple(getattr(item, f.name) for f in fields(item))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -104,94 +105,76 @@ def extract_trees(model: GBTClassificationModel, spark: SparkSession) -> list[Tr
     return trees
 
 
-# --- vectorised path-dependent TreeSHAP -----------------------------------------------
+# --- contributions of leaves ------------------------------------------------------------
 
 
-class _Path:
-    __slots__ = ("fi", "z", "o", "w")
-
-    def __init__(self, fi, z, o, w):
-        self.fi, self.z, self.o, self.w = fi, z, o, w
-
-    def copy(self) -> "_Path":
-        return _Path(list(self.fi), list(self.z), list(self.o), list(self.w))
-
-
-def _extend(p: _Path, zf: float, of: np.ndarray, fi: int, n: int) -> None:
-    depth = len(p.fi)
-    p.fi.append(fi)
-    p.z.append(zf)
-    p.o.append(of)
-    p.w.append(np.ones(n) if depth == 0 else np.zeros(n))
-    for i in range(depth - 1, -1, -1):
-        p.w[i + 1] = p.w[i + 1] + of * p.w[i] * ((i + 1) / (depth + 1))
-        p.w[i] = zf * p.w[i] * ((depth - i) / (depth + 1))
-
-
-def _unwind(p: _Path, k: int) -> None:
-    depth = len(p.fi) - 1
-    of, zf = p.o[k], p.z[k]
-    hot = of != 0
-    safe_of = np.where(hot, of, 1.0)
-    nxt = p.w[depth]
-    for i in range(depth - 1, -1, -1):
-        w_hot = nxt * ((depth + 1) / (i + 1)) / safe_of
-        nxt_hot = p.w[i] - w_hot * zf * ((depth - i) / (depth + 1))
-        w_cold = p.w[i] * ((depth + 1) / (depth - i)) / zf
-        p.w[i] = np.where(hot, w_hot, w_cold)
-        nxt = np.where(hot, nxt_hot, nxt)
-    del p.fi[k], p.z[k], p.o[k]
-    p.w.pop()
-
+@dataclass
+class Leaf:
+    """What one leaf adds to a row, by the features on its path."""
+
+    features: list[int]
+    sides: list[list[tuple[int, bool]]]  # per feature: its splits on the path, and whether the path goes left there
+    table: np.ndarray  # line m: contributions where the features of m's bits meet their conditions
+
+
+def _shares(missing: np.ndarray) -> np.ndarray:
+    """Shapley values of a path's features for a leaf of value 1, one line for each set of features that meet their conditions.
+
+    `missing` holds the share of training rows that stay on the path where a feature isn't known.
+    """
+    k = len(missing)
+    meets = (np.arange(1 << k)[:, None] >> np.arange(k)) & 1
+    weights = np.array([math.factorial(s) * math.factorial(k - s - 1) / math.factorial(k) for s in range(k)])
+    shares = np.empty((1 << k, k))
+    for f in range(k):
+        # Column s sums over all sets of s known features among the others.
+        reached = np.zeros((1 << k, k))
+        reached[:, 0] = 1.0
+        for other in range(k):
+            if other != f:
+                known = reached[:, :-1] * meets[:, [other]]
+                reached *= missing[other]
+                reached[:, 1:] += known
+        shares[:, f] = reached @ weights * (meets[:, f] - missing[f])
+    return shares
+
+
+def leaves(tree: Tree) -> list[Leaf]:
+    """The tree's leaves with their tables; a table has 2^d lines for d features on the path."""
+    found = []
+
+    def walk(node: int, missing: dict[int, float], sides: dict[int, list[tuple[int, bool]]]) -> None:
+        if tree.left[node] < 0:
+            table = _shares(np.array(list(missing.values()))) * tree.value[node]
+            found.append(Leaf(list(missing), list(sides.values()), table))
+            return
+        f = int(tree.feature[node])
+        for child, goes_left in ((int(tree.left[node]), True), (int(tree.right[node]), False)):
+            share = missing.get(f, 1.0) * tree.cover[child] / tree.cover[node]
+            walk(child, missing | {f: share}, sides | {f: sides.get(f, []) + [(node, goes_left)]})
 
-def _unwound_sum(p: _Path, k: int) -> np.ndarray:
-    depth = len(p.fi) - 1
-    of, zf = p.o[k], p.z[k]
-    hot = of != 0
-    safe_of = np.where(hot, of, 1.0)
-    nxt = p.w[depth]
-    total = np.zeros_like(nxt)
-    for i in range(depth - 1, -1, -1):
-        t_hot = nxt * ((depth + 1) / (i + 1)) / safe_of
-        t_cold = (p.w[i] / zf) * ((depth + 1) / (depth - i))
-        total = total + np.where(hot, t_hot, t_cold)
-        nxt = np.where(hot, p.w[i] - t_hot * zf * ((depth - i) / (depth + 1)), nxt)
-    return total
+    walk(0, {}, {})
+    return found
 
 
-def tree_contributions(tree: Tree, X: np.ndarray, phi: np.ndarray) -> None:
+def tree_contributions(tree: Tree, its_leaves: list[Leaf], X: np.ndarray, phi: np.ndarray) -> None:
     """Add one tree's contributions for the rows of `X` into `phi` (rows × features)."""
-    n = X.shape[0]
-
-    def walk(node: int, path: _Path, zf: float, of: np.ndarray, fi: int) -> None:
-        path = path.copy()
-        _extend(path, zf, of, fi, n)
-        if tree.left[node] < 0:
-            v = tree.value[node]
-            for k in range(1, len(path.fi)):
-                phi[:, path.fi[k]] += _unwound_sum(path, k) * (path.o[k] - path.z[k]) * v
-            return
-        f = int(tree.feature[node])
-        x = X[:, f]
-        cats = tree.categories[node]
-        goes_left = np.isin(x, list(cats)) if cats is not None else (x <= tree.threshold[node])
-        iz, io = 1.0, np.ones(n)
-        for k in range(1, len(path.fi)):
-            if path.fi[k] == f:
-                iz, io = path.z[k], path.o[k]
-                _unwind(path, k)
-                break
-        lc, rc = int(tree.left[node]), int(tree.right[node])
-        walk(lc, path, iz * tree.cover[lc] / tree.cover[node], io * goes_left, f)
-        walk(rc, path, iz * tree.cover[rc] / tree.cover[node], io * ~goes_left, f)
-
-    walk(0, _Path([], [], [], []), 1.0, np.ones(n), -1)
-
-
-def ensemble_contributions(trees: list[Tree], X: np.ndarray) -> np.ndarray:
+    goes_left = {}
+    for node in np.flatnonzero(tree.left >= 0):
+        x, cats = X[:, tree.feature[node]], tree.categories[node]
+        goes_left[node] = np.isin(x, list(cats)) if cats is not None else x <= tree.threshold[node]
+    for leaf in its_leaves:
+        line = np.zeros(len(X), np.int64)
+        for bit, splits in enumerate(leaf.sides):
+            line |= np.logical_and.reduce([goes_left[node] == side for node, side in splits]).astype(np.int64) << bit
+        phi[:, leaf.features] += leaf.table[line]
+
+
+def ensemble_contributions(trees: list[Tree], X: np.ndarray, tables: list[list[Leaf]] | None = None) -> np.ndarray:
+    """Contributions for the rows of `X`; `tables` holds the leaves of each tree where they are known already."""
     phi = np.zeros(X.shape, dtype=float)
-    for t in trees:
-        tree_contributions(t, X, phi)
+    for tree, its_leaves in zip(trees, tables or map(leaves, trees)):
+        tree_contributions(tree, its_leaves, X, phi)
     return phi
 
 
@@ -208,16 +191,17 @@ def attribute(
     # Ship this module's code with the task and the trees as plain arrays, so
     # Python workers need nothing installed beyond NumPy and pandas.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    shipped = spark.sparkContext.broadcast([astuple_shallow(t) for t in trees])
+    shipped = spark.sparkContext.broadcast([(astuple_shallow(t), [astuple_shallow(x) for x in leaves(t)]) for t in trees])
     arrays = inputs.select(key, vector_to_array(x_col).alias("__x"))
 
     def per_batch(batches):
-        model = [Tree(*fields) for fields in shipped.value]
+        model = [Tree(*tree) for tree, _ in shipped.value]
+        tables = [[Leaf(*leaf) for leaf in its_leaves] for _, its_leaves in shipped.value]
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             X = np.vstack(pdf["__x"].to_numpy()).astype(float)
-            phi = ensemble_contributions(model, X)
+            phi = ensemble_contributions(model, X, tables)
             yield pd.DataFrame({key: pdf[key].to_numpy(), "contributions": list(phi)})
 
     return arrays.mapInPandas(per_batch, f"{key} long, contributions array<double>")
