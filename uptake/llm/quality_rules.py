@@ -2,14 +2,13 @@
 
 Rules measure a text (symbols, repeated words and lines, capitals, long words) and reject
 it above a cutoff. Cutoffs come in sets for all rules, in a fixed order from lenient to
-strict. For every stratum, labelled documents that took no part in writing the rules show
-how many good ones a set would reject, and the exact binomial test says whether the true
+strict. For every stratum, labelled documents show how many good ones a set would reject, and the exact binomial test says whether the true
 rate is within the risk. Sets are tested in their order until one fails, so that each test
 may use the stratum's whole significance; this is divided by the number of strata. Of the
 sets that passed, a stratum uses the one that best separates bad from good documents, the
 most lenient one of equals, or none if none does.
 
-With probability 1 - `SIGNIFICANCE`, all rules together reject at most `RISK` of the good
+If the labels took no part in writing the cutoffs, then with probability 1 - `SIGNIFICANCE` all rules together reject at most `RISK` of the good
 documents of every stratum. A stratum with too few labels rejects nothing by its rules; with
 four strata, 86 good ones are enough if none of them is rejected.
 
