@@ -113,3 +113,15 @@ def test_baseline_is_the_penalised_optimum(spark, sf0001):
     got = np.concatenate([[fit.intercept], fit.coefficients])
     err = np.abs(got - beta)
     assert np.all((err <= 1e-3 * np.abs(beta)) | ((np.abs(beta) < 0.1) & (err < 1e-4)))
+
+
+def test_calibration_works_out_each_score_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def score(i: int) -> float:
+        worked_out.add(1)
+        return i % 10 / 10
+
+    adopted = (F.col("id") % 3 == 0).cast("int").alias(prepare.LABEL)
+    models.fit_platt(spark.range(0, 1000, 1, 4).select(F.udf(score, "double")("id").alias("score"), adopted), "score").collect()
+    assert worked_out.value == 1000

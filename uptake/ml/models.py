@@ -126,11 +126,13 @@ def fit_logistic(
 
 def fit_platt(df: DataFrame, score: str, label: str = LABEL, max_iter: int = 1000) -> DataFrame:
     """One row (a, b) minimising the smoothed-target log loss of 1/(1 + exp(a·score + b))."""
+    # Stored first: the fit reads the scores many times in few tasks, which must not work them out as well.
+    df = df.select(F.col(score).cast("double").alias(score), label).checkpoint()
     counts = df.agg(F.count_if(F.col(label) == 1).alias("n1"), F.count_if(F.col(label) == 0).alias("n0")).first()
     t_pos = (counts.n1 + 1.0) / (counts.n1 + 2.0)
     t_neg = 1.0 / (counts.n0 + 2.0)
     target = F.when(F.col(label) == 1, F.lit(t_pos)).otherwise(F.lit(t_neg))
-    base = df.select(array_to_vector(F.array(F.col(score).cast("double"))).alias("x"), target.alias("t"))
+    base = df.select(array_to_vector(F.array(score)).alias("x"), target.alias("t"))
     doubled = base.select("x", F.lit(1.0).alias("y"), F.col("t").alias("w")).unionByName(
         base.select("x", F.lit(0.0).alias("y"), (F.lit(1.0) - F.col("t")).alias("w"))
     )
