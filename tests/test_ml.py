@@ -125,3 +125,11 @@ def test_calibration_works_out_each_score_once(spark):
     adopted = (F.col("id") % 3 == 0).cast("int").alias(prepare.LABEL)
     models.fit_platt(spark.range(0, 1000, 1, 4).select(F.udf(score, "double")("id").alias("score"), adopted), "score").collect()
     assert worked_out.value == 1000
+
+
+def test_training_rows_are_spread_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = lambda rows: models.sized_partitions(spark.range(rows)).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sizes(5000) == [5000]
+    spread = sizes(20_000 * cores)
+    assert len(spread) == cores and max(spread) < 1.1 * 20_000

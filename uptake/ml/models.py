@@ -209,20 +209,19 @@ def fit_boosted(
         data.unpersist()
 
 
-# Rows per partition for iterative training: each boosting round and each
-# optimiser step is a job over every partition, so tiny partitions only add
-# task overhead, while large ones must still fit comfortably in a task.
+# Each boosting round and each optimiser step is a job over every partition. Rows are
+# therefore spread over all cores, but a task gets at least the first number of rows, as
+# smaller ones only add overhead, and at most the second, to fit comfortably in memory.
+TRAINING_ROWS_PER_TASK = 10_000
 TRAINING_ROWS_PER_PARTITION = 250_000
 
 
 def sized_partitions(df: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> DataFrame:
-    """`df` spread over ⌈rows / rows_per_partition⌉ partitions (at least one)."""
+    """Stored rows `df` spread evenly over the cluster's cores, or over fewer or more partitions where its size asks for it."""
     rows = df.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    if wanted == current:
-        return df
-    return df.coalesce(wanted) if wanted < current else df.repartition(wanted)
+    busy = min(df.sparkSession.sparkContext.defaultParallelism, rows // TRAINING_ROWS_PER_TASK)
+    wanted = max(1, busy, -(-rows // rows_per_partition))
+    return df.repartition(wanted) if wanted > 1 else df.coalesce(1)
 
 
 def boosted_probability(model: GBTClassificationModel, matrix: DataFrame, category_counts: dict[str, int]) -> DataFrame:
