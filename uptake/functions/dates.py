@@ -29,14 +29,19 @@ def _date_from_six(text: Column) -> Column:
 
 
 def parse_yymmdd(c: str | Column) -> Column:
-    """Packed integer date → `date`: left-pad to six digits, pivot the century.
+    """Packed integer date → `date`, with the century pivot.
 
     Impossible dates (day 00, month 13, Feb 30), negative values, values with
-    more than six digits and NULL all give NULL.
+    more than six digits and NULL all give NULL. Every posting has such a date, so
+    it is read by arithmetic; reading it as text takes several times as long.
     """
-    digits = _col(c).cast("string")
-    padded = F.when(F.length(digits) <= 6, F.lpad(digits, 6, "0"))
-    return _date_from_six(padded)
+    packed = F.when(_col(c).between(0, 999_999), _col(c))
+    yy, month, day = F.floor(packed / 10_000), F.floor(packed / 100) % 100, packed % 100
+    year = yy + F.when(yy < CENTURY_PIVOT, 2000).otherwise(1900)
+    # A month that doesn't exist is moved into the year here and found out below, as is a day past the month's end.
+    first = F.make_date(year.cast("int"), F.greatest(F.lit(1), F.least(F.lit(12), month)).cast("int"), F.lit(1))
+    date = F.date_add(first, (day - 1).cast("int"))
+    return F.when((day >= 1) & (F.month(date) == month), date)
 
 
 def parse_date_prefix(c: str | Column) -> Column:
