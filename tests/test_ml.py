@@ -115,6 +115,19 @@ def test_baseline_is_the_penalised_optimum(spark, sf0001):
     assert np.all((err <= 1e-3 * np.abs(beta)) | ((np.abs(beta) < 0.1) & (err < 1e-4)))
 
 
+def test_baseline_takes_few_passes_over_nearly_equal_inputs(spark, sf0001, monkeypatch):
+    """All features but one are copies of another, up to a little noise; a search along gradients takes hundreds of passes."""
+    passes = []
+    loss_sums = models._loss_sums
+    monkeypatch.setattr(models, "_loss_sums", lambda *a: passes.append(1) or loss_sums(*a))
+    train = modeling._train_filled(spark, sf0001)
+    first = prepare.NUMERIC_FEATURES[0]
+    train = train.withColumns({c: F.col(first) + F.col(c) * 1e-6 for c in prepare.NUMERIC_FEATURES[1:]}).checkpoint()
+    fit = models.fit_logistic(train, prepare.standardization(train), prepare.one_hot_levels(train), prepare.class_weights(train))
+    assert np.isfinite(fit.coefficients).all()
+    assert 1 < len(passes) < 30
+
+
 def test_calibration_works_out_each_score_once(spark):
     worked_out = spark.sparkContext.accumulator(0)
 

@@ -1,12 +1,12 @@
 """Model fits: the logistic baseline, boosted trees and sigmoid calibration.
 
-All three are Spark ML estimators trained where the rows live; only
-coefficients and trees come back to the driver.
+All three are trained where the rows live; only sums, coefficients and trees come
+back to the driver. Trees and calibration are Spark ML estimators.
 
 Baseline. The objective is 0.5·‖β‖² + Σ wᵢ·logloss(yᵢ, pᵢ) with balanced class
-weights and an unpenalised intercept. Spark minimises (1/W)·Σ wᵢ·logloss + λ/2·‖β‖²,
-which has the same minimiser when λ = 1/W, W = Σ wᵢ. Inputs are standardised by
-us with training statistics, so Spark's own standardisation is off.
+weights and an unpenalised intercept. Many inputs say nearly the same, so a search
+along gradients, as Spark ML's own, takes hundreds of passes over the rows. Newton's
+method takes about ten: each pass sums the gradient and the second derivatives.
 
 Calibration. p = 1 / (1 + exp(a·f + b)) is fitted to smoothed targets
 t₊ = (N₊+1)/(N₊+2) and t₋ = 1/(N₋+2). A fractional target is the same loss as two
@@ -20,8 +20,11 @@ Categorical inputs carry nominal metadata, so trees split them by category sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -96,6 +99,50 @@ class LogisticBaseline:
         return m.withColumn(out, F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).drop("margin")
 
 
+def _loss_sums(data: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The weighted log loss of `data` (x, y, w) at `beta`, intercept first, with its gradient and second derivatives."""
+    k = len(beta)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loss, gradient, curvature = 0.0, np.zeros(k), np.zeros((k, k))
+        for batch in batches:
+            y, w = batch["y"].to_numpy(), batch["w"].to_numpy()
+            x = np.column_stack([np.ones(len(y)), batch["x"].flatten().to_numpy().reshape(len(y), k - 1)])
+            margin = x @ beta
+            p = np.exp(-np.logaddexp(0, -margin))
+            loss += float(w @ (np.logaddexp(0, margin) - y * margin))
+            gradient += x.T @ (w * (p - y))
+            curvature += (x * (w * p * (1 - p))[:, None]).T @ x
+        yield pa.record_batch({"sums": pa.array([np.concatenate([[loss], gradient, curvature.ravel()])])})
+
+    # One row for each task.
+    total = np.sum([r.sums for r in data.mapInArrow(sums, "sums array<double>").collect()], axis=0)
+    return total[0], total[1 : k + 1], total[k + 1 :].reshape(k, k)
+
+
+def _newton(data: DataFrame, inputs: int, max_iter: int, tol: float = 1e-9) -> np.ndarray:
+    """The intercept and coefficients with the least penalised loss."""
+    penalised = np.array([0.0] + [1.0] * inputs)
+
+    def at(beta: np.ndarray):
+        loss, gradient, curvature = _loss_sums(data, beta)
+        return loss + 0.5 * penalised @ beta**2, gradient + penalised * beta, curvature + np.diag(penalised)
+
+    beta = np.zeros(inputs + 1)
+    loss, gradient, curvature = at(beta)
+    for _ in range(max_iter):
+        step = np.linalg.solve(curvature, gradient)
+        if np.abs(step).max() <= tol * max(1.0, np.abs(beta).max()):
+            break
+        found = at(beta - step)
+        # Far from the optimum a whole step may lead uphill.
+        while found[0] > loss * (1 + 1e-12) and np.abs(step).max() > tol:
+            step = step / 2
+            found = at(beta - step)
+        beta, (loss, gradient, curvature) = beta - step, found
+    return beta
+
+
 def fit_logistic(
     train_filled: DataFrame,
     scaling: DataFrame,
@@ -104,21 +151,26 @@ def fit_logistic(
     label: str = LABEL,
     max_iter: int = 1000,
 ) -> LogisticBaseline:
-    """Weighted L2 logistic regression on standardised inputs and one-hot levels."""
+    """Weighted L2 logistic regression on standardised inputs and one-hot levels.
+
+    Where all rows have the same label, the intercept is infinite and all coefficients are 0.
+    """
     scale_rows = [(r.feature, float(r.mean), float(r.scale)) for r in scaling.collect()]
     level_rows = [(r.feature, r.level) for r in levels.orderBy("feature", "position").collect()]
     order = {f: i for i, f in enumerate(CATEGORICAL_FEATURES)}
     level_rows.sort(key=lambda fl: order[fl[0]])
     x, names = baseline_inputs(train_filled, scale_rows, level_rows)
+    seen = {r.label for r in weights.select("label").collect()}
+    if len(seen) == 1:
+        return LogisticBaseline(scale_rows, level_rows, names, float("inf") if seen == {1} else float("-inf"), [0.0] * len(names))
     w = weights.select(F.col("label").alias(label), F.col("balanced_weight").alias("w"))
-    data = x.join(F.broadcast(w), label).select("x", F.col(label).cast("double").alias("y"), "w")
-    total_weight = data.agg(F.sum("w")).first()[0]
-    lr = LogisticRegression(
-        featuresCol="x", labelCol="y", weightCol="w", regParam=1.0 / total_weight, elasticNetParam=0.0,
-        standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-12, family="binomial",
-    )
-    model = lr.fit(sized_partitions(data))
-    return LogisticBaseline(scale_rows, level_rows, names, float(model.intercept), list(model.coefficients.toArray()))
+    data = x.join(F.broadcast(w), label).select(vector_to_array("x").alias("x"), F.col(label).cast("double").alias("y"), "w")
+    data = sized_partitions(data).persist()
+    try:
+        beta = _newton(data, len(names), max_iter)
+    finally:
+        data.unpersist()
+    return LogisticBaseline(scale_rows, level_rows, names, float(beta[0]), beta[1:].tolist())
 
 
 # --- sigmoid calibration --------------------------------------------------------------
