@@ -249,10 +249,11 @@ def fit_boosted(
         "x", F.col("label").cast("double").alias("y"), "w"
     )
     max_bins = max([HISTOGRAM_BINS] + [c + 1 for c in category_counts.values()])
+    # Walking a row down at most four levels costs less than storing every row's node after each level.
     gbt = GBTClassifier(
         featuresCol="x", labelCol="y", weightCol="w", maxIter=trees, stepSize=learning_rate,
         maxDepth=max_depth or MAX_DEPTH, minInstancesPerNode=MIN_INSTANCES_PER_NODE, maxBins=max_bins, seed=seed,
-        subsamplingRate=1.0, featureSubsetStrategy="all", checkpointInterval=10, cacheNodeIds=True,
+        subsamplingRate=1.0, featureSubsetStrategy="all", checkpointInterval=10, cacheNodeIds=False,
     )
     data = sized_partitions(data).persist()
     try:
