@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from llm_texts import prose
 from uptake.llm import token_ids as t
+from uptake.llm import word_ids
 from uptake.llm.word_ids import WordIds
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -38,6 +39,21 @@ def test_joined_leaves_are_the_whole_text(words, leaf, window):
         assert ids == ids_of(tokenizer, text), text
 
 
+def test_words_in_steady_use_are_encoded_once(monkeypatch):
+    """Few words are remembered, but "steady" comes in every text; all words are made up."""
+    monkeypatch.setattr(word_ids, "REMEMBERED_WORDS", 50)
+    with open(FILE, encoding="utf-8") as f:
+        words = WordIds(f.read())
+    learned, learn = [], words._learn
+    monkeypatch.setattr(words, "_learn", lambda new: learned.extend(new) or learn(new))
+    tokenizer = Tokenizer.from_file(FILE)
+    for i in range(40):
+        text = "steady " + " ".join(f"w{i}x{k}" for k in range(20))
+        assert words.of_texts([text]) == [ids_of(tokenizer, text)]
+        assert len(words.known) + len(words.earlier) < 200
+    assert learned.count("steady") == 1
+
+
 def test_long_texts_are_joined_from_several_tasks(spark, odd_docs, odd_texts):
     tokenizer, words = Tokenizer.from_file(FILE), t.known_words(odd_docs, FILE)
     for spread in (3000, t.SPREAD_CHARACTERS):

@@ -8,8 +8,8 @@ import unicodedata
 
 import numpy as np
 
-#: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+#: A worker remembers the ids of the last so many words that it met, and of as many before those.
+REMEMBERED_WORDS = 80_000
 
 
 class WordIds:
@@ -30,6 +30,7 @@ class WordIds:
         self.tokenizer, self.letters = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
         self.letters.normalizer = None
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
@@ -39,8 +40,11 @@ class WordIds:
     def of_texts(self, texts: list[str]) -> list[bytes]:
         words = [self._words(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        self._learn(dict.fromkeys([w for own in words for w in own if w not in self.known]))
+            self.known, self.earlier = {}, self.known
+        new = dict.fromkeys([w for own in words for w in own if w not in self.known])
+        # Words in steady use are taken along, so only rare ones are encoded again.
+        self.known.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        self._learn(dict.fromkeys([w for w in new if w not in self.known]))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
     def _words(self, text: str) -> list[str]:
