@@ -89,6 +89,19 @@ def test_deep_trees_with_repeated_features_match_brute_force():
         np.testing.assert_allclose(got, _brute_force(trees, row), atol=1e-12)
 
 
+def test_a_full_tree_takes_two_lookups_a_row():
+    """A made-up tree of depth 4 with a feature of its own for each split: looking up each leaf would take 16."""
+    ids = np.arange(31)
+    left, right = (np.where(ids < 15, 2 * ids + side, -1) for side in (1, 2))
+    cover = 2.0 ** (4 - np.floor(np.log2(ids + 1)))
+    tree = explain.Tree(left, right, np.where(ids < 15, ids, -1), np.zeros(31), [None] * 31, ids.astype(float), cover)
+    parts = explain.parts(tree)
+    assert [p.splits for p in parts] == [[0, 1, 3, 4, 7, 8, 9, 10], [0, 2, 5, 6, 11, 12, 13, 14]]
+    X = np.random.default_rng(1).normal(size=(50, 15))
+    found = explain.ensemble_contributions([tree], X, [parts]).sum(axis=1) + tree.expected_value()
+    np.testing.assert_allclose(found, [_conditional(tree, x, set(range(15))) for x in X], atol=1e-9)
+
+
 def test_contributions_add_up_to_log_odds(spark, small_booster):
     model, df = small_booster
     trees = explain.extract_trees(model, spark)

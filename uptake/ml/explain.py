@@ -9,8 +9,10 @@ base value plus the contributions equals the booster's log-odds.
 The trees come from the saved model (a few thousand nodes, independent of the data
 size). What a leaf adds to a row depends only on which of its path's features meet
 their conditions, so each leaf gets a table of contributions with one line for every
-such set: 16 lines at depth 4. The tables are worked out once and shipped to every
-task; a row then costs one lookup for each leaf.
+such set. A tree is then taken in parts of at most `PART_SPLITS` splits, and the leaves
+of a part are added up in one table with a line for every way its splits can go: two
+tables of 256 lines at depth 4. The tables are worked out once and shipped to every
+task; a row then costs one lookup for each part.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Splits of a tree that are looked up together; a part with more, on a single path, is still one part.
+PART_SPLITS = 8
+
+
 @dataclass
 class Tree:
     """One regression tree as flat arrays indexed by node id."""
@@ -46,7 +52,7 @@ class Tree:
         return float((self.cover[leaves] * self.value[leaves]).sum() / self.cover[0])
 
 
-def astuple_shallow(item: Tree | Leaf) -> tuple:
+def astuple_shallow(item: Tree | Part) -> tuple:
     """The fields in order, as builtin and NumPy values only."""
     return tuple(getattr(item, f.name) for f in fields(item))
 
@@ -157,25 +163,65 @@ def leaves(tree: Tree) -> list[Leaf]:
     return found
 
 
-def tree_contributions(tree: Tree, its_leaves: list[Leaf], X: np.ndarray, phi: np.ndarray) -> None:
-    """Add one tree's contributions for the rows of `X` into `phi` (rows × features)."""
+@dataclass
+class Part:
+    """What some neighbouring leaves of a tree add to a row, by the ways in which the splits above them go."""
+
+    splits: list[int]
+    features: list[int]
+    table: np.ndarray  # per feature: contributions by line m, where the splits of m's bits go left
+
+
+def parts(tree: Tree) -> list[Part]:
+    """The tree's leaves added up by parts, each as large a subtree as `PART_SPLITS` allows."""
+    found = []
+
+    def splits_of(group: list[Leaf]) -> list[int]:
+        return sorted({node for leaf in group for sides in leaf.sides for node, _ in sides})
+
+    def walk(group: list[Leaf], node: int) -> None:
+        splits = splits_of(group)
+        if len(splits) > PART_SPLITS and len(group) > 1:
+            # Leaves come from left to right, so those below a node's left child are the first.
+            below = sum(any((node, True) in sides for sides in leaf.sides) for leaf in group)
+            walk(group[:below], int(tree.left[node]))
+            walk(group[below:], int(tree.right[node]))
+            return
+        features = sorted({f for leaf in group for f in leaf.features})
+        table = np.zeros((len(features), 1 << len(splits)))
+        goes_left = {n: (np.arange(1 << len(splits)) >> bit & 1).astype(bool) for bit, n in enumerate(splits)}
+        for leaf in group:
+            line = np.zeros(table.shape[1], np.int64)
+            for bit, sides in enumerate(leaf.sides):
+                line |= np.logical_and.reduce([goes_left[n] == side for n, side in sides]).astype(np.int64) << bit
+            table[[features.index(f) for f in leaf.features]] += leaf.table[line].T
+        found.append(Part(splits, features, table))
+
+    walk(leaves(tree), 0)
+    return found
+
+
+def tree_contributions(tree: Tree, its_parts: list[Part], inputs: np.ndarray, phi: np.ndarray) -> None:
+    """Add one tree's contributions into `phi`; it and `inputs` have a line for each feature and a column for each row."""
     goes_left = {}
-    for node in np.flatnonzero(tree.left >= 0):
-        x, cats = X[:, tree.feature[node]], tree.categories[node]
+    for node in np.flatnonzero(tree.left >= 0).tolist():
+        x, cats = inputs[tree.feature[node]], tree.categories[node]
         goes_left[node] = np.isin(x, list(cats)) if cats is not None else x <= tree.threshold[node]
-    for leaf in its_leaves:
-        line = np.zeros(len(X), np.int64)
-        for bit, splits in enumerate(leaf.sides):
-            line |= np.logical_and.reduce([goes_left[node] == side for node, side in splits]).astype(np.int64) << bit
-        phi[:, leaf.features] += leaf.table[line]
+    for part in its_parts:
+        line = np.zeros(inputs.shape[1], np.int64)
+        for bit, node in enumerate(part.splits):
+            line |= goes_left[node].astype(np.int64) << bit
+        for f, column in zip(part.features, part.table):
+            phi[f] += column[line]
 
 
-def ensemble_contributions(trees: list[Tree], X: np.ndarray, tables: list[list[Leaf]] | None = None) -> np.ndarray:
-    """Contributions for the rows of `X`; `tables` holds the leaves of each tree where they are known already."""
-    phi = np.zeros(X.shape, dtype=float)
-    for tree, its_leaves in zip(trees, tables or map(leaves, trees)):
-        tree_contributions(tree, its_leaves, X, phi)
-    return phi
+def ensemble_contributions(trees: list[Tree], X: np.ndarray, tables: list[list[Part]] | None = None) -> np.ndarray:
+    """Contributions for the rows of `X`; `tables` holds the parts of each tree where they are known already."""
+    inputs = np.ascontiguousarray(X.T)
+    phi = np.zeros(inputs.shape, dtype=float)
+    for tree, its_parts in zip(trees, tables or map(parts, trees)):
+        tree_contributions(tree, its_parts, inputs, phi)
+    return phi.T
 
 
 def expected_value(trees: list[Tree]) -> float:
@@ -191,12 +237,12 @@ def attribute(
     # Ship this module's code with the task and the trees as plain arrays, so
     # Python workers need nothing installed beyond NumPy and pandas.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    shipped = spark.sparkContext.broadcast([(astuple_shallow(t), [astuple_shallow(x) for x in leaves(t)]) for t in trees])
+    shipped = spark.sparkContext.broadcast([(astuple_shallow(t), [astuple_shallow(x) for x in parts(t)]) for t in trees])
     arrays = inputs.select(key, vector_to_array(x_col).alias("__x"))
 
     def per_batch(batches):
         model = [Tree(*tree) for tree, _ in shipped.value]
-        tables = [[Leaf(*leaf) for leaf in its_leaves] for _, its_leaves in shipped.value]
+        tables = [[Part(*part) for part in its_parts] for _, its_parts in shipped.value]
         for pdf in batches:
             if len(pdf) == 0:
                 continue
