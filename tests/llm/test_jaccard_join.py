@@ -107,3 +107,10 @@ def components(links, n):
         a, b = sorted(names[x] for x in pair)
         names = [a if x == b else x for x in names]
     return names
+
+
+def test_each_set_is_made_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, None)], "doc long, text string")
+    sets = j.packed_sets(docs, spark.createDataFrame([(7, 1), (8, 2)], "node long, doc long"))
+    assert sets._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sets.collect() == []  # no text has one of these nodes

@@ -69,3 +69,9 @@ def test_any_number_of_languages(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     predict = l.predictor(l.fit(docs, texts=20))
     assert docs.where(predict("text")["lang"] != docs.lang).count() == 0
+
+
+def test_texts_are_measured_once(labelled):
+    usual = l.usual_fits(labelled, l.fit(labelled))
+    assert usual._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r["lang"] for r in usual.collect()} == set(SOUNDS)

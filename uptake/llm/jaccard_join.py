@@ -114,6 +114,14 @@ def _packed_set(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(packed, pa.binary())], fields=list(_PACKED))
 
 
+def packed_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, packed): the set of each node in `wanted` (node, doc), from the texts of `docs` (doc, text)."""
+    found = docs.join(wanted, docs["doc"].eqNullSafe(wanted["doc"]), "left_semi")
+    # The filter on nodes would otherwise make each set a second time, in a Python worker of its own.
+    sets = found.select(_packed_set.asNondeterministic()("text").alias("s")).select("s.*")
+    return sets.where("node is not null").join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
+
+
 def _unpacked(packed: bytes) -> np.ndarray:
     wide = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
     wide[:, 8 - HASH_BYTES :] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
@@ -298,8 +306,7 @@ def near_duplicate_groups(
 
     shared = members.groupBy("branch").agg(F.count("*").alias("size")).where("size > 1")
     wanted = members.join(shared, "branch", "left_semi").select("node", "doc").distinct()
-    found = docs.join(wanted, docs["doc"].eqNullSafe(wanted["doc"]), "left_semi").select(_packed_set("text").alias("s"))
-    sets = stored(found.select("s.*").where("node is not null").join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]))
+    sets = stored(packed_sets(docs, wanted))
 
     members = members.join(shared, "branch", "left_semi").select("node", "order", "branch")
     first = stored(_join_orders(members.where(F.col("order") < FIRST_ORDERS).drop("order"), None, sets, block))

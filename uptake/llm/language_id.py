@@ -153,13 +153,19 @@ def measurer(model: Broadcast):
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _predictions(batches, model)
 
-    return measure
+    # A filter on the result would otherwise measure each text a second time, in a Python worker of its own.
+    return measure.asNondeterministic()
+
+
+def usual_fits(labelled: DataFrame, model: Broadcast, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """(lang, usual): the median `fit` of the texts that are labelled with a language and recognised as such."""
+    found = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), measurer(model)(text_col).alias("p"))
+    return found.where("p.lang = lang").groupBy("lang").agg(F.percentile_approx("p.fit", 0.5).alias("usual"))
 
 
 def least_fits(labelled: DataFrame, model: Broadcast, text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
     """For each language the least `fit` of its texts: halfway from the median of those labelled with it to a trigram never seen."""
-    found = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), measurer(model)(text_col).alias("p"))
-    rows = found.where("p.lang = lang").groupBy("lang").agg(F.percentile_approx("p.fit", 0.5).alias("usual")).collect()
+    rows = usual_fits(labelled, model, text_col, lang_col).collect()
     unseen = dict(zip(model.value.langs, model.value.unseen.tolist()))
     return {r["lang"]: (r["usual"] + unseen[r["lang"]]) / 2 for r in rows}
 
